@@ -21,6 +21,7 @@ from fleetlens.operators.fuel import (
     is_theft,
 )
 from fleetlens.operators.ordering import number_rows
+from fleetlens.plans import sql_parts as sql
 from fleetlens.plans.common import distinct_log, log
 
 
@@ -127,8 +128,89 @@ def fuel_lookback_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def fuel_report_oldest_first(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The daily fuel-drop rows numbered oldest first (then id, then seq)."""
-    d = fuel_drop_since(log(spark, root), as_of)
+    """The daily fuel-drop rows numbered oldest first (then id, then seq).
+
+    ``as_of`` defaults to the date of the latest reading in the log.
+    """
+    rows = log(spark, root)
+    if as_of is None:
+        latest = rows.agg(F.max("timestamp")).first()[0]
+        as_of = latest.date() if latest is not None else None
+    d = fuel_drop_since(rows, as_of)
     order = [F.col("timestamp"), F.col("id"), F.col("seq")]
     numbered = number_rows(d, order, lead=ntz_to_epoch("timestamp"))
     return numbered.select("position", "id", "timestamp", "seq", "fuel_level", "fuel_diff")
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+_DISTINCT = "(SELECT DISTINCT * FROM iot_log)"
+
+
+def _event_drop(src: str) -> str:
+    return (f"(SELECT *, lag(fuel_level) OVER w - fuel_level AS drop, "
+            f"row_number() OVER w AS rn FROM {src} {sql.EVENT_WINDOW})")
+
+
+FUEL_DIFF_BY_ARRIVAL_SQL = f"""
+SELECT seq, id, timestamp, fuel_level, fuel_diff FROM {sql.arrival_diff("iot_log", "timestamp")}"""
+
+FUEL_THEFT_BACKFILL_SQL = f"""
+SELECT id, timestamp, location, fuel_level, fuel_diff, seq
+  FROM {sql.arrival_diff("iot_log", "timestamp")} WHERE fuel_diff < -10"""
+
+FUEL_DROP_EVENT_ORDER_SQL = f"""
+SELECT seq, id, timestamp, fuel_level, drop AS fuel_diff FROM {_event_drop("iot_log")}"""
+
+EVENT_ORDER_THEFT_ALERTS_SQL = f"""
+SELECT seq, id, timestamp, location, fuel_level, drop FROM {_event_drop("iot_log")}
+ WHERE drop > 10"""
+
+ARRIVAL_VS_EVENT_ALERTS_SQL = f"""
+SELECT seq, id, timestamp, arrival_alert, event_alert FROM (
+  SELECT *, coalesce(fuel_diff < -10, false) AS arrival_alert,
+         coalesce(drop > 10, false) AS event_alert
+    FROM {_event_drop(sql.arrival_diff(_DISTINCT, "timestamp"))})
+ WHERE arrival_alert <> event_alert"""
+
+DAILY_FUEL_USE_SQL = f"""
+SELECT id, CAST(timestamp AS DATE) AS day, count(*) AS readings,
+       coalesce(sum(drop) FILTER (WHERE drop > 0 AND drop <= 10), 0) AS used,
+       coalesce(sum(drop) FILTER (WHERE drop > 10), 0) AS stolen,
+       coalesce(sum(-drop) FILTER (WHERE drop < 0), 0) AS refuelled
+  FROM {_event_drop(_DISTINCT)} GROUP BY 1, 2"""
+
+THEFT_ALERTS_BY_TYPE_DAY_SQL = f"""
+SELECT type, brand, CAST(timestamp AS DATE) AS day, count(*) AS alerts,
+       count(DISTINCT id) AS devices
+  FROM {sql.arrival_diff(_DISTINCT, "timestamp")} WHERE fuel_diff < -10 GROUP BY 1, 2, 3"""
+
+TOP_THEFT_DEVICES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, id) AS INTEGER) AS rank,
+       id, alerts, stolen
+  FROM (SELECT id, count(*) AS alerts, sum(drop) AS stolen
+          FROM {_event_drop(_DISTINCT)} WHERE drop > 10 GROUP BY id)
+QUALIFY rank <= 10"""
+
+FUEL_LOOKBACK_ROWS_SQL = """
+SELECT id, count(*) AS rows, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+  FROM iot_log WHERE timestamp >= CAST(current_date - INTERVAL 1 DAY AS TIMESTAMP)
+ GROUP BY id"""
+
+FUEL_REPORT_OLDEST_FIRST_SQL = f"""
+WITH s AS (SELECT CAST(CAST(max(timestamp) AS DATE) - INTERVAL 1 DAY AS TIMESTAMP) AS start
+             FROM iot_log)
+SELECT row_number() OVER (ORDER BY timestamp, id, seq) AS position,
+       id, timestamp, seq, fuel_level, drop AS fuel_diff
+  FROM {_event_drop("(SELECT * FROM iot_log WHERE timestamp >= (SELECT start FROM s))")}"""
+
+DAILY_FUEL_JOB_SQL = f"""
+SELECT id, timestamp, location, fuel_level, drop AS fuel_diff
+  FROM {_event_drop("(SELECT * FROM iot_log WHERE timestamp >= "
+                    "CAST(current_date - INTERVAL 1 DAY AS TIMESTAMP))")}"""
+
+DAILY_FUEL_RERUN_SAFE_SQL = f"""
+WITH s AS (SELECT CAST(CAST(max(timestamp) AS DATE) - INTERVAL 1 DAY AS TIMESTAMP) AS start
+             FROM iot_log)
+SELECT id, timestamp, location, fuel_level, drop AS fuel_diff,
+       CAST(timestamp AS DATE) AS event_date
+  FROM {_event_drop("(SELECT * FROM iot_log WHERE timestamp >= (SELECT start FROM s))")}"""

@@ -45,3 +45,14 @@ def dead_reckon_latlon(spark: SparkSession, root: str, zone: int = SITE_ZONE,
     tracks = dead_reckon(read_table(spark, root, "track_steps"))
     out = project(tracks, "easting", "northing", F.lit(zone), F.lit(southern))
     return out.select("id", "step", "lat", "lon")
+
+
+# Reference SQL (DuckDB) stating what the track report returns.
+DEAD_RECKON_TRACKS_SQL = """
+SELECT id, step, heading_deg,
+       756892 + sum(coalesce(distance_m, 0) * sin(radians(heading_deg))) OVER s AS easting,
+       9288051 + sum(coalesce(distance_m, 0) * cos(radians(heading_deg))) OVER s AS northing
+  FROM (SELECT *, sum(coalesce(turn_deg, 0)) OVER s AS heading_deg FROM track_steps
+        WINDOW s AS (PARTITION BY id ORDER BY step
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WINDOW s AS (PARTITION BY id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

@@ -16,6 +16,7 @@ from fleetlens.functions.timeutil import (
 )
 from fleetlens.functions.geo import WKT_POINT_PATTERN
 from fleetlens.operators.segments import previous_in_event_order
+from fleetlens.plans import sql_parts as sql
 from fleetlens.plans.common import distinct_log, located, log
 
 LOG_COLUMNS = ["seq", "timestamp", "id", "fuel_level", "location", "type", "brand", "year"]
@@ -150,3 +151,73 @@ def utc_text_round_trip(spark: SparkSession, root: str) -> DataFrame:
     iso = ntz_to_iso(epoch_to_ntz(F.col("epoch_s")))
     return times.select("epoch_s", iso.alias("iso")).withColumn(
         "back", ntz_to_epoch(iso_to_ntz(F.col("iso"))))
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+_DISTINCT = "(SELECT DISTINCT * FROM iot_log)"
+
+DEDUP_IOT_LOG_SQL = """
+SELECT DISTINCT seq, timestamp, id, fuel_level, location, type, brand, year FROM iot_log"""
+
+IOT_LOG_DUPLICATES_SQL = """
+SELECT seq, any_value(id) AS id, any_value(timestamp) AS timestamp, count(*) AS copies,
+       count(DISTINCT (seq, timestamp, id, fuel_level, location, type, brand, year)) = 1
+         AS identical
+  FROM iot_log GROUP BY seq HAVING count(*) >= 2"""
+
+DEVICE_LAST_STATE_SQL = f"""
+SELECT id, timestamp, fuel_level, location, type, brand, year, readings FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, seq DESC) AS r,
+         count(*) OVER (PARTITION BY id) AS readings
+    FROM {_DISTINCT})
+ WHERE r = 1"""
+
+PARSE_WKT_LOCATIONS_SQL = f"""
+SELECT seq, id, lon, lat, lon IS NOT NULL AS valid FROM {sql.located(_DISTINCT)}"""
+
+INVALID_LOG_LOCATIONS_SQL = f"""
+SELECT seq, id, location, reason FROM (
+  SELECT *, CASE WHEN location IS NULL THEN 'null'
+                 WHEN lon IS NULL THEN 'unparseable'
+                 WHEN lat NOT BETWEEN -90 AND 90 OR lon NOT BETWEEN -180 AND 180
+                   THEN 'out_of_range'
+                 WHEN lon = 0 AND lat = 0 THEN 'no_fix' END AS reason
+    FROM {sql.located(_DISTINCT)})
+ WHERE reason IS NOT NULL"""
+
+REPORTING_GAPS_SQL = f"""
+SELECT id, prev_timestamp AS gap_start, timestamp AS gap_end,
+       date_diff('second', prev_timestamp, timestamp) AS gap_s
+  FROM (SELECT *, lag(timestamp) OVER w AS prev_timestamp FROM {_DISTINCT} {sql.EVENT_WINDOW})
+ WHERE date_diff('second', prev_timestamp, timestamp) >= 300"""
+
+ZERO_SECOND_SEGMENTS_SQL = f"""
+SELECT seq, id, timestamp, prev_seq,
+       coalesce(location IS NOT NULL AND prev_location IS NOT NULL
+                AND location = prev_location, false) AS same_place
+  FROM (SELECT *, lag(timestamp) OVER w AS prev_timestamp, lag(seq) OVER w AS prev_seq,
+               lag(location) OVER w AS prev_location FROM {_DISTINCT} {sql.EVENT_WINDOW})
+ WHERE timestamp = prev_timestamp"""
+
+FLEET_POSITIONS_AT_SQL = f"""
+WITH a AS (SELECT max(timestamp) AS at_ts FROM iot_log)
+SELECT id, timestamp, lon, lat, fuel_level,
+       date_diff('second', timestamp, (SELECT at_ts FROM a)) AS age_s FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, seq DESC) AS r
+    FROM {sql.located("iot_log")}
+   WHERE timestamp <= (SELECT at_ts FROM a) AND lon IS NOT NULL)
+ WHERE r = 1"""
+
+DAILY_TRACK_WKT_SQL = f"""
+SELECT id, CAST(timestamp AS DATE) AS day, count(*) AS points, min(timestamp) AS first_ts,
+       max(timestamp) AS last_ts,
+       CASE WHEN count(*) > 1 THEN
+         'LINESTRING(' || string_agg(CAST(lon AS VARCHAR) || ' ' || CAST(lat AS VARCHAR), ', '
+                                     ORDER BY timestamp, seq) || ')' END AS track
+  FROM {sql.located(_DISTINCT)} WHERE lon IS NOT NULL GROUP BY 1, 2"""
+
+UTC_TEXT_ROUND_TRIP_SQL = """
+SELECT DISTINCT CAST(epoch(timestamp) AS BIGINT) AS epoch_s,
+       strftime(timestamp, '%Y-%m-%dT%H:%M:%S') AS iso,
+       CAST(epoch(timestamp) AS BIGINT) AS back
+  FROM iot_log"""

@@ -21,6 +21,7 @@ from fleetlens.operators.sequence import (
     number_bucket,
     with_previous,
 )
+from fleetlens.plans import sql_parts as sql
 from fleetlens.plans.common import readings
 from fleetlens.sources.tables import read_table
 
@@ -174,3 +175,99 @@ def stateful_fuel_diff_batch(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root).select("seq", "id", "epoch_s", "fuel_level")
     return arrival_fuel_diff(r, time_col="epoch_s").select(
         "seq", "id", "epoch_s", "fuel_level", "fuel_diff")
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+_V = sql.VALID_READINGS
+_INT = "('BIGINT', 'UBIGINT')"
+_NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _field_missing(f: str) -> str:
+    return f"coalesce(json_type(txt, '$.{f}'), 'NULL') = 'NULL'"
+
+
+def _field_double(f: str) -> str:
+    return f"TRY_CAST(txt->>'$.{f}' AS DOUBLE)"
+
+
+DECODE_MESSAGES_SQL = f"""
+SELECT seq, publish_time, epoch_s, id, x, y, fuel_level FROM {_V}"""
+
+MESSAGE_QUARANTINE_SQL = f"""
+SELECT seq, reason, value FROM (
+  SELECT seq, value,
+         CASE WHEN txt IS NULL THEN 'not_utf8'
+              WHEN NOT json_valid(txt) OR json_type(txt) <> 'OBJECT' THEN 'not_json'
+              WHEN {' OR '.join(_field_missing(f) for f in ['timestamp', 'id', 'x', 'y', 'fuel_level'])}
+                THEN 'missing_field'
+              WHEN json_type(txt, '$.timestamp') NOT IN {_INT}
+                OR json_type(txt, '$.id') NOT IN {_INT}
+                OR json_type(txt, '$.x') NOT IN {_NUMBER}
+                OR json_type(txt, '$.y') NOT IN {_NUMBER}
+                OR json_type(txt, '$.fuel_level') NOT IN {_NUMBER}
+                OR TRY_CAST(txt->>'$.timestamp' AS BIGINT) IS NULL
+                OR TRY_CAST(txt->>'$.id' AS BIGINT) IS NULL THEN 'wrong_type'
+              WHEN NOT (isfinite({_field_double('x')}) AND isfinite({_field_double('y')})
+                        AND isfinite({_field_double('fuel_level')})) THEN 'not_finite'
+              WHEN {_field_double('x')} NOT BETWEEN -90 AND 90
+                OR {_field_double('y')} NOT BETWEEN -180 AND 180
+                OR TRY_CAST(txt->>'$.timestamp' AS BIGINT) < 946684800
+                OR TRY_CAST(txt->>'$.timestamp' AS BIGINT) >= 4102444800 THEN 'out_of_range'
+         END AS reason
+    FROM (SELECT *, try(decode(value)) AS txt FROM gps_messages))
+ WHERE reason IS NOT NULL"""
+
+NORMALIZE_READINGS_SQL = f"""
+SELECT seq, id, {sql.ntz("epoch_s")} AS timestamp,
+       strftime({sql.ntz("epoch_s")}, '%Y-%m-%dT%H:%M:%S') AS iso,
+       to_timestamp(epoch_s) AS event_time,
+       to_timestamp(epoch_s - epoch_s % 30) AS window_start,
+       to_timestamp(epoch_s - epoch_s % 30 + 30) AS window_end,
+       'POINT(' || CAST(y AS VARCHAR) || ' ' || CAST(x AS VARCHAR) || ')' AS location,
+       fuel_level
+  FROM {_V}"""
+
+EVENT_TIME_WINDOWS_SQL = f"""
+SELECT id, {sql.ntz("(epoch_s - epoch_s % 30)")} AS window_start,
+       {sql.ntz("(epoch_s - epoch_s % 30 + 30)")} AS window_end, count(*) AS readings
+  FROM {_V} GROUP BY 1, 2, 3"""
+
+ACTIVE_DEVICES_PER_DAY_SQL = f"""
+SELECT CAST({sql.ntz("epoch_s")} AS DATE) AS day, count(*) AS deliveries,
+       count(DISTINCT message_id) AS messages, count(DISTINCT id) AS devices
+  FROM {_V} GROUP BY 1"""
+
+APPROX_ACTIVE_DEVICES_PER_DAY_SQL = f"""
+SELECT CAST({sql.ntz("epoch_s")} AS DATE) AS day, count(DISTINCT id) AS devices
+  FROM {_V} GROUP BY 1"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT value) = 1 AS same_value
+  FROM gps_messages GROUP BY message_id HAVING count(*) >= 2"""
+
+MESSAGE_KEY_MISMATCH_SQL = f"""
+SELECT seq, id, key, CASE WHEN key IS NULL THEN 'no_key' ELSE 'other_device' END AS problem
+  FROM {_V} WHERE key IS NULL OR key <> CAST(id AS VARCHAR)"""
+
+OUT_OF_ORDER_ARRIVALS_SQL = f"""
+SELECT seq, id, epoch_s, prev_seq, prev_epoch_s, prev_epoch_s - epoch_s AS lag_s FROM (
+  SELECT *, lag(seq) OVER a AS prev_seq, lag(epoch_s) OVER a AS prev_epoch_s
+    FROM {_V} WINDOW a AS (PARTITION BY id ORDER BY seq))
+ WHERE epoch_s < prev_epoch_s"""
+
+OFFLINE_THEFT_ALERTS_SQL = """
+SELECT id, epoch_s, x, y, fuel_level, fuel_diff FROM (
+  SELECT *, CASE WHEN prev_e IS NULL THEN NULL
+                 WHEN epoch_s >= prev_e THEN fuel_level - prev_f
+                 ELSE prev_f - fuel_level END AS fuel_diff
+    FROM (SELECT *, lag(epoch_s) OVER a AS prev_e, lag(fuel_level) OVER a AS prev_f
+            FROM (SELECT DISTINCT * FROM offline_readings
+                   WHERE isfinite(fuel_level) AND x BETWEEN -90 AND 90
+                     AND y BETWEEN -180 AND 180)
+          WINDOW a AS (PARTITION BY id ORDER BY epoch_s, x, y, fuel_level)))
+ WHERE fuel_diff < -10"""
+
+STATEFUL_FUEL_DIFF_SQL = f"""
+SELECT seq, id, epoch_s, fuel_level, fuel_diff FROM {sql.arrival_diff(_V, "epoch_s")}"""

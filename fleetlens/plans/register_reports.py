@@ -12,6 +12,7 @@ from fleetlens.operators.enrich import (
     size_checked_broadcast,
 )
 from fleetlens.operators.fuel import THEFT_THRESHOLD, arrival_fuel_diff, is_theft
+from fleetlens.plans import sql_parts as sql
 from fleetlens.plans.common import readings
 from fleetlens.sources.tables import read_table
 
@@ -114,3 +115,46 @@ def theft_alerts_enriched(spark: SparkSession, root: str,
     snap = snapshot_of(read_table(spark, root, "equipment"))
     return first_match_join(alerts, snap).select(
         "seq", "id", "epoch_s", "fuel_level", "fuel_diff", "type", "brand", "year_date")
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+EQUIPMENT_SNAPSHOT_SQL = f"""
+SELECT id, row_ord, type, brand, year_date, rows FROM {sql.SNAPSHOT}"""
+
+DUPLICATE_EQUIPMENT_IDS_SQL = """
+SELECT id, count(*) AS rows, min(row_ord) AS winner_row_ord,
+       count(DISTINCT (type, brand, year)) > 1 AS conflicting
+  FROM equipment GROUP BY id HAVING count(*) >= 2"""
+
+ENRICH_READINGS_SQL = f"""
+SELECT r.seq, r.id, r.epoch_s, s.type, s.brand, s.year_date
+  FROM {sql.VALID_READINGS} r LEFT JOIN {sql.SNAPSHOT} s ON r.id = s.id"""
+
+ENRICH_AT_REFRESH_SQL = f"""
+SELECT seq, id, snapshot_at, type, brand,
+       CASE WHEN year BETWEEN 1 AND 9999 THEN make_date(year, 1, 1) END AS year_date FROM (
+  SELECT r.seq, r.id, r.snapshot_at, e.type, e.brand, e.year,
+         row_number() OVER (PARTITION BY r.seq ORDER BY e.row_ord) AS k
+    FROM (SELECT *, to_timestamp(floor(epoch(publish_time) / 3600) * 3600) AS snapshot_at
+            FROM {sql.VALID_READINGS}) r
+    LEFT JOIN equipment e ON e.id = r.id AND e.loaded_at <= r.snapshot_at)
+ WHERE k = 1"""
+
+ENRICHMENT_MISSES_SQL = f"""
+SELECT r.seq, r.id, r.publish_time, f.first_loaded,
+       CAST(floor(epoch(f.first_loaded)) - floor(epoch(r.publish_time)) AS BIGINT) AS wait_s
+  FROM {sql.VALID_READINGS} r
+  JOIN (SELECT id, min(loaded_at) AS first_loaded FROM equipment GROUP BY id) f
+    ON r.id = f.id
+ WHERE r.publish_time < f.first_loaded"""
+
+UNKNOWN_DEVICES_SQL = f"""
+SELECT id, count(*) AS readings, min(seq) AS first_seq, max(seq) AS last_seq
+  FROM {sql.VALID_READINGS} WHERE id NOT IN (SELECT id FROM equipment WHERE id IS NOT NULL)
+ GROUP BY id"""
+
+THEFT_ALERTS_ENRICHED_SQL = f"""
+SELECT a.seq, a.id, a.epoch_s, a.fuel_level, a.fuel_diff, s.type, s.brand, s.year_date
+  FROM {sql.arrival_diff(sql.VALID_READINGS, "epoch_s")} a
+  LEFT JOIN {sql.SNAPSHOT} s ON a.id = s.id
+ WHERE a.fuel_diff < -10"""

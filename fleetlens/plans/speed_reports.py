@@ -19,6 +19,7 @@ from fleetlens.operators.segments import (
     violations,
     with_segments,
 )
+from fleetlens.plans import sql_parts as sql
 from fleetlens.plans.common import distinct_log, located, log
 from fleetlens.sources.tables import read_table, table_exists
 
@@ -179,3 +180,79 @@ def speeding_bookmark(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame(
             [(None, 0)], "bookmark timestamp_ntz, violations long")
     return speeding_bookmark_of(read_table(spark, root, "speeding"))
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+_ALL = "iot_log"
+_DISTINCT = "(SELECT DISTINCT * FROM iot_log)"
+_FIXES = ("(SELECT timestamp, id, fuel_level, location, type, brand, year, seq FROM "
+          + sql.located(_DISTINCT) + " WHERE lon IS NOT NULL)")
+
+SEGMENT_SPEEDS_SQL = f"""
+SELECT seq, id, timestamp, prev_timestamp, seconds, metres, speed FROM {sql.segments(_ALL)}"""
+
+SPEEDING_FULL_HISTORY_SQL = f"""
+SELECT id, timestamp, location, speed FROM {sql.segments(_ALL)} WHERE speed > 40"""
+
+SPEEDING_REPORT_NEWEST_FIRST_SQL = f"""
+SELECT row_number() OVER (ORDER BY timestamp DESC, id, seq) AS position,
+       id, timestamp, seq, location, speed
+  FROM {sql.segments(_ALL)} WHERE speed > 40"""
+
+SEGMENT_DISTANCES_SQL = f"""
+SELECT seq, id, lon, lat, prev_lon, prev_lat, metres FROM {sql.segments(_FIXES)} WHERE rn > 1"""
+
+DAILY_DISTANCE_PER_DEVICE_SQL = f"""
+SELECT id, CAST(timestamp AS DATE) AS day, count(*) AS fixes,
+       coalesce(sum(metres), 0) AS metres
+  FROM {sql.segments(_FIXES)} GROUP BY 1, 2"""
+
+DAILY_DISTANCE_BY_TYPE_SQL = f"""
+SELECT type, CAST(timestamp AS DATE) AS day, count(DISTINCT id) AS devices,
+       coalesce(sum(metres), 0) AS metres
+  FROM {sql.segments(_FIXES)} GROUP BY 1, 2"""
+
+SPEEDING_BY_TYPE_DAY_SQL = f"""
+SELECT type, CAST(timestamp AS DATE) AS day, count(*) AS violations,
+       count(DISTINCT id) AS devices, max(speed) AS top_speed
+  FROM {sql.segments(_DISTINCT)} WHERE speed > 40 GROUP BY 1, 2"""
+
+MAX_SPEED_PER_DEVICE_DAY_SQL = f"""
+SELECT id, day, speed AS max_speed, timestamp, location FROM (
+  SELECT *, CAST(timestamp AS DATE) AS day,
+         row_number() OVER (PARTITION BY id, CAST(timestamp AS DATE)
+                            ORDER BY speed DESC, timestamp, seq) AS r
+    FROM {sql.segments(_ALL)} WHERE speed IS NOT NULL)
+ WHERE r = 1"""
+
+TOP_SPEEDING_DEVICES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY violations DESC, id) AS INTEGER) AS rank,
+       id, violations, top_speed
+  FROM (SELECT id, count(*) AS violations, max(speed) AS top_speed
+          FROM {sql.segments(_DISTINCT)} WHERE speed > 40 GROUP BY id)
+QUALIFY rank <= 10"""
+
+DEVICE_DAILY_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT id, CAST(timestamp AS DATE) AS day, count(*) AS readings, max(speed) AS max_speed,
+         first(fuel_level ORDER BY timestamp, seq) FILTER (WHERE fuel_level IS NOT NULL)
+           AS fuel_first,
+         last(fuel_level ORDER BY timestamp, seq) FILTER (WHERE fuel_level IS NOT NULL)
+           AS fuel_last,
+         count(*) FILTER (WHERE prev_fuel_level - fuel_level > 10) AS thefts
+    FROM {sql.segments(_DISTINCT)} GROUP BY 1, 2),
+b AS (SELECT id, CAST(timestamp AS DATE) AS day, sum(metres) AS metres
+        FROM {sql.segments(_FIXES)} GROUP BY 1, 2)
+SELECT a.id, a.day, a.readings, coalesce(b.metres, 0) AS metres, a.max_speed,
+       a.fuel_first, a.fuel_last, a.thefts
+  FROM a LEFT JOIN b ON a.id = b.id AND a.day = b.day"""
+
+SPEEDING_BOOKMARK_SQL = """
+SELECT max(timestamp) AS bookmark, count(*) AS violations FROM speeding"""
+
+SPEEDING_JOB_SQL = f"""
+WITH b AS (SELECT max(timestamp) AS m FROM speeding)
+SELECT id, timestamp, location, speed
+  FROM {sql.segments("(SELECT * FROM iot_log WHERE (SELECT m FROM b) IS NULL "
+                     "OR timestamp > (SELECT m FROM b))")}
+ WHERE speed > 40"""

@@ -36,14 +36,20 @@ def build_session(app_name: str = "fleetlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, as the session names it."""
+    """The shared checkpoint folder of the cluster, as the session names it.
+
+    When the session names none, a folder under the session's warehouse
+    directory (shared storage on a cluster) is set as the checkpoint
+    directory and used.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all "
-            "executors before running jobs that write work tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_fleetlens_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
