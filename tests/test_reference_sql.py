@@ -2,6 +2,7 @@
 tables: the clean tables and the small copy with nulls, repeated rows and
 repeated keys."""
 
+import pandas as pd
 import pytest
 
 from fleetlens.plans import (
@@ -108,6 +109,8 @@ def test_approximate_distinct_devices_within_five_percent(spark, sf):
     root = data_root(sf)
     exact = duckdb_frame(root, APPROXIMATE_SQL["approx_active_devices_per_day"])
     got = mr.approx_active_devices_per_day(spark, root).toPandas()
+    exact["day"] = pd.to_datetime(exact["day"])
+    got["day"] = pd.to_datetime(got["day"])
     merged = exact.merge(got, on="day", suffixes=("_exact", "_approx"))
     assert len(merged) == len(exact) == len(got)
     rel = (merged.devices_approx - merged.devices_exact).abs() / merged.devices_exact
