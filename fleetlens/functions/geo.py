@@ -31,33 +31,43 @@ def wkt_point(lon, lat) -> Column:
                     _col(lat).cast("string"), F.lit(")"))
 
 
-def wkt_lon(location) -> Column:
-    """Longitude of a ``POINT(lon lat)`` text; NULL if it does not parse or
-    is not finite."""
-    return _wkt_number(location, 1)
+def _finite_or_null(c: Column) -> Column:
+    return F.when(is_finite(c), c)
 
 
-def wkt_lat(location) -> Column:
-    """Latitude of a ``POINT(lon lat)`` text; NULL if it does not parse or
-    is not finite."""
-    return _wkt_number(location, 2)
-
+def parse_wkt_point(location) -> Column:
+    """Struct ``(lon, lat)``, both NULL unless both parse as finite numbers.
 
-def _wkt_number(location, group: int) -> Column:
+    For a column expression used more than once, prefer ``with_lon_lat``,
+    which parses each row once.
+    """
     loc = _col(location)
-    matched = loc.rlike(WKT_POINT_PATTERN)
-    text = F.regexp_extract(loc, WKT_POINT_PATTERN, group)
-    value = F.when(matched, text.try_cast("double"))
-    return F.when(is_finite(value), value)
-
-
-def parse_wkt_point(location) -> Column:
-    """Struct ``(lon, lat)``, both NULL unless both parse as finite numbers."""
-    lon, lat = wkt_lon(location), wkt_lat(location)
+    lon = _finite_or_null(F.regexp_extract(loc, WKT_POINT_PATTERN, 1).try_cast("double"))
+    lat = _finite_or_null(F.regexp_extract(loc, WKT_POINT_PATTERN, 2).try_cast("double"))
     ok = lon.isNotNull() & lat.isNotNull()
     return F.struct(F.when(ok, lon).alias("lon"), F.when(ok, lat).alias("lat"))
 
 
+def with_lon_lat(df, location: str = "location", lon: str = "lon", lat: str = "lat"):
+    """Add ``lon`` and ``lat`` parsed from a ``POINT(lon lat)`` text column;
+    both NULL unless both are finite decimal numbers. Each row's text is
+    matched once per number, in columns of their own."""
+    from fleetlens.operators.columns import with_columns_once
+
+    loc = F.col(location)
+    d = with_columns_once(df, {
+        "__lon_t": F.regexp_extract(loc, WKT_POINT_PATTERN, 1),
+        "__lat_t": F.regexp_extract(loc, WKT_POINT_PATTERN, 2),
+    })
+    d = (d.withColumn("__lon_v", F.col("__lon_t").try_cast("double"))
+         .withColumn("__lat_v", F.col("__lat_t").try_cast("double")))
+    ok = is_finite(F.col("__lon_v")) & is_finite(F.col("__lat_v"))
+    d = d.withColumn("__ok", ok)
+    return (d.withColumn(lon, F.when(F.col("__ok"), F.col("__lon_v")))
+            .withColumn(lat, F.when(F.col("__ok"), F.col("__lat_v")))
+            .drop("__lon_t", "__lat_t", "__lon_v", "__lat_v", "__ok"))
+
+
 def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres; NULL if any input is NULL."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))

@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens import schemas
 from fleetlens.functions.geo import is_finite
+from fleetlens.operators.columns import with_columns_once
 
 READING_FIELDS = ["timestamp", "id", "x", "y", "fuel_level"]
 INTEGER_FIELDS = ["timestamp", "id"]
@@ -74,24 +75,25 @@ def decode_body(df: DataFrame, value: str = "value", prefix: str = "_m") -> Data
 
     Adds ``epoch_s``, ``id``, ``x``, ``y``, ``fuel_level`` (from the body;
     meaningful when ``valid``) and ``valid``. A column already named ``id``
-    is replaced.
+    is replaced. Each body is decoded and parsed once.
     """
-    text = body_text(value)
-    typed = F.from_json(text, TYPED_BODY, _JSON_OPTIONS)
-    tcol = f"{prefix}_typed"
-    out = df.withColumn(tcol, typed).withColumn(f"{prefix}_tail", _well_formed_tail(text))
-    t = F.col(tcol)
-    valid = (t.isNotNull() & t[_CORRUPT].isNull() & F.col(f"{prefix}_tail")
+    text, typed, tail = f"{prefix}_text", f"{prefix}_typed", f"{prefix}_tail"
+    out = df.withColumn(text, body_text(value))
+    out = with_columns_once(out, {
+        typed: F.from_json(F.col(text), TYPED_BODY, _JSON_OPTIONS),
+        tail: _well_formed_tail(F.col(text)),
+    })
+    t = F.col(typed)
+    valid = (t.isNotNull() & t[_CORRUPT].isNull() & F.col(tail)
              & t["timestamp"].isNotNull() & t["id"].isNotNull()
              & is_finite(t["x"]) & is_finite(t["y"]) & is_finite(t["fuel_level"])
              & in_range(t["timestamp"], t["x"], t["y"]))
-    out = (out.withColumn("epoch_s", t["timestamp"])
-           .withColumn("id", t["id"])
-           .withColumn("x", t["x"])
-           .withColumn("y", t["y"])
-           .withColumn("fuel_level", t["fuel_level"])
-           .withColumn("valid", F.coalesce(valid, F.lit(False))))
-    return out.drop(tcol, f"{prefix}_tail")
+    out = out.select(
+        *[c for c in df.columns if c not in ("epoch_s", "id", "x", "y", "fuel_level", "valid")],
+        t["timestamp"].alias("epoch_s"), t["id"].alias("id"), t["x"].alias("x"),
+        t["y"].alias("y"), t["fuel_level"].alias("fuel_level"),
+        F.coalesce(valid, F.lit(False)).alias("valid"))
+    return out
 
 
 def valid_readings(df: DataFrame, value: str = "value") -> DataFrame:
@@ -99,19 +101,24 @@ def valid_readings(df: DataFrame, value: str = "value") -> DataFrame:
     return decode_body(df, value).where(F.col("valid")).drop("valid")
 
 
-def rejection_reason(value) -> Column:
-    """The first failing check of a delivery, or NULL when it is valid.
+def with_rejection_reason(df: DataFrame, value: str = "value", out: str = "reason",
+                          prefix: str = "_r") -> DataFrame:
+    """Add ``out``: the first failing check of a delivery, NULL when valid.
 
     Reasons, in order: ``not_utf8``, ``not_json`` (not a JSON object,
     including empty or truncated text), ``missing_field`` (absent or JSON
     null), ``wrong_type`` (a non-integer timestamp or id, or a non-number
-    x, y or fuel_level), ``not_finite`` and ``out_of_range``.
+    x, y or fuel_level), ``not_finite`` and ``out_of_range``. The body is
+    parsed once typed and once with every field as text.
     """
-    raw = _col(value)
-    text = body_text(raw)
-    s = F.from_json(text, TEXT_BODY, _JSON_OPTIONS)
-    t = F.from_json(text, TYPED_BODY, _JSON_OPTIONS)
-    not_json = s.isNull() | s[_CORRUPT].isNotNull() | ~_well_formed_tail(text)
+    text, raw_s, typed = f"{prefix}_text", f"{prefix}_s", f"{prefix}_t"
+    d = df.withColumn(text, body_text(value))
+    d = with_columns_once(d, {
+        raw_s: F.from_json(F.col(text), TEXT_BODY, _JSON_OPTIONS),
+        typed: F.from_json(F.col(text), TYPED_BODY, _JSON_OPTIONS),
+    })
+    s, t = F.col(raw_s), F.col(typed)
+    not_json = s.isNull() | s[_CORRUPT].isNotNull() | ~_well_formed_tail(F.col(text))
     missing = F.lit(False)
     for f in READING_FIELDS:
         missing = missing | s[f].isNull()
@@ -125,12 +132,13 @@ def rejection_reason(value) -> Column:
         from_string = t[f].isNotNull() & ~is_finite(t[f]) & ~s[f].startswith('"')
         wrong = wrong | t[f].isNull() | from_string
     not_finite = ~(is_finite(t["x"]) & is_finite(t["y"]) & is_finite(t["fuel_level"]))
-    return (F.when(raw.isNull() | text.isNull(), F.lit("not_utf8"))
-            .when(not_json, F.lit("not_json"))
-            .when(missing, F.lit("missing_field"))
-            .when(wrong, F.lit("wrong_type"))
-            .when(not_finite, F.lit("not_finite"))
-            .when(~in_range(t["timestamp"], t["x"], t["y"]), F.lit("out_of_range")))
+    reason = (F.when(F.col(value).isNull() | F.col(text).isNull(), F.lit("not_utf8"))
+              .when(not_json, F.lit("not_json"))
+              .when(missing, F.lit("missing_field"))
+              .when(wrong, F.lit("wrong_type"))
+              .when(not_finite, F.lit("not_finite"))
+              .when(~in_range(t["timestamp"], t["x"], t["y"]), F.lit("out_of_range")))
+    return d.withColumn(out, reason).drop(text, raw_s, typed)
 
 
 def encode_body(epoch_s, device_id, x, y, fuel_level) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import haversine_m, parse_wkt_point
+from fleetlens.functions.geo import haversine_m, with_lon_lat
 from fleetlens.functions.timeutil import seconds_between
 from fleetlens.operators.sequence import EVENT_BUCKET_SECONDS, event_bucket, with_previous
 
@@ -25,10 +25,7 @@ EVENT_ORDER = ("timestamp", "seq")
 def with_points(df: DataFrame, location: str = "location") -> DataFrame:
     """Add ``lon`` and ``lat`` parsed from the WKT ``location`` (NULL when it
     does not parse as two finite numbers)."""
-    return (df.withColumn("__pt", parse_wkt_point(location))
-            .withColumn("lon", F.col("__pt.lon"))
-            .withColumn("lat", F.col("__pt.lat"))
-            .drop("__pt"))
+    return with_lon_lat(df, location)
 
 
 def previous_in_event_order(df: DataFrame, cols, key: str = "id",

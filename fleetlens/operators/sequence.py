@@ -55,24 +55,26 @@ def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[
     cols = list(cols)
     order = list(order)
     packed = F.struct(*[F.col(c) for c in cols])
-    base = df.withColumn(_BK, bucket)
     within = Window.partitionBy(key, _BK).orderBy(*order)
-    rows = base.withColumn("__prev_in", F.lag(packed).over(within))
-
-    last = (base.groupBy(key, _BK)
-            .agg(F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("__last")))
+    rows = (df.withColumn(_BK, bucket)
+            .withColumn("__prev_in", F.lag(packed).over(within))
+            .withColumn("__last_in", F.lead(F.lit(True)).over(within).isNull()))
+
+    # The last row of every (key, bucket), taken from the same sorted window
+    # pass, then each bucket paired with the last row of the key's previous
+    # non-empty bucket.
+    last = rows.where(F.col("__last_in")).select(key, _BK, packed.alias("__last"))
     by_bucket = Window.partitionBy(key).orderBy(_BK)
     last = (last.withColumn("__prev_bk", F.lag("__last").over(by_bucket))
             .where(F.col("__prev_bk").isNotNull())
             .select(key, _BK, "__prev_bk"))
 
     out = rows.join(last, [key, _BK], "left")
-    prev = F.coalesce(F.col("__prev_in"), F.col("__prev_bk"))
-    out = out.withColumn("__prev", prev)
+    out = out.withColumn("__prev", F.coalesce(F.col("__prev_in"), F.col("__prev_bk")))
     out = out.withColumn(has_prev, F.col("__prev").isNotNull())
     for c in cols:
         out = out.withColumn(prefix + c, F.col("__prev")[c])
-    return out.drop("__prev_in", "__prev_bk", "__prev", _BK)
+    return out.drop("__prev_in", "__last_in", "__prev_bk", "__prev", _BK)
 
 
 def running_sum(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str],

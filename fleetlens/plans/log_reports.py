@@ -14,7 +14,6 @@ from fleetlens.functions.timeutil import (
     seconds_between,
     utc_day,
 )
-from fleetlens.functions.geo import WKT_POINT_PATTERN
 from fleetlens.operators.segments import previous_in_event_order
 from fleetlens.plans import sql_parts as sql
 from fleetlens.plans.common import distinct_log, located, log
@@ -64,9 +63,8 @@ def invalid_log_locations(spark: SparkSession, root: str) -> DataFrame:
     """Distinct log rows whose location cannot serve as a position."""
     rows = located(distinct_log(spark, root))
     loc = F.col("location")
-    shaped = loc.rlike(WKT_POINT_PATTERN)
     reason = (F.when(loc.isNull(), F.lit("null"))
-              .when(~shaped | F.col("lon").isNull(), F.lit("unparseable"))
+              .when(F.col("lon").isNull(), F.lit("unparseable"))
               .when(~F.col("lat").between(-90.0, 90.0) | ~F.col("lon").between(-180.0, 180.0),
                     F.lit("out_of_range"))
               .when((F.col("lon") == 0) & (F.col("lat") == 0), F.lit("no_fix")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import is_finite, wkt_point
-from fleetlens.functions.messages import encode_body, rejection_reason
+from fleetlens.functions.messages import encode_body, with_rejection_reason
 from fleetlens.functions.timeutil import (
     epoch_to_instant,
     epoch_to_ntz,
@@ -37,7 +37,7 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined(messages: DataFrame) -> DataFrame:
     """Deliveries that cannot become a reading: ``seq, reason, value``."""
-    return (messages.withColumn("reason", rejection_reason(F.col("value")))
+    return (with_rejection_reason(messages)
             .where(F.col("reason").isNotNull()).select("seq", "reason", "value"))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
 from fleetlens.functions.geo import wkt_point
-from fleetlens.functions.messages import decode_body, rejection_reason
+from fleetlens.functions.messages import decode_body, with_rejection_reason
 from fleetlens.functions.timeutil import epoch_to_ntz, floor_instant_to_seconds, utc_day
 from fleetlens.operators.enrich import (
     BROADCAST_MAX_DEVICES,
@@ -52,7 +52,7 @@ LOG_COLUMNS = ["seq", "timestamp", "id", "fuel_level", "location", "lon", "lat",
 def decoded(messages: DataFrame) -> DataFrame:
     """Deliveries with their reading fields, ``reason`` (NULL when valid),
     zoneless ``timestamp``, ``lon``, ``lat`` and WKT ``location``."""
-    d = decode_body(messages.withColumn("reason", rejection_reason(F.col("value"))))
+    d = decode_body(with_rejection_reason(messages))
     return (d.withColumn("timestamp", epoch_to_ntz(F.col("epoch_s")))
             .withColumn("lon", F.col("y")).withColumn("lat", F.col("x"))
             .withColumn("location", wkt_point(F.col("y"), F.col("x"))))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.functions.messages import decode_body, encode_body, rejection_reason
+from fleetlens.functions.messages import decode_body, encode_body, with_rejection_reason
 from fleetlens.functions.geo import wkt_point
 from fleetlens.functions.timeutil import epoch_to_ntz, ntz_to_iso
 from fleetlens.plans.message_reports import normalized
@@ -48,7 +48,7 @@ def _messages(spark, values):
 
 def test_reasons_and_validity(spark):
     df = _messages(spark, [v for v, _ in CASES])
-    out = decode_body(df.withColumn("reason", rejection_reason(F.col("value")))).orderBy("seq")
+    out = decode_body(with_rejection_reason(df)).orderBy("seq")
     for row, (value, reason) in zip(out.collect(), CASES):
         assert row.reason == reason, value
         assert row.valid == (reason is None), value
