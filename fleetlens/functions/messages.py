@@ -60,8 +60,9 @@ def body_text(value) -> Column:
 def _well_formed_tail(text: Column) -> Column:
     # Spark's reader stops after the first complete value; a JSON document
     # must carry nothing but white space after the closing brace.
+    # Most bodies end with the brace itself; only the others are trimmed.
     trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    return F.right(trimmed, F.lit(1)) == F.lit("}")
+    return text.endswith("}") | (F.right(trimmed, F.lit(1)) == F.lit("}"))
 
 
 def in_range(epoch_s, x, y) -> Column:
@@ -102,7 +103,7 @@ def valid_readings(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def with_rejection_reason(df: DataFrame, value: str = "value", out: str = "reason",
-                          prefix: str = "_r") -> DataFrame:
+                          prefix: str = "_r", keep_fields: bool = False) -> DataFrame:
     """Add ``out``: the first failing check of a delivery, NULL when valid.
 
     Reasons, in order: ``not_utf8``, ``not_json`` (not a JSON object,
@@ -113,11 +114,17 @@ def with_rejection_reason(df: DataFrame, value: str = "value", out: str = "reaso
     """
     text, raw_s, typed = f"{prefix}_text", f"{prefix}_s", f"{prefix}_t"
     d = df.withColumn(text, body_text(value))
-    d = with_columns_once(d, {
-        raw_s: F.from_json(F.col(text), TEXT_BODY, _JSON_OPTIONS),
-        typed: F.from_json(F.col(text), TYPED_BODY, _JSON_OPTIONS),
-    })
-    s, t = F.col(raw_s), F.col(typed)
+    d = with_columns_once(d, {typed: F.from_json(F.col(text), TYPED_BODY, _JSON_OPTIONS)})
+    t = F.col(typed)
+    typed_ok = (t.isNotNull() & t[_CORRUPT].isNull() & _well_formed_tail(F.col(text))
+                & t["timestamp"].isNotNull() & t["id"].isNotNull()
+                & is_finite(t["x"]) & is_finite(t["y"]) & is_finite(t["fuel_level"]))
+    # Only bodies that fail the typed checks are parsed a second time.
+    ok = f"{prefix}_ok"
+    d = d.withColumn(ok, F.coalesce(typed_ok, F.lit(False)))
+    d = with_columns_once(d, {raw_s: F.when(
+        ~F.col(ok), F.from_json(F.col(text), TEXT_BODY, _JSON_OPTIONS))})
+    s = F.col(raw_s)
     not_json = s.isNull() | s[_CORRUPT].isNotNull() | ~_well_formed_tail(F.col(text))
     missing = F.lit(False)
     for f in READING_FIELDS:
@@ -133,12 +140,21 @@ def with_rejection_reason(df: DataFrame, value: str = "value", out: str = "reaso
         wrong = wrong | t[f].isNull() | from_string
     not_finite = ~(is_finite(t["x"]) & is_finite(t["y"]) & is_finite(t["fuel_level"]))
     reason = (F.when(F.col(value).isNull() | F.col(text).isNull(), F.lit("not_utf8"))
+              .when(F.col(ok) & ~in_range(t["timestamp"], t["x"], t["y"]),
+                    F.lit("out_of_range"))
+              .when(F.col(ok), F.lit(None).cast("string"))
               .when(not_json, F.lit("not_json"))
               .when(missing, F.lit("missing_field"))
               .when(wrong, F.lit("wrong_type"))
               .when(not_finite, F.lit("not_finite"))
               .when(~in_range(t["timestamp"], t["x"], t["y"]), F.lit("out_of_range")))
-    return d.withColumn(out, reason).drop(text, raw_s, typed)
+    d = d.withColumn(out, reason)
+    if keep_fields:
+        d = d.select(*[c for c in d.columns
+                       if c not in ("epoch_s", "id", "x", "y", "fuel_level")],
+                     t["timestamp"].alias("epoch_s"), t["id"].alias("id"), t["x"].alias("x"),
+                     t["y"].alias("y"), t["fuel_level"].alias("fuel_level"))
+    return d.drop(text, raw_s, typed, ok)
 
 
 def encode_body(epoch_s, device_id, x, y, fuel_level) -> Column:

@@ -16,10 +16,12 @@ from the state. A device's group is bounded by the micro-batch size
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -58,6 +60,9 @@ def stateful_fuel_diff(readings: DataFrame) -> DataFrame:
     ``readings`` needs ``id``, ``seq``, ``epoch_s`` and ``fuel_level``; all
     its columns are kept. The state lives in the query's checkpoint.
     """
+    # Ship the function by value: executors then need numpy and pandas,
+    # not this package on their path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     fields = readings.schema.fields
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     out_schema += ", fuel_diff double"

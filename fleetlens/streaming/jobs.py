@@ -52,7 +52,7 @@ LOG_COLUMNS = ["seq", "timestamp", "id", "fuel_level", "location", "lon", "lat",
 def decoded(messages: DataFrame) -> DataFrame:
     """Deliveries with their reading fields, ``reason`` (NULL when valid),
     zoneless ``timestamp``, ``lon``, ``lat`` and WKT ``location``."""
-    d = decode_body(with_rejection_reason(messages))
+    d = with_rejection_reason(messages, keep_fields=True)
     return (d.withColumn("timestamp", epoch_to_ntz(F.col("epoch_s")))
             .withColumn("lon", F.col("y")).withColumn("lat", F.col("x"))
             .withColumn("location", wkt_point(F.col("y"), F.col("x"))))
