@@ -29,14 +29,16 @@ THEFT_THRESHOLD = 10.0
 
 def arrival_fuel_diff(df: DataFrame, time_col: str = "timestamp", key: str = "id",
                       seq: str = "seq", fuel: str = "fuel_level",
-                      bucket_width: int = ARRIVAL_BUCKET_SEQ) -> DataFrame:
+                      bucket_width: int = ARRIVAL_BUCKET_SEQ,
+                      distinct: bool = False) -> DataFrame:
     """Add ``fuel_diff`` by the arrival-order rule (a loss is negative).
 
-    NULL on a device's first arrival and when either level is NULL.
+    NULL on a device's first arrival and when either level is NULL. With
+    ``distinct`` exact duplicate rows count once.
     """
     out = with_previous(df, [time_col, fuel], key=key, order=[seq],
                         bucket=number_bucket(seq, bucket_width), prefix="__p_",
-                        has_prev="__has_prev")
+                        has_prev="__has_prev", distinct=distinct)
     cur, prev = F.col(fuel), F.col("__p_" + fuel)
     diff = F.when(F.col(time_col) >= F.col("__p_" + time_col), cur - prev).otherwise(prev - cur)
     out = out.withColumn("fuel_diff", F.when(F.col("__has_prev"), diff))
@@ -45,12 +47,14 @@ def arrival_fuel_diff(df: DataFrame, time_col: str = "timestamp", key: str = "id
 
 def event_fuel_drop(df: DataFrame, key: str = "id", order=("timestamp", "seq"),
                     fuel: str = "fuel_level", out: str = "fuel_diff",
-                    bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int = EVENT_BUCKET_SECONDS,
+                    distinct: bool = False) -> DataFrame:
     """Add ``out`` = previous level minus this level in event order
-    (a loss is positive); NULL on a first row or a NULL level."""
+    (a loss is positive); NULL on a first row or a NULL level. With
+    ``distinct`` exact duplicate rows count once."""
     res = with_previous(df, [fuel], key=key, order=list(order),
                         bucket=event_bucket(order[0], bucket_seconds), prefix="__p_",
-                        has_prev="__has_prev")
+                        has_prev="__has_prev", distinct=distinct)
     res = res.withColumn(out, F.col("__p_" + fuel) - F.col(fuel))
     return res.drop("__p_" + fuel, "__has_prev")
 

@@ -29,24 +29,27 @@ def with_points(df: DataFrame, location: str = "location") -> DataFrame:
 
 
 def previous_in_event_order(df: DataFrame, cols, key: str = "id",
-                            bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
+                            bucket_seconds: int = EVENT_BUCKET_SECONDS,
+                            distinct: bool = False) -> DataFrame:
     """Add ``prev_<c>`` of the device's previous row by (timestamp, seq) and
-    ``has_prev``."""
+    ``has_prev``; with ``distinct`` exact duplicate rows count once."""
     return with_previous(df, cols, key=key, order=list(EVENT_ORDER),
-                         bucket=event_bucket("timestamp", bucket_seconds))
+                         bucket=event_bucket("timestamp", bucket_seconds), distinct=distinct)
 
 
 def with_segments(df: DataFrame, key: str = "id",
-                  bucket_seconds: int = EVENT_BUCKET_SECONDS, extra=()) -> DataFrame:
+                  bucket_seconds: int = EVENT_BUCKET_SECONDS, extra=(),
+                  distinct: bool = False) -> DataFrame:
     """Add the segment ending at each row.
 
     Needs ``timestamp``, ``seq``, ``lon`` and ``lat``. Adds
     ``prev_timestamp``, ``prev_seq``, ``prev_lon``, ``prev_lat``,
     ``has_prev``, ``seconds``, ``metres`` and ``speed``, and ``prev_<c>``
-    for every column in ``extra``.
+    for every column in ``extra``. With ``distinct`` exact duplicate rows
+    count once.
     """
     cols = ["timestamp", "seq", "lon", "lat", *extra]
-    out = previous_in_event_order(df, cols, key, bucket_seconds)
+    out = previous_in_event_order(df, cols, key, bucket_seconds, distinct)
     seconds = seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
     metres = haversine_m(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     return (out.withColumn("seconds", seconds)

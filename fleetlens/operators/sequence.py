@@ -45,19 +45,23 @@ def number_bucket(col: str, width: int) -> Column:
 
 def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str],
                   bucket: Column, prefix: str = "prev_",
-                  has_prev: str = "has_prev") -> DataFrame:
+                  has_prev: str = "has_prev", distinct: bool = False) -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the previous row in ``order``
     within ``key``, for every ``c`` in ``cols``, and the flag ``has_prev``.
 
     ``bucket`` must not decrease along ``order`` within a key. Rows tied on
-    every ``order`` column must be copies of each other.
+    every ``order`` column must be copies of each other. With ``distinct``
+    exact duplicate rows count once; they are removed after the shuffle by
+    (key, bucket), which the window then reuses.
     """
     cols = list(cols)
     order = list(order)
     packed = F.struct(*[F.col(c) for c in cols])
     within = Window.partitionBy(key, _BK).orderBy(*order)
-    rows = (df.withColumn(_BK, bucket)
-            .withColumn("__prev_in", F.lag(packed).over(within))
+    rows = df.withColumn(_BK, bucket)
+    if distinct:
+        rows = rows.repartition(key, _BK).distinct()
+    rows = (rows.withColumn("__prev_in", F.lag(packed).over(within))
             .withColumn("__last_in", F.lead(F.lit(True)).over(within).isNull()))
 
     # The last row of every (key, bucket), taken from the same sorted window

@@ -73,7 +73,7 @@ def arrival_vs_event_alerts(spark: SparkSession, root: str,
 def daily_fuel_use(spark: SparkSession, root: str,
                    threshold: float = THEFT_THRESHOLD) -> DataFrame:
     """Per device and UTC day: fuel used, stolen and refuelled."""
-    d = event_fuel_drop(distinct_log(spark, root), out="drop")
+    d = event_fuel_drop(log(spark, root), out="drop", distinct=True)
     d = d.withColumn("day", utc_day("timestamp"))
     drop = F.col("drop")
     return d.groupBy("id", "day").agg(
@@ -86,7 +86,7 @@ def daily_fuel_use(spark: SparkSession, root: str,
 def theft_alerts_by_type_day(spark: SparkSession, root: str,
                              threshold: float = THEFT_THRESHOLD) -> DataFrame:
     """Arrival-order alerts per stored type, brand and UTC day."""
-    d = arrival_fuel_diff(distinct_log(spark, root))
+    d = arrival_fuel_diff(log(spark, root), distinct=True)
     d = d.where(is_theft(F.col("fuel_diff"), threshold)).withColumn("day", utc_day("timestamp"))
     return d.groupBy("type", "brand", "day").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("id").alias("devices"))
@@ -95,7 +95,7 @@ def theft_alerts_by_type_day(spark: SparkSession, root: str,
 def top_theft_devices(spark: SparkSession, root: str, k: int = 10,
                       threshold: float = THEFT_THRESHOLD) -> DataFrame:
     """The ``k`` devices with the most event-order alerts (ties by lower id)."""
-    d = event_fuel_drop(distinct_log(spark, root), out="drop")
+    d = event_fuel_drop(log(spark, root), out="drop", distinct=True)
     d = d.where(is_drop_theft(F.col("drop"), threshold))
     per = d.groupBy("id").agg(F.count(F.lit(1)).alias("alerts"), F.sum("drop").alias("stolen"))
     top = per.orderBy(F.col("alerts").desc(), F.col("id")).limit(k)

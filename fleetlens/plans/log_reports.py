@@ -75,7 +75,7 @@ def invalid_log_locations(spark: SparkSession, root: str) -> DataFrame:
 def reporting_gaps(spark: SparkSession, root: str,
                    min_gap_s: int = MIN_GAP_SECONDS) -> DataFrame:
     """Consecutive readings of a device at least ``min_gap_s`` seconds apart."""
-    rows = previous_in_event_order(distinct_log(spark, root), ["timestamp"])
+    rows = previous_in_event_order(log(spark, root), ["timestamp"], distinct=True)
     gap = seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
     return (rows.withColumn("gap_s", gap).where(F.col("gap_s") >= min_gap_s)
             .select("id", F.col("prev_timestamp").alias("gap_start"),
@@ -84,7 +84,8 @@ def reporting_gaps(spark: SparkSession, root: str,
 
 def zero_second_segments(spark: SparkSession, root: str) -> DataFrame:
     """Readings with the same timestamp as the device's previous reading."""
-    rows = previous_in_event_order(distinct_log(spark, root), ["timestamp", "seq", "location"])
+    rows = previous_in_event_order(log(spark, root), ["timestamp", "seq", "location"],
+                                   distinct=True)
     same_place = (F.col("location").isNotNull() & F.col("prev_location").isNotNull()
                   & (F.col("location") == F.col("prev_location")))
     return (rows.where(F.col("timestamp") == F.col("prev_timestamp"))

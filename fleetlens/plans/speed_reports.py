@@ -54,8 +54,8 @@ def speeding_report_newest_first(spark: SparkSession, root: str,
 def segment_distances(spark: SparkSession, root: str) -> DataFrame:
     """Distance from each parseable fix to the device's previous parseable
     fix (distinct rows; first fixes left out)."""
-    rows = located(distinct_log(spark, root)).where(F.col("lon").isNotNull())
-    seg = with_segments(rows)
+    rows = located(log(spark, root)).where(F.col("lon").isNotNull())
+    seg = with_segments(rows, distinct=True)
     return seg.where(F.col("has_prev")).select("seq", "id", "lon", "lat", "prev_lon",
                                                "prev_lat", "metres")
 
@@ -63,8 +63,8 @@ def segment_distances(spark: SparkSession, root: str) -> DataFrame:
 def _fix_distances(spark: SparkSession, root: str) -> DataFrame:
     """Distinct log rows with a parseable point and the distance from the
     device's previous such row (NULL on its first)."""
-    rows = located(distinct_log(spark, root)).where(F.col("lon").isNotNull())
-    return with_segments(rows).withColumn("day", utc_day("timestamp"))
+    rows = located(log(spark, root)).where(F.col("lon").isNotNull())
+    return with_segments(rows, distinct=True).withColumn("day", utc_day("timestamp"))
 
 
 def daily_distance_per_device(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,7 @@ def daily_distance_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct_speeds(spark: SparkSession, root: str) -> DataFrame:
-    seg = with_segments(located(distinct_log(spark, root)))
+    seg = with_segments(located(log(spark, root)), distinct=True)
     return seg.withColumn("day", utc_day("timestamp"))
 
 
@@ -145,8 +145,8 @@ def device_daily_summary(spark: SparkSession, root: str,
     speed and thefts use the immediately previous row, which may lie on an
     earlier day.
     """
-    rows = located(distinct_log(spark, root))
-    seg = with_segments(rows, extra=["fuel_level"])
+    rows = located(log(spark, root))
+    seg = with_segments(rows, extra=["fuel_level"], distinct=True)
     seg = seg.withColumn("day", utc_day("timestamp"))
     drop = F.col("prev_fuel_level") - F.col("fuel_level")
     order = F.struct("timestamp", "seq")
