@@ -44,32 +44,51 @@ def number_bucket(col: str, width: int) -> Column:
 
 
 def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str],
-                  bucket: Column, prefix: str = "prev_",
-                  has_prev: str = "has_prev", distinct: bool = False) -> DataFrame:
+                  bucket: Column | None, prefix: str = "prev_",
+                  has_prev: str = "has_prev", distinct: bool = False,
+                  where: Column | None = None, keep_bucket: bool = False) -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the previous row in ``order``
     within ``key``, for every ``c`` in ``cols``, and the flag ``has_prev``.
 
-    ``bucket`` must not decrease along ``order`` within a key. Rows tied on
-    every ``order`` column must be copies of each other. With ``distinct``
-    exact duplicate rows count once; they are removed after the shuffle by
-    (key, bucket), which the window then reuses.
+    ``bucket`` must not decrease along ``order`` within a key; ``None``
+    reuses the bucket column kept by an earlier call (``keep_bucket``), so
+    the second call needs no shuffle. Rows tied on every ``order`` column
+    must be copies of each other. With ``distinct`` exact duplicate rows
+    count once; they are removed after the shuffle by (key, bucket), which
+    the window then reuses. With ``where`` the previous row is the nearest
+    earlier row for which ``where`` holds.
     """
     cols = list(cols)
     order = list(order)
     packed = F.struct(*[F.col(c) for c in cols])
     within = Window.partitionBy(key, _BK).orderBy(*order)
-    rows = df.withColumn(_BK, bucket)
+    rows = df if bucket is None else df.withColumn(_BK, bucket)
     if distinct:
         rows = rows.repartition(key, _BK).distinct()
-    rows = (rows.withColumn("__prev_in", F.lag(packed).over(within))
+    if where is None:
+        prev_in = F.lag(packed).over(within)
+        last_in = packed
+    else:
+        candidate = F.when(where, packed)
+        prev_in = F.last(candidate, ignorenulls=True).over(
+            within.rowsBetween(Window.unboundedPreceding, -1))
+        last_in = F.last(candidate, ignorenulls=True).over(
+            within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (rows.withColumn("__prev_in", prev_in)
+            .withColumn("__last_val", last_in)
             .withColumn("__last_in", F.lead(F.lit(True)).over(within).isNull()))
 
-    # The last row of every (key, bucket), taken from the same sorted window
-    # pass, then each bucket paired with the last row of the key's previous
-    # non-empty bucket.
-    last = rows.where(F.col("__last_in")).select(key, _BK, packed.alias("__last"))
+    # The last (candidate) row of every (key, bucket), taken from the same
+    # sorted window pass, then each bucket paired with the last one of the
+    # key's earlier buckets.
+    last = rows.where(F.col("__last_in")).select(key, _BK, F.col("__last_val").alias("__last"))
     by_bucket = Window.partitionBy(key).orderBy(_BK)
-    last = (last.withColumn("__prev_bk", F.lag("__last").over(by_bucket))
+    if where is None:
+        prev_bk = F.lag("__last").over(by_bucket)
+    else:
+        prev_bk = F.last("__last", ignorenulls=True).over(
+            by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    last = (last.withColumn("__prev_bk", prev_bk)
             .where(F.col("__prev_bk").isNotNull())
             .select(key, _BK, "__prev_bk"))
 
@@ -78,7 +97,8 @@ def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[
     out = out.withColumn(has_prev, F.col("__prev").isNotNull())
     for c in cols:
         out = out.withColumn(prefix + c, F.col("__prev")[c])
-    return out.drop("__prev_in", "__last_in", "__prev_bk", "__prev", _BK)
+    out = out.drop("__prev_in", "__last_in", "__last_val", "__prev_bk", "__prev")
+    return out if keep_bucket else out.drop(_BK)
 
 
 def running_sum(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str],

@@ -17,6 +17,7 @@ from fleetlens.operators.ordering import number_rows
 from fleetlens.operators.segments import (
     SPEED_LIMIT_MPS,
     violations,
+    with_fix_distance,
     with_segments,
 )
 from fleetlens.plans import sql_parts as sql
@@ -146,23 +147,18 @@ def device_daily_summary(spark: SparkSession, root: str,
     earlier day.
     """
     rows = located(log(spark, root))
-    seg = with_segments(rows, extra=["fuel_level"], distinct=True)
-    seg = seg.withColumn("day", utc_day("timestamp"))
+    seg = with_segments(rows, extra=["fuel_level"], distinct=True, keep_bucket=True)
+    seg = with_fix_distance(seg).withColumn("day", utc_day("timestamp"))
     drop = F.col("prev_fuel_level") - F.col("fuel_level")
     order = F.struct("timestamp", "seq")
     fuel_order = F.when(F.col("fuel_level").isNotNull(), order)
-    daily = seg.groupBy("id", "day").agg(
+    return seg.groupBy("id", "day").agg(
         F.count(F.lit(1)).alias("readings"),
+        F.coalesce(F.sum("fix_metres"), F.lit(0.0)).alias("metres"),
         F.max("speed").alias("max_speed"),
         F.min_by("fuel_level", fuel_order).alias("fuel_first"),
         F.max_by("fuel_level", fuel_order).alias("fuel_last"),
         F.count(F.when(drop > theft_threshold, True)).alias("thefts"))
-    dist = _fix_distances(spark, root).groupBy("id", "day").agg(
-        F.sum("metres").alias("metres"))
-    out = daily.join(dist, ["id", "day"], "left")
-    return out.select("id", "day", "readings",
-                      F.coalesce(F.col("metres"), F.lit(0.0)).alias("metres"),
-                      "max_speed", "fuel_first", "fuel_last", "thefts")
 
 
 def speeding_bookmark_of(speeding: DataFrame | None) -> DataFrame:

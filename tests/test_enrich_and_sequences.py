@@ -125,3 +125,35 @@ def test_number_rows_equals_sorting(spark, descending):
 def test_number_rows_on_empty_input(spark):
     df = spark.createDataFrame([], "t long")
     assert number_rows(df, [F.col("t")], lead=F.col("t")).count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 4, 1000])
+def test_previous_matching_row_equals_brute_force(spark, width):
+    rows = _random_rows(seed=11)
+    df = spark.createDataFrame(rows, "id long, t long, seq long, v double")
+    got = {r.seq: (r.has_prev, r.prev_seq) for r in
+           with_previous(df, ["seq"], key="id", order=["t", "seq"],
+                         bucket=number_bucket("t", width),
+                         where=F.col("v").isNotNull()).collect()}
+    for dev in {r[0] for r in rows}:
+        last = None
+        for r in sorted((r for r in rows if r[0] == dev), key=lambda r: (r[1], r[2])):
+            assert got[r[2]] == ((False, None) if last is None else (True, last))
+            if r[3] is not None:
+                last = r[2]
+
+
+def test_hot_device_is_spread_over_tasks(spark):
+    rows = [(1, t, t, 1.0) for t in range(4000)] + [(2, t, 4000 + t, 1.0) for t in range(10)]
+    df = spark.createDataFrame(rows, "id long, t long, seq long, v double")
+    out = with_previous(df, ["seq"], key="id", order=["t", "seq"],
+                        bucket=number_bucket("t", 100))
+    # Keep the shuffle's partitions apart; adaptive execution would merge
+    # partitions this small into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = out.where("id = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
+    assert out.where("has_prev").count() == len(rows) - 2
