@@ -103,6 +103,16 @@ def top_theft_devices(spark: SparkSession, root: str, k: int = 10,
     return top.select(rank.cast("int").alias("rank"), "id", "alerts", "stolen")
 
 
+def refuel_events(spark: SparkSession, root: str, threshold: float = THEFT_THRESHOLD) -> DataFrame:
+    """Refuels: distinct log rows whose level rose by more than ``threshold``
+    since the device's previous reading in event order, with the place, to
+    match refuels against fuel-truck visits and to explain level jumps."""
+    d = event_fuel_drop(log(spark, root), out="drop", distinct=True)
+    return d.where(F.col("drop") < -threshold).select(
+        "seq", "id", "timestamp", "location", "fuel_level",
+        (-F.col("drop")).alias("refuelled"))
+
+
 def lookback_rows(rows: DataFrame, as_of=None, days: int = 1) -> DataFrame:
     """Rows from 00:00 of ``as_of`` minus ``days`` on, with no upper bound."""
     return rows.where(F.col("timestamp") >= ntz_literal(lookback_start(as_of, days)))
@@ -191,6 +201,10 @@ SELECT CAST(row_number() OVER (ORDER BY alerts DESC, id) AS INTEGER) AS rank,
           FROM {_event_drop(_DISTINCT)} WHERE drop > 10 GROUP BY id)
 QUALIFY rank <= 10"""
 
+REFUEL_EVENTS_SQL = f"""
+SELECT seq, id, timestamp, location, fuel_level, -drop AS refuelled
+  FROM {_event_drop(_DISTINCT)} WHERE drop < -10"""
+
 FUEL_LOOKBACK_ROWS_SQL = """
 SELECT id, count(*) AS rows, min(timestamp) AS first_ts, max(timestamp) AS last_ts
   FROM iot_log WHERE timestamp >= CAST(current_date - INTERVAL 1 DAY AS TIMESTAMP)

@@ -40,6 +40,7 @@ QUERIES = {
     "theft_alerts_by_type_day": fr.theft_alerts_by_type_day,
     "top_theft_devices": fr.top_theft_devices,
     "fuel_lookback_rows": fr.fuel_lookback_rows,
+    "refuel_events": fr.refuel_events,
     "fuel_report_oldest_first": fr.fuel_report_oldest_first,
     "daily_fuel_job": runs.daily_fuel_job,
     "daily_fuel_rerun_safe": runs.daily_fuel_rerun_safe,
