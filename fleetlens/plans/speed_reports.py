@@ -21,7 +21,7 @@ from fleetlens.operators.segments import (
     with_segments,
 )
 from fleetlens.plans import sql_parts as sql
-from fleetlens.plans.common import distinct_log, located, log
+from fleetlens.plans.common import located, log
 from fleetlens.sources.tables import read_table, table_exists
 
 

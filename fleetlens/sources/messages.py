@@ -31,6 +31,31 @@ def read_message_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                      max_offsets_per_trigger: int | None = None,
+                      starting_offsets: str = "earliest") -> DataFrame:
+    """Deliveries from a Kafka topic keyed by device id, in the layout the
+    jobs read. Needs the Kafka connector on the cluster's classpath.
+
+    ``seq`` is the partition number in the top bits and the offset below,
+    so it rises with arrival within a partition, which holds every message
+    of a device; ``message_id`` names topic, partition and offset.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
+    seq = F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")
+    message_id = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"),
+                             F.col("offset").cast("string"))
+    return raw.select(seq.alias("seq"), message_id.alias("message_id"),
+                      F.col("key").cast("string").alias("key"),
+                      F.col("timestamp").alias("publish_time"), F.col("value"))
+
+
 def replay_messages(readings: DataFrame, seq_per_second: int = 100_000_000) -> DataFrame:
     """Recovered readings as deliveries in the stream layout.
 
