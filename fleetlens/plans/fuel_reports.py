@@ -114,8 +114,16 @@ def refuel_events(spark: SparkSession, root: str, threshold: float = THEFT_THRES
 
 
 def lookback_rows(rows: DataFrame, as_of=None, days: int = 1) -> DataFrame:
-    """Rows from 00:00 of ``as_of`` minus ``days`` on, with no upper bound."""
-    return rows.where(F.col("timestamp") >= ntz_literal(lookback_start(as_of, days)))
+    """Rows from 00:00 of ``as_of`` minus ``days`` on, with no upper bound.
+
+    On a table partitioned by ``event_date`` the same bound on the
+    partition column prunes the partitions before the bound.
+    """
+    start = lookback_start(as_of, days)
+    kept = rows.where(F.col("timestamp") >= ntz_literal(start))
+    if "event_date" in rows.columns:
+        kept = kept.where(F.col("event_date") >= F.lit(start.date()))
+    return kept
 
 
 def fuel_drop_since(rows: DataFrame, as_of=None) -> DataFrame:

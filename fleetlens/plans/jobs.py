@@ -56,6 +56,8 @@ def speeding_job(spark: SparkSession, iot_log_path: str, speeding_path: str,
     rows = read_parquet(spark, iot_log_path, schemas.IOT_LOG)
     if bookmark is not None:
         rows = rows.where(F.col("timestamp") > ntz_literal(bookmark))
+        if "event_date" in rows.columns:
+            rows = rows.where(F.col("event_date") >= F.lit(bookmark.date()))
     found = speed_violations(rows, limit_mps).select("id", "timestamp", "location", "speed")
     _append(found, speeding_path)
     return found

@@ -70,3 +70,14 @@ def test_batch_reports_stay_in_the_jvm(spark):
 def test_declared_schema_is_used(spark):
     log = read_table(spark, data_root("sf0.001"), "iot_log")
     assert log.schema == schemas.IOT_LOG
+
+
+def test_lookback_prunes_event_date_partitions(spark, workdir):
+    path = f"{workdir}/iot_log"
+    read_table(spark, data_root("sf0.001"), "iot_log").withColumn(
+        "event_date", F.to_date("timestamp")).write.partitionBy("event_date").parquet(path)
+    from fleetlens.sources.tables import read_parquet
+    rows = read_parquet(spark, path, schemas.IOT_LOG)
+    df = fuel_reports.fuel_drop_since(rows, dt.date(2026, 3, 1))
+    assert "PartitionFilters: [isnotnull(event_date" in plan_of(df)
+    assert ">= 2026-02-28)" in plan_of(df)
