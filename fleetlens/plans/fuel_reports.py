@@ -22,7 +22,7 @@ from fleetlens.operators.fuel import (
 )
 from fleetlens.operators.ordering import number_rows
 from fleetlens.plans import sql_parts as sql
-from fleetlens.plans.common import distinct_log, log
+from fleetlens.plans.common import log
 
 
 def fuel_diff_by_arrival(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +62,7 @@ def event_order_theft_alerts(spark: SparkSession, root: str,
 def arrival_vs_event_alerts(spark: SparkSession, root: str,
                             threshold: float = THEFT_THRESHOLD) -> DataFrame:
     """Distinct log rows on which exactly one of the two rules alerts."""
-    rows = distinct_log(spark, root)
-    d = event_fuel_drop(arrival_fuel_diff(rows), out="drop")
+    d = event_fuel_drop(arrival_fuel_diff(log(spark, root), distinct=True), out="drop")
     d = (d.withColumn("arrival_alert", is_theft(F.col("fuel_diff"), threshold))
          .withColumn("event_alert", is_drop_theft(F.col("drop"), threshold)))
     return d.where(F.col("arrival_alert") != F.col("event_alert")).select(

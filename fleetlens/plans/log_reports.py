@@ -45,10 +45,13 @@ def iot_log_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def device_last_state(spark: SparkSession, root: str) -> DataFrame:
     """Each device's latest reading (greatest timestamp, then seq)."""
-    rows = distinct_log(spark, root)
+    # Copies of a reading share its seq, so distinct readings are distinct
+    # seq values: no shuffle of whole rows for deduplication is needed.
+    rows = log(spark, root)
     latest = F.max_by(F.struct("timestamp", "fuel_level", "location", "type", "brand", "year"),
                       F.struct("timestamp", "seq"))
-    return rows.groupBy("id").agg(latest.alias("l"), F.count(F.lit(1)).alias("readings")).select(
+    return rows.groupBy("id").agg(latest.alias("l"),
+                                  F.count_distinct("seq").alias("readings")).select(
         "id", "l.timestamp", "l.fuel_level", "l.location", "l.type", "l.brand", "l.year",
         "readings")
 
