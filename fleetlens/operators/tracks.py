@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.sequence import STEP_BUCKET, number_bucket, running_sum
 
-# Start of every track: the mid point of the reference site in UTM zone 48
+# Start of every track: the mid point of the default site in UTM zone 48
 # south, in metres, heading north.
 ORIGIN_EASTING = 756_892.0
 ORIGIN_NORTHING = 9_288_051.0

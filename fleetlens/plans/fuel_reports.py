@@ -159,7 +159,7 @@ def fuel_report_oldest_first(spark: SparkSession, root: str, as_of=None) -> Data
     return numbered.select("position", "id", "timestamp", "seq", "fuel_level", "fuel_diff")
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Expected-result SQL (DuckDB) stating what the reports above return.
 _DISTINCT = "(SELECT DISTINCT * FROM iot_log)"
 
 

@@ -9,7 +9,7 @@ from fleetlens.functions.utm import is_southern_band, utm_to_latlon as project
 from fleetlens.operators.tracks import dead_reckon
 from fleetlens.sources.tables import read_table
 
-# The zone of the reference site: UTM 48, band M (south of the equator).
+# The zone of the default site: UTM 48, band M (south of the equator).
 SITE_ZONE = 48
 SITE_SOUTHERN = True
 
@@ -47,7 +47,7 @@ def dead_reckon_latlon(spark: SparkSession, root: str, zone: int = SITE_ZONE,
     return out.select("id", "step", "lat", "lon")
 
 
-# Reference SQL (DuckDB) stating what the track report returns.
+# Expected-result SQL (DuckDB) stating what the track report returns.
 DEAD_RECKON_TRACKS_SQL = """
 SELECT id, step, heading_deg,
        756892 + sum(coalesce(distance_m, 0) * sin(radians(heading_deg))) OVER s AS easting,

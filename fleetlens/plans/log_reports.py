@@ -155,7 +155,7 @@ def utc_text_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "back", ntz_to_epoch(iso_to_ntz(F.col("iso"))))
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Expected-result SQL (DuckDB) stating what the reports above return.
 _DISTINCT = "(SELECT DISTINCT * FROM iot_log)"
 
 DEDUP_IOT_LOG_SQL = """

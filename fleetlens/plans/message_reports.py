@@ -177,7 +177,7 @@ def stateful_fuel_diff_batch(spark: SparkSession, root: str) -> DataFrame:
         "seq", "id", "epoch_s", "fuel_level", "fuel_diff")
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Expected-result SQL (DuckDB) stating what the reports above return.
 _V = sql.VALID_READINGS
 _INT = "('BIGINT', 'UBIGINT')"
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"

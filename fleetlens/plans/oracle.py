@@ -1,4 +1,4 @@
-"""Query name -> reference SQL (DuckDB, over views named for the tables)
+"""Query name -> expected-result SQL (DuckDB, over views named for the tables)
 for every query whose result SQL can state exactly."""
 
 from fleetlens.plans import (

@@ -117,7 +117,7 @@ def theft_alerts_enriched(spark: SparkSession, root: str,
         "seq", "id", "epoch_s", "fuel_level", "fuel_diff", "type", "brand", "year_date")
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Expected-result SQL (DuckDB) stating what the reports above return.
 EQUIPMENT_SNAPSHOT_SQL = f"""
 SELECT id, row_ord, type, brand, year_date, rows FROM {sql.SNAPSHOT}"""
 

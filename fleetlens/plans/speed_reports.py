@@ -178,7 +178,7 @@ def speeding_bookmark(spark: SparkSession, root: str) -> DataFrame:
     return speeding_bookmark_of(read_table(spark, root, "speeding"))
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Expected-result SQL (DuckDB) stating what the reports above return.
 _ALL = "iot_log"
 _DISTINCT = "(SELECT DISTINCT * FROM iot_log)"
 _FIXES = ("(SELECT timestamp, id, fuel_level, location, type, brand, year, seq FROM "

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what
+"""Building blocks of the expected-result SQL (DuckDB dialect) that states what
 several reports return. Tests run it over views named for the tables and
 compare it with the Spark results."""
 

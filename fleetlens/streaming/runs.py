@@ -118,7 +118,7 @@ def window_message_counts_stream(spark: SparkSession, root: str, out_root: str |
     return window_counts(spark, f"{out_root}/window_counts")
 
 
-# Reference SQL (DuckDB) stating what the stream runners leave in their
+# Expected-result SQL (DuckDB) stating what the stream runners leave in their
 # output tables once the whole input is processed.
 _V = sql.VALID_READINGS
 _LOG = f"""(SELECT r.seq, {sql.ntz("r.epoch_s")} AS timestamp, r.id, r.fuel_level,

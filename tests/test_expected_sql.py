@@ -1,4 +1,4 @@
-"""Every report against its reference SQL, run by DuckDB over the same
+"""Every report against its expected-result SQL, run by DuckDB over the same
 tables: the clean tables and the small copy with nulls, repeated rows and
 repeated keys."""
 
@@ -92,13 +92,13 @@ IGNORE = {"fuel_report_oldest_first": ("position",)}
 CASES = [n for n in ORACLE_SQL if n in QUERIES]
 
 
-def test_every_reference_query_is_checked():
+def test_every_expected_result_query_is_checked():
     assert set(ORACLE_SQL) - set(QUERIES) == {"speeding_job"}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_expected_sql(spark, name, sf):
     root = data_root(sf)
     expected = duckdb_frame(root, ORACLE_SQL[name])
     got = QUERIES[name](spark, root)
