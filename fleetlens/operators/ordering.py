@@ -19,17 +19,21 @@ RANGES = 256
 
 def number_rows(df: DataFrame, order: Sequence[Column], lead: Column,
                 descending: bool = False, name: str = "position",
-                ranges: int = RANGES) -> DataFrame:
+                ranges: int = RANGES, bounds: tuple | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order``.
 
     ``lead`` is numeric and the first criterion of ``order``: ascending in
     ``lead`` unless ``descending``. Rows tied on every criterion get
-    consecutive numbers in arbitrary order.
+    consecutive numbers in arbitrary order. ``bounds`` (low, high) may give
+    any range covering every ``lead`` value, known from a cheaper source;
+    by default the range is computed from ``df``. Rows tied on ``lead``
+    share one range.
     """
     d = df.withColumn("__lead", lead.cast("double"))
-    lo, hi = d.agg(F.min("__lead"), F.max("__lead")).first()
+    lo, hi = bounds if bounds is not None else d.agg(F.min("__lead"), F.max("__lead")).first()
     if lo is None:
         return d.withColumn(name, F.lit(None).cast("long")).drop("__lead")
+    lo, hi = float(lo), float(hi)
     width = (hi - lo) / ranges or 1.0
     idx = F.least(F.floor((F.col("__lead") - F.lit(lo)) / F.lit(width)),
                   F.lit(ranges - 1)).cast("int")
