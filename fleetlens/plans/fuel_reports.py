@@ -24,7 +24,7 @@ from fleetlens.operators.fuel import (
 )
 from fleetlens.operators.ordering import number_rows
 from fleetlens.plans import sql_parts as sql
-from fleetlens.plans.common import log
+from fleetlens.plans.common import located, log
 
 
 def fuel_diff_by_arrival(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +114,25 @@ def refuel_events(spark: SparkSession, root: str, threshold: float = THEFT_THRES
         (-F.col("drop")).alias("refuelled"))
 
 
+# Theft hot spots are counted on a grid of cells this many degrees wide.
+HOTSPOT_CELL_DEG = 0.01
+
+
+def theft_hotspots(spark: SparkSession, root: str, cell_deg: float = HOTSPOT_CELL_DEG,
+                   threshold: float = THEFT_THRESHOLD) -> DataFrame:
+    """Where fuel goes missing: arrival-order theft alerts of the distinct
+    log rows per grid cell of ``cell_deg`` degrees (cell_lon, cell_lat are
+    the cell's south-west corner), with alerts, devices and fuel lost."""
+    d = arrival_fuel_diff(log(spark, root), distinct=True)
+    d = located(d.where(is_theft(F.col("fuel_diff"), threshold))).where(
+        F.col("lon").isNotNull())
+    cell_lon = (F.floor(F.col("lon") / F.lit(cell_deg)) * F.lit(cell_deg)).alias("cell_lon")
+    cell_lat = (F.floor(F.col("lat") / F.lit(cell_deg)) * F.lit(cell_deg)).alias("cell_lat")
+    return d.groupBy(cell_lon, cell_lat).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("id").alias("devices"),
+        F.sum(-F.col("fuel_diff")).alias("fuel_lost"))
+
+
 def lookback_rows(rows: DataFrame, as_of=None, days: int = 1) -> DataFrame:
     """Rows from 00:00 of ``as_of`` minus ``days`` on, with no upper bound.
 
@@ -213,6 +232,12 @@ SELECT CAST(row_number() OVER (ORDER BY alerts DESC, id) AS INTEGER) AS rank,
           FROM {_event_drop(_DISTINCT)} WHERE drop > 10 GROUP BY id)
 QUALIFY rank <= 10"""
 
+THEFT_HOTSPOTS_SQL = f"""
+SELECT floor(lon / 0.01) * 0.01 AS cell_lon, floor(lat / 0.01) * 0.01 AS cell_lat,
+       count(*) AS alerts, count(DISTINCT id) AS devices, sum(-fuel_diff) AS fuel_lost
+  FROM {sql.located(sql.arrival_diff(_DISTINCT, "timestamp"))}
+ WHERE fuel_diff < -10 AND lon IS NOT NULL GROUP BY 1, 2"""
+
 REFUEL_EVENTS_SQL = f"""
 SELECT seq, id, timestamp, location, fuel_level, -drop AS refuelled
   FROM {_event_drop(_DISTINCT)} WHERE drop < -10"""

@@ -34,6 +34,8 @@ ORACLE_SQL = {
     "top_theft_devices": fr.TOP_THEFT_DEVICES_SQL,
     "fuel_lookback_rows": fr.FUEL_LOOKBACK_ROWS_SQL,
     "refuel_events": fr.REFUEL_EVENTS_SQL,
+    "theft_hotspots": fr.THEFT_HOTSPOTS_SQL,
+    "device_speed_profile": sr.DEVICE_SPEED_PROFILE_SQL,
     "fuel_report_oldest_first": fr.FUEL_REPORT_OLDEST_FIRST_SQL,
     "daily_fuel_job": fr.DAILY_FUEL_JOB_SQL,
     "daily_fuel_rerun_safe": fr.DAILY_FUEL_RERUN_SAFE_SQL,

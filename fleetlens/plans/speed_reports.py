@@ -165,6 +165,17 @@ def device_daily_summary(spark: SparkSession, root: str,
         F.count(F.when(drop > theft_threshold, True)).alias("thefts"))
 
 
+def device_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Segment speeds per device and UTC hour of day (0-23): how many
+    segments have a defined speed, their mean and their maximum, to spot
+    machines driven hard on particular shifts."""
+    seg = with_segments(located(log(spark, root)), distinct=True)
+    seg = seg.where(F.col("speed").isNotNull()).withColumn("hour", F.hour("timestamp"))
+    return seg.groupBy("id", "hour").agg(
+        F.count(F.lit(1)).alias("segments"), F.avg("speed").alias("mean_speed"),
+        F.max("speed").alias("max_speed"))
+
+
 def speeding_bookmark_of(speeding: DataFrame | None) -> DataFrame:
     """One row: the latest recorded violation time and the row count."""
     if speeding is None:
@@ -247,6 +258,11 @@ SELECT a.id, a.day, a.readings, coalesce(b.metres, 0) AS metres, a.max_speed,
        a.fuel_first, a.fuel_last, a.thefts
   FROM a LEFT JOIN b ON a.id = b.id AND a.day = b.day"""
 
+DEVICE_SPEED_PROFILE_SQL = f"""
+SELECT id, CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS segments,
+       avg(speed) AS mean_speed, max(speed) AS max_speed
+  FROM {sql.segments(_DISTINCT)} WHERE speed IS NOT NULL GROUP BY 1, 2"""
+
 SPEEDING_BOOKMARK_SQL = """
 SELECT max(timestamp) AS bookmark, count(*) AS violations FROM speeding"""
 

@@ -41,6 +41,8 @@ QUERIES = {
     "top_theft_devices": fr.top_theft_devices,
     "fuel_lookback_rows": fr.fuel_lookback_rows,
     "refuel_events": fr.refuel_events,
+    "theft_hotspots": fr.theft_hotspots,
+    "device_speed_profile": sr.device_speed_profile,
     "fuel_report_oldest_first": fr.fuel_report_oldest_first,
     "daily_fuel_job": runs.daily_fuel_job,
     "daily_fuel_rerun_safe": runs.daily_fuel_rerun_safe,
