@@ -7,7 +7,7 @@ all rows (a factory-default serial shared by many units), so that task would
 hold a large share of the data.
 
 Here the sequence of each device is cut into buckets, contiguous ranges of
-the ordering (an hour of event time, a range of arrival numbers). Rows are
+the ordering (ten minutes of event time, a range of arrival numbers). Rows are
 shuffled and sorted by (device, bucket), which spreads a hot device over many
 tasks. The row before the first row of a bucket is the last row of the
 device's previous non-empty bucket: a one-row-per-bucket summary, small
@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import ntz_to_epoch
 
-# Default bucket widths. Any positive width gives the same results.
-EVENT_BUCKET_SECONDS = 3600          # event-time buckets of one hour
-ARRIVAL_BUCKET_SEQ = 360_000_000_000  # arrival-number buckets of this many seq units
+# Default bucket widths. Any positive width gives the same results; the
+# width trades task size against summary size. Ten minutes keeps a device
+# that sends a third of a large fleet's readings to a few hundred MB per
+# task, while a device reporting every 15 s adds one summary row per 40.
+EVENT_BUCKET_SECONDS = 600           # event-time buckets of ten minutes
+ARRIVAL_BUCKET_SEQ = 60_000_000_000   # arrival-number buckets of this many seq units
 STEP_BUCKET = 1024                    # dead-reckoning steps per bucket
 
 _BK = "__bucket"
