@@ -11,12 +11,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every fleetlens session wants: adaptive execution re-plans joins and
-# coalesces or splits shuffle partitions at run time, and times are UTC.
+# Settings every fleetlens session wants: adaptive execution re-plans joins,
+# coalesces shuffle partitions to about 256 MB and splits skewed ones at run
+# time; scans read up to 256 MB per task; times are UTC.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -36,6 +36,7 @@ from fleetlens.operators.enrich import (
     equipment_snapshot,
 )
 from fleetlens.operators.fuel import THEFT_THRESHOLD, is_theft
+from fleetlens.session import checkpoint_root
 from fleetlens.sources.messages import read_message_stream
 from fleetlens.sources.tables import read_parquet
 from fleetlens.streaming.fuel_state import stateful_fuel_diff
@@ -86,11 +87,13 @@ class RegisterSnapshot:
     def current(self) -> DataFrame:
         now = self.clock()
         if self.frame is None or now - self.loaded_at >= self.refresh_seconds:
-            if self.frame is not None:
-                self.frame.unpersist()
+            checkpoint_root(self.spark)
             eq = read_parquet(self.spark, self.equipment_path, schemas.EQUIPMENT)
+            # A reliable checkpoint in the shared folder pins the snapshot:
+            # a lost executor re-reads these rows, not a register that may
+            # have changed since the refresh.
             snap = equipment_snapshot(eq).select(
-                "id", "type", "brand", F.col("year_date").alias("year")).persist()
+                "id", "type", "brand", F.col("year_date").alias("year")).checkpoint(eager=True)
             n = snap.count()
             self.frame = F.broadcast(snap) if n <= self.broadcast_max_rows else snap
             self.loaded_at = now
