@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.messages import encode_body
+from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import is_file
 
 
@@ -84,6 +85,10 @@ def write_in_seq_ranges(spark: SparkSession, messages: DataFrame, path: str,
     newer than those of every earlier range and a file-source replay reads
     them in ``seq`` order.
     """
+    # Encode and number once: a reliable checkpoint in the shared folder
+    # feeds the quantiles and every range write.
+    checkpoint_root(spark)
+    messages = messages.checkpoint(eager=True)
     probs = [i / ranges for i in range(1, ranges)]
     bounds = messages.approxQuantile("seq", probs, relative_error) if ranges > 1 else []
     edges = [None, *sorted(set(bounds)), None]
