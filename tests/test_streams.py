@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
@@ -105,3 +106,21 @@ def test_window_counts_survive_restart(spark, workdir):
                    base + dt.timedelta(seconds=60): (1, 0),
                    base + dt.timedelta(seconds=90): (1, 0)}
     assert window_counts(spark, out).where(F.col("window_end").isNull()).count() == 0
+
+
+def test_speeding_job_runs_on_the_stream_output(spark, workdir):
+    from fleetlens.plans import jobs
+
+    src, eq = os.path.join(workdir, "msgs"), os.path.join(workdir, "equipment")
+    _equipment(spark, eq)
+    # Device 1 moves 0.01 degrees of latitude (about 1.1 km) in 15 s: 74 m/s.
+    _write(spark, src, [(1, _body(1, 0, 90.0, x=-6.40), 0), (2, _body(1, 15, 89.0, x=-6.41), 16),
+                        (3, _body(1, 30, 88.0, x=-6.4101), 31)])
+    out, ckpt = os.path.join(workdir, "log"), os.path.join(workdir, "ckpt")
+    q = start_iot_log(read_message_stream(spark, src), RegisterSnapshot(spark, eq), out, ckpt)
+    q.awaitTermination()
+    speeding = os.path.join(workdir, "speeding")
+    found = jobs.speeding_job(spark, out, speeding).collect()
+    assert [(r.id, r.timestamp) for r in found] == [(1, dt.datetime(2022, 1, 25, 14, 0, 15))]
+    assert found[0].speed == pytest.approx(74.13, abs=0.01)
+    assert jobs.speeding_job(spark, out, speeding).count() == 0
