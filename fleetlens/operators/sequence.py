@@ -54,53 +54,50 @@ def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[
     within ``key``, for every ``c`` in ``cols``, and the flag ``has_prev``.
 
     ``bucket`` must not decrease along ``order`` within a key; ``None``
-    reuses the bucket column kept by an earlier call (``keep_bucket``), so
-    the second call needs no shuffle. Rows tied on every ``order`` column
-    must be copies of each other. With ``distinct`` exact duplicate rows
-    count once; they are removed after the shuffle by (key, bucket), which
-    the window then reuses. With ``where`` the previous row is the nearest
-    earlier row for which ``where`` holds.
+    reuses the bucket column kept by an earlier call (``keep_bucket``). Rows
+    tied on every ``order`` column must be copies of each other. With
+    ``distinct`` exact duplicate rows count once. With ``where`` the
+    previous row is the nearest earlier row for which ``where`` holds.
+
+    Each bucket's predecessor comes from a map-side aggregate of the last
+    row per (key, bucket), shifted by one bucket per key, and rides along
+    as a carrier row in front of the bucket: the rows are shuffled once,
+    by (key, bucket), and one window pass gives every row its predecessor.
     """
     cols = list(cols)
     order = list(order)
     packed = F.struct(*[F.col(c) for c in cols])
-    within = Window.partitionBy(key, _BK).orderBy(*order)
     rows = df if bucket is None else df.withColumn(_BK, bucket)
-    if distinct:
-        rows = rows.repartition(key, _BK).distinct()
-    if where is None:
-        prev_in = F.lag(packed).over(within)
-        last_in = packed
-    else:
-        candidate = F.when(where, packed)
-        prev_in = F.last(candidate, ignorenulls=True).over(
-            within.rowsBetween(Window.unboundedPreceding, -1))
-        last_in = F.last(candidate, ignorenulls=True).over(
-            within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = (rows.withColumn("__prev_in", prev_in)
-            .withColumn("__last_val", last_in)
-            .withColumn("__last_in", F.lead(F.lit(True)).over(within).isNull()))
-
-    # The last (candidate) row of every (key, bucket), taken from the same
-    # sorted window pass, then each bucket paired with the last one of the
-    # key's earlier buckets.
-    last = rows.where(F.col("__last_in")).select(key, _BK, F.col("__last_val").alias("__last"))
+    candidate = packed if where is None else F.when(where, packed)
+
+    rank = F.struct(*[F.col(c) for c in order])
+    rank = rank if where is None else F.when(where, rank)
+    last = rows.groupBy(key, _BK).agg(F.max_by(packed, rank).alias("__last"))
     by_bucket = Window.partitionBy(key).orderBy(_BK)
     if where is None:
-        prev_bk = F.lag("__last").over(by_bucket)
+        carry = F.lag("__last").over(by_bucket)
     else:
-        prev_bk = F.last("__last", ignorenulls=True).over(
+        carry = F.last("__last", ignorenulls=True).over(
             by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-    last = (last.withColumn("__prev_bk", prev_bk)
-            .where(F.col("__prev_bk").isNotNull())
-            .select(key, _BK, "__prev_bk"))
+    carriers = (last.withColumn("__val", carry).where(F.col("__val").isNotNull())
+                .select(key, _BK, "__val", F.lit(True).alias("__carrier")))
 
-    out = rows.join(last, [key, _BK], "left")
-    out = out.withColumn("__prev", F.coalesce(F.col("__prev_in"), F.col("__prev_bk")))
+    body = rows.withColumn("__val", candidate).withColumn("__carrier", F.lit(False))
+    both = body.unionByName(carriers, allowMissingColumns=True).repartition(key, _BK)
+    if distinct:
+        both = both.distinct()
+    within = (Window.partitionBy(key, _BK)
+              .orderBy(F.col("__carrier").desc(), *[F.col(c) for c in order]))
+    if where is None:
+        prev = F.lag("__val").over(within)
+    else:
+        prev = F.last("__val", ignorenulls=True).over(
+            within.rowsBetween(Window.unboundedPreceding, -1))
+    out = both.withColumn("__prev", prev).where(~F.col("__carrier"))
     out = out.withColumn(has_prev, F.col("__prev").isNotNull())
     for c in cols:
         out = out.withColumn(prefix + c, F.col("__prev")[c])
-    out = out.drop("__prev_in", "__last_in", "__last_val", "__prev_bk", "__prev")
+    out = out.drop("__val", "__carrier", "__prev")
     return out if keep_bucket else out.drop(_BK)
 
 
