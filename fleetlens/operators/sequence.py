@@ -106,27 +106,24 @@ def running_sum(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[st
     """Add ``c + suffix``: the sum of ``c`` over the rows up to and including
     this one in ``order`` within ``key``. NULL values count as 0.
 
-    Sums run within (key, bucket) and are offset by the totals of the key's
-    earlier buckets, from a one-row-per-bucket summary.
+    Bucket totals come from a map-side aggregate; the totals of a key's
+    earlier buckets ride along as a carrier row in front of each bucket, so
+    one window pass over (key, bucket) gives the running sums.
     """
     cols = list(cols)
-    base = df.withColumn(_BK, bucket)
-    rows = base
-    within = (Window.partitionBy(key, _BK).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for c in cols:
-        rows = rows.withColumn(f"__in_{c}", F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(within))
-
-    totals = base.groupBy(key, _BK).agg(
-        *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(f"__tot_{c}") for c in cols])
+    rows = df.withColumn(_BK, bucket)
+    totals = rows.groupBy(key, _BK).agg(
+        *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in cols])
     earlier = (Window.partitionBy(key).orderBy(_BK)
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
-        key, _BK,
-        *[F.coalesce(F.sum(f"__tot_{c}").over(earlier), F.lit(0.0)).alias(f"__off_{c}")
-          for c in cols])
-
-    out = rows.join(offsets, [key, _BK], "left")
+    carriers = totals.select(
+        key, _BK, *[F.coalesce(F.sum(c).over(earlier), F.lit(0.0)).alias(c) for c in cols],
+        F.lit(True).alias("__carrier"))
+    body = rows.withColumn("__carrier", F.lit(False))
+    both = body.unionByName(carriers, allowMissingColumns=True).repartition(key, _BK)
+    within = (Window.partitionBy(key, _BK)
+              .orderBy(F.col("__carrier").desc(), *[F.col(c) for c in order])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in cols:
-        out = out.withColumn(c + suffix, F.col(f"__off_{c}") + F.col(f"__in_{c}"))
-    return out.drop(_BK, *[f"__in_{c}" for c in cols], *[f"__off_{c}" for c in cols])
+        both = both.withColumn(c + suffix, F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(within))
+    return both.where(~F.col("__carrier")).drop("__carrier", _BK)
