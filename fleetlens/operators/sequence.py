@@ -10,10 +10,12 @@ Here the sequence of each device is cut into buckets, contiguous ranges of
 the ordering (ten minutes of event time, a range of arrival numbers). Rows are
 shuffled and sorted by (device, bucket), which spreads a hot device over many
 tasks. The row before the first row of a bucket is the last row of the
-device's previous non-empty bucket: a one-row-per-bucket summary, small
-enough to order per device in one task, is joined back on (device, bucket).
-The result is exact for any bucket width; the width only sets the balance
-between task size and summary size.
+device's previous non-empty bucket. A one-row-per-bucket summary, built by a
+map-side aggregate and small enough to order per device in one task, gives
+each bucket that row; it travels as a carrier row in the same shuffle and
+sorts in front of the bucket's rows, so one window pass serves every row and
+the rows are shuffled once. The result is exact for any bucket width; the
+width only sets the balance between task size and summary size.
 """
 
 from __future__ import annotations
