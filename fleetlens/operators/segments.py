@@ -30,51 +30,45 @@ def with_points(df: DataFrame, location: str = "location") -> DataFrame:
 
 def previous_in_event_order(df: DataFrame, cols, key: str = "id",
                             bucket_seconds: int = EVENT_BUCKET_SECONDS,
-                            distinct: bool = False, keep_bucket: bool = False) -> DataFrame:
+                            distinct: bool = False, also: tuple | None = None) -> DataFrame:
     """Add ``prev_<c>`` of the device's previous row by (timestamp, seq) and
-    ``has_prev``; with ``distinct`` exact duplicate rows count once."""
+    ``has_prev``; with ``distinct`` exact duplicate rows count once; ``also``
+    as in ``with_previous``."""
     return with_previous(df, cols, key=key, order=list(EVENT_ORDER),
                          bucket=event_bucket("timestamp", bucket_seconds), distinct=distinct,
-                         keep_bucket=keep_bucket)
+                         also=also)
 
 
 def with_segments(df: DataFrame, key: str = "id",
                   bucket_seconds: int = EVENT_BUCKET_SECONDS, extra=(),
-                  distinct: bool = False, keep_bucket: bool = False) -> DataFrame:
+                  distinct: bool = False, fix_distance: str | None = None) -> DataFrame:
     """Add the segment ending at each row.
 
     Needs ``timestamp``, ``seq``, ``lon`` and ``lat``. Adds
     ``prev_timestamp``, ``prev_seq``, ``prev_lon``, ``prev_lat``,
     ``has_prev``, ``seconds``, ``metres`` and ``speed``, and ``prev_<c>``
     for every column in ``extra``. With ``distinct`` exact duplicate rows
-    count once.
+    count once. With ``fix_distance`` a column of that name holds, for a
+    row with a point, the distance from the device's previous row that has
+    one (computed in the same pass).
     """
     cols = ["timestamp", "seq", "lon", "lat", *extra]
-    out = previous_in_event_order(df, cols, key, bucket_seconds, distinct, keep_bucket)
+    has_point = F.col("lon").isNotNull()
+    also = (has_point, ["lon", "lat"], "__fix_prev_") if fix_distance else None
+    out = previous_in_event_order(df, cols, key, bucket_seconds, distinct, also)
     seconds = seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
     metres = haversine_m(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
-    return (out.withColumn("seconds", seconds)
-            .withColumn("metres", metres)
-            .withColumn("speed", F.when(F.col("seconds") > 0, F.col("metres") / F.col("seconds"))))
+    out = (out.withColumn("seconds", seconds)
+           .withColumn("metres", metres)
+           .withColumn("speed", F.when(F.col("seconds") > 0, F.col("metres") / F.col("seconds"))))
+    if fix_distance:
+        dist = haversine_m(F.col("__fix_prev_lat"), F.col("__fix_prev_lon"), F.col("lat"),
+                           F.col("lon"))
+        out = out.withColumn(fix_distance, F.when(has_point, dist)).drop(
+            "__fix_prev_lon", "__fix_prev_lat")
+    return out
 
 
 def violations(df: DataFrame, limit_mps: float = SPEED_LIMIT_MPS) -> DataFrame:
     """Rows of a segmented frame whose speed is strictly above the limit."""
     return df.where(F.col("speed") > F.lit(limit_mps))
-
-
-def with_fix_distance(seg: DataFrame, key: str = "id", out: str = "fix_metres") -> DataFrame:
-    """Add ``out``: for a row with a point, the distance from the device's
-    previous row that has one (NULL on its first such row); NULL for a row
-    without a point.
-
-    ``seg`` must come from ``with_segments(..., keep_bucket=True)``; the
-    window reuses its partitioning and the bucket column is dropped.
-    """
-    has_point = F.col("lon").isNotNull()
-    d = with_previous(seg, ["lon", "lat"], key=key, order=list(EVENT_ORDER), bucket=None,
-                      prefix="__fix_prev_", has_prev="__fix_has", where=has_point)
-    dist = haversine_m(F.col("__fix_prev_lat"), F.col("__fix_prev_lon"), F.col("lat"),
-                       F.col("lon"))
-    return (d.withColumn(out, F.when(has_point, dist))
-            .drop("__fix_prev_lon", "__fix_prev_lat", "__fix_has", "__bucket"))

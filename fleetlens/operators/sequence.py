@@ -51,7 +51,8 @@ def number_bucket(col: str, width: int) -> Column:
 def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str],
                   bucket: Column | None, prefix: str = "prev_",
                   has_prev: str = "has_prev", distinct: bool = False,
-                  where: Column | None = None, keep_bucket: bool = False) -> DataFrame:
+                  where: Column | None = None, keep_bucket: bool = False,
+                  also: tuple | None = None) -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the previous row in ``order``
     within ``key``, for every ``c`` in ``cols``, and the flag ``has_prev``.
 
@@ -60,46 +61,63 @@ def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[
     tied on every ``order`` column must be copies of each other. With
     ``distinct`` exact duplicate rows count once. With ``where`` the
     previous row is the nearest earlier row for which ``where`` holds.
+    ``also`` = ``(condition, cols, prefix)`` adds, in the same pass, the
+    columns of the nearest earlier row meeting ``condition``.
 
     Each bucket's predecessor comes from a map-side aggregate of the last
     row per (key, bucket), shifted by one bucket per key, and rides along
     as a carrier row in front of the bucket: the rows are shuffled once,
     by (key, bucket), and one window pass gives every row its predecessor.
     """
-    cols = list(cols)
     order = list(order)
-    packed = F.struct(*[F.col(c) for c in cols])
+    specs = [(where, list(cols), prefix, has_prev)]
+    if also is not None:
+        specs.append((also[0], list(also[1]), also[2], None))
     rows = df if bucket is None else df.withColumn(_BK, bucket)
-    candidate = packed if where is None else F.when(where, packed)
 
-    rank = F.struct(*[F.col(c) for c in order])
-    rank = rank if where is None else F.when(where, rank)
-    last = rows.groupBy(key, _BK).agg(F.max_by(packed, rank).alias("__last"))
+    def packed(spec):
+        cond, spec_cols = spec[0], spec[1]
+        value = F.struct(*[F.col(c) for c in spec_cols])
+        return value if cond is None else F.when(cond, value)
+
+    def ranked(spec):
+        rank = F.struct(*[F.col(c) for c in order])
+        return rank if spec[0] is None else F.when(spec[0], rank)
+
+    names = [f"__val{i}" for i in range(len(specs))]
+    last = rows.groupBy(key, _BK).agg(
+        *[F.max_by(F.struct(*[F.col(c) for c in spec[1]]), ranked(spec)).alias(n)
+          for spec, n in zip(specs, names)])
     by_bucket = Window.partitionBy(key).orderBy(_BK)
-    if where is None:
-        carry = F.lag("__last").over(by_bucket)
-    else:
-        carry = F.last("__last", ignorenulls=True).over(
-            by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-    carriers = (last.withColumn("__val", carry).where(F.col("__val").isNotNull())
-                .select(key, _BK, "__val", F.lit(True).alias("__carrier")))
-
-    body = rows.withColumn("__val", candidate).withColumn("__carrier", F.lit(False))
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carry = [F.lag(n).over(by_bucket) if spec[0] is None
+             else F.last(n, ignorenulls=True).over(earlier)
+             for spec, n in zip(specs, names)]
+    carriers = last.select(key, _BK, *[c.alias(n) for c, n in zip(carry, names)],
+                           F.lit(True).alias("__carrier"))
+    body = rows
+    for spec, n in zip(specs, names):
+        body = body.withColumn(n, packed(spec))
+    body = body.withColumn("__carrier", F.lit(False))
     both = body.unionByName(carriers, allowMissingColumns=True).repartition(key, _BK)
     if distinct:
         both = both.distinct()
     within = (Window.partitionBy(key, _BK)
               .orderBy(F.col("__carrier").desc(), *[F.col(c) for c in order]))
-    if where is None:
-        prev = F.lag("__val").over(within)
-    else:
-        prev = F.last("__val", ignorenulls=True).over(
-            within.rowsBetween(Window.unboundedPreceding, -1))
-    out = both.withColumn("__prev", prev).where(~F.col("__carrier"))
-    out = out.withColumn(has_prev, F.col("__prev").isNotNull())
-    for c in cols:
-        out = out.withColumn(prefix + c, F.col("__prev")[c])
-    out = out.drop("__val", "__carrier", "__prev")
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    out = both
+    for spec, n in zip(specs, names):
+        prev = F.lag(n).over(within) if spec[0] is None \
+            else F.last(n, ignorenulls=True).over(before)
+        out = out.withColumn("__p" + n, prev)
+    out = out.where(~F.col("__carrier"))
+    for spec, n in zip(specs, names):
+        _, spec_cols, spec_prefix, flag = spec
+        if flag:
+            out = out.withColumn(flag, F.col("__p" + n).isNotNull())
+        for c in spec_cols:
+            out = out.withColumn(spec_prefix + c, F.col("__p" + n)[c])
+    out = out.drop("__carrier", *names, *["__p" + n for n in names])
     return out if keep_bucket else out.drop(_BK)
 
 

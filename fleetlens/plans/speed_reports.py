@@ -17,7 +17,6 @@ from fleetlens.operators.ordering import number_rows
 from fleetlens.operators.segments import (
     SPEED_LIMIT_MPS,
     violations,
-    with_fix_distance,
     with_segments,
 )
 from fleetlens.plans import sql_parts as sql
@@ -151,8 +150,8 @@ def device_daily_summary(spark: SparkSession, root: str,
     earlier day.
     """
     rows = located(log(spark, root))
-    seg = with_segments(rows, extra=["fuel_level"], distinct=True, keep_bucket=True)
-    seg = with_fix_distance(seg).withColumn("day", utc_day("timestamp"))
+    seg = with_segments(rows, extra=["fuel_level"], distinct=True, fix_distance="fix_metres")
+    seg = seg.withColumn("day", utc_day("timestamp"))
     drop = F.col("prev_fuel_level") - F.col("fuel_level")
     order = F.struct("timestamp", "seq")
     fuel_order = F.when(F.col("fuel_level").isNotNull(), order)

@@ -157,3 +157,19 @@ def test_hot_device_is_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert tasks > 1
     assert out.where("has_prev").count() == len(rows) - 2
+
+
+def test_two_predecessors_in_one_pass(spark):
+    rows = _random_rows(seed=13)
+    df = spark.createDataFrame(rows, "id long, t long, seq long, v double")
+    got = {r.seq: (r.prev_seq, r.m_seq) for r in
+           with_previous(df, ["seq"], key="id", order=["t", "seq"],
+                         bucket=number_bucket("t", 5),
+                         also=(F.col("v").isNotNull(), ["seq"], "m_")).collect()}
+    for dev in {r[0] for r in rows}:
+        prev, last = None, None
+        for r in sorted((r for r in rows if r[0] == dev), key=lambda r: (r[1], r[2])):
+            assert got[r[2]] == (prev, last)
+            prev = r[2]
+            if r[3] is not None:
+                last = r[2]
