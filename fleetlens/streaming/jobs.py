@@ -21,6 +21,7 @@ output.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,7 @@ class RegisterSnapshot:
     equipment_path: str
     refresh_seconds: float = REFRESH_SECONDS
     broadcast_max_rows: int = BROADCAST_MAX_DEVICES
-    clock: callable = time.time
+    clock: Callable[[], float] = time.time
     loaded_at: float | None = None
     loads: int = 0
     frame: DataFrame | None = field(default=None, repr=False)
