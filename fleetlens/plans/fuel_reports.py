@@ -178,7 +178,9 @@ def fuel_report_oldest_first(spark: SparkSession, root: str, as_of=None) -> Data
     if as_of is None and last is not None:
         as_of = dt.datetime.fromtimestamp(last, dt.timezone.utc).date()
     d = fuel_drop_since(rows, as_of)
-    order = [F.col("timestamp"), F.col("id"), F.col("seq")]
+    # Copies of a reading tie on (timestamp, id, seq); their differences
+    # (the later copy has 0) order them, so positions are repeatable.
+    order = [F.col("timestamp"), F.col("id"), F.col("seq"), F.col("fuel_diff").asc_nulls_first()]
     numbered = number_rows(d, order, lead=ntz_to_epoch("timestamp"), bounds=(first, last))
     return numbered.select("position", "id", "timestamp", "seq", "fuel_level", "fuel_diff")
 
@@ -250,7 +252,7 @@ SELECT id, count(*) AS rows, min(timestamp) AS first_ts, max(timestamp) AS last_
 FUEL_REPORT_OLDEST_FIRST_SQL = f"""
 WITH s AS (SELECT CAST(CAST(max(timestamp) AS DATE) - INTERVAL 1 DAY AS TIMESTAMP) AS start
              FROM iot_log)
-SELECT row_number() OVER (ORDER BY timestamp, id, seq) AS position,
+SELECT row_number() OVER (ORDER BY timestamp, id, seq, drop NULLS FIRST) AS position,
        id, timestamp, seq, fuel_level, drop AS fuel_diff
   FROM {_event_drop("(SELECT * FROM iot_log WHERE timestamp >= (SELECT start FROM s))")}"""
 

@@ -87,9 +87,7 @@ TEXT_NUMBERS = {
     "daily_track_wkt": ("track",),
 }
 
-# Rows tied on every ordering criterion may take their numbers in either
-# order; the numbering itself is checked in test_ordering.
-IGNORE = {"fuel_report_oldest_first": ("position",)}
+IGNORE = {}
 
 CASES = [n for n in ORACLE_SQL if n in QUERIES]
 
