@@ -36,6 +36,7 @@ ORACLE_SQL = {
     "refuel_events": fr.REFUEL_EVENTS_SQL,
     "theft_hotspots": fr.THEFT_HOTSPOTS_SQL,
     "device_speed_profile": sr.DEVICE_SPEED_PROFILE_SQL,
+    "daily_moving_time": sr.DAILY_MOVING_TIME_SQL,
     "fuel_report_oldest_first": fr.FUEL_REPORT_OLDEST_FIRST_SQL,
     "daily_fuel_job": fr.DAILY_FUEL_JOB_SQL,
     "daily_fuel_rerun_safe": fr.DAILY_FUEL_RERUN_SAFE_SQL,

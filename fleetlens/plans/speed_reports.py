@@ -175,6 +175,26 @@ def device_speed_profile(spark: SparkSession, root: str) -> DataFrame:
         F.max("speed").alias("max_speed"))
 
 
+# Segments slower than this many metres per second count as idle.
+IDLE_SPEED_MPS = 0.5
+
+
+def daily_moving_time(spark: SparkSession, root: str,
+                      idle_mps: float = IDLE_SPEED_MPS) -> DataFrame:
+    """Machine utilisation per device and UTC day: of the segments with a
+    defined speed ending that day, the seconds spent moving (speed above
+    ``idle_mps``) and idling, and the share of time moving."""
+    seg = with_segments(located(log(spark, root)), distinct=True)
+    seg = seg.where(F.col("speed").isNotNull()).withColumn("day", utc_day("timestamp"))
+    moving = F.col("speed") > F.lit(idle_mps)
+    out = seg.groupBy("id", "day").agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.sum(F.when(moving, F.col("seconds")).otherwise(F.lit(0))).alias("moving_s"),
+        F.sum(F.when(~moving, F.col("seconds")).otherwise(F.lit(0))).alias("idle_s"))
+    return out.withColumn(
+        "moving_share", F.col("moving_s") / (F.col("moving_s") + F.col("idle_s")))
+
+
 def speeding_bookmark_of(speeding: DataFrame | None) -> DataFrame:
     """One row: the latest recorded violation time and the row count."""
     if speeding is None:
@@ -262,6 +282,13 @@ SELECT id, CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS segments,
        avg(speed) AS mean_speed, max(speed) AS max_speed
   FROM {sql.segments(_DISTINCT)} WHERE speed IS NOT NULL GROUP BY 1, 2"""
 
+DAILY_MOVING_TIME_SQL = f"""
+SELECT id, day, segments, moving_s, idle_s, moving_s / (moving_s + idle_s) AS moving_share
+  FROM (SELECT id, CAST(timestamp AS DATE) AS day, count(*) AS segments,
+               sum(CASE WHEN speed > 0.5 THEN seconds ELSE 0 END) AS moving_s,
+               sum(CASE WHEN speed > 0.5 THEN 0 ELSE seconds END) AS idle_s
+          FROM {sql.segments(_DISTINCT)} WHERE speed IS NOT NULL GROUP BY 1, 2)"""
+
 SPEEDING_BOOKMARK_SQL = """
 SELECT max(timestamp) AS bookmark, count(*) AS violations FROM speeding"""
 

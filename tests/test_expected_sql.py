@@ -43,6 +43,7 @@ QUERIES = {
     "refuel_events": fr.refuel_events,
     "theft_hotspots": fr.theft_hotspots,
     "device_speed_profile": sr.device_speed_profile,
+    "daily_moving_time": sr.daily_moving_time,
     "fuel_report_oldest_first": fr.fuel_report_oldest_first,
     "daily_fuel_job": runs.daily_fuel_job,
     "daily_fuel_rerun_safe": runs.daily_fuel_rerun_safe,
