@@ -1,10 +1,11 @@
 """Numbering rows in a total order without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are cut into ranges of a numeric leading sort key, numbered within
-each range, and offset by the sizes of the earlier ranges. Only the range
-bounds (two numbers) and the per-range counts (one row per range) travel
-through the driver or a broadcast.
+Here rows are range-partitioned on the whole sort key plus a unique
+tie-breaker, so even rows tied on every criterion (copies of one reading)
+spread over ranges; each range is sorted and numbered in place, and offset
+by the sizes of the earlier ranges. Only the per-range counts (one row per
+range) travel through the driver's plan as a broadcast.
 """
 
 from __future__ import annotations
@@ -14,37 +15,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import checkpoint_root
+
 RANGES = 256
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], lead: Column,
-                descending: bool = False, name: str = "position",
-                ranges: int = RANGES, bounds: tuple | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, ... in ``order``.
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
+                ranges: int = RANGES) -> DataFrame:
+    """Add ``name``: 1, 2, ... in ``order`` (a list of sort columns).
+
+    Rows tied on every criterion get consecutive numbers in arbitrary
+    order. The ranges come from Spark's range partitioner, which samples
+    the whole key.
 
-    ``lead`` is numeric and the first criterion of ``order``: ascending in
-    ``lead`` unless ``descending``. Rows tied on every criterion get
-    consecutive numbers in arbitrary order. ``bounds`` (low, high) may give
-    any range covering every ``lead`` value, known from a cheaper source;
-    by default the range is computed from ``df``. Rows tied on ``lead``
-    share one range.
+    The ranged and sorted rows are pinned by a reliable checkpoint in the
+    shared folder, so range numbers and positions stay fixed if a task is
+    run again.
     """
-    d = df.withColumn("__lead", lead.cast("double"))
-    lo, hi = bounds if bounds is not None else d.agg(F.min("__lead"), F.max("__lead")).first()
-    if lo is None:
-        return d.withColumn(name, F.lit(None).cast("long")).drop("__lead")
-    lo, hi = float(lo), float(hi)
-    width = (hi - lo) / ranges or 1.0
-    idx = F.least(F.floor((F.col("__lead") - F.lit(lo)) / F.lit(width)),
-                  F.lit(ranges - 1)).cast("int")
-    if descending:
-        idx = F.lit(ranges - 1) - idx
-    d = d.withColumn("__range", idx)
-    counts = d.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    checkpoint_root(df.sparkSession)
+    tie = F.col("__tie")
+    d = df.withColumn("__tie", F.monotonically_increasing_id())
+    ranged = (d.repartitionByRange(ranges, *order, tie)
+              .sortWithinPartitions(*order, tie)
+              .withColumn("__range", F.spark_partition_id())
+              .withColumn("__mono", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"),
+                                           F.min("__mono").alias("__base"))
     earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__range",
+    offsets = counts.select("__range", "__base",
                             F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
-    local = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
-    out = d.withColumn("__local", local).join(F.broadcast(offsets), "__range")
-    out = out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
-    return out.drop("__lead", "__range", "__local", "__offset")
+    out = ranged.join(F.broadcast(offsets), "__range")
+    position = F.col("__offset") + (F.col("__mono") - F.col("__base")) + 1
+    out = out.withColumn(name, position.cast("long"))
+    return out.drop("__tie", "__range", "__mono", "__base", "__offset")

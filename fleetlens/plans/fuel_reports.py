@@ -9,12 +9,10 @@ arrival number, ``previous - current``; a loss is positive.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeutil import lookback_start, ntz_literal, ntz_to_epoch, utc_day
+from fleetlens.functions.timeutil import lookback_start, ntz_literal, utc_day
 from fleetlens.operators.fuel import (
     THEFT_THRESHOLD,
     arrival_fuel_diff,
@@ -171,17 +169,14 @@ def fuel_report_oldest_first(spark: SparkSession, root: str, as_of=None) -> Data
     ``as_of`` defaults to the date of the latest reading in the log.
     """
     rows = log(spark, root)
-    # One pass over the timestamp column: the default run date and the
-    # time range that covers every reported row.
-    first, last = rows.agg(F.min(ntz_to_epoch("timestamp")),
-                           F.max(ntz_to_epoch("timestamp"))).first()
-    if as_of is None and last is not None:
-        as_of = dt.datetime.fromtimestamp(last, dt.timezone.utc).date()
+    if as_of is None:
+        latest = rows.agg(F.max("timestamp")).first()[0]
+        as_of = latest.date() if latest is not None else None
     d = fuel_drop_since(rows, as_of)
     # Copies of a reading tie on (timestamp, id, seq); their differences
     # (the later copy has 0) order them, so positions are repeatable.
     order = [F.col("timestamp"), F.col("id"), F.col("seq"), F.col("fuel_diff").asc_nulls_first()]
-    numbered = number_rows(d, order, lead=ntz_to_epoch("timestamp"), bounds=(first, last))
+    numbered = number_rows(d, order)
     return numbered.select("position", "id", "timestamp", "seq", "fuel_level", "fuel_diff")
 
 

@@ -45,13 +45,9 @@ def speeding_full_history(spark: SparkSession, root: str,
 def speeding_report_newest_first(spark: SparkSession, root: str,
                                  limit_mps: float = SPEED_LIMIT_MPS) -> DataFrame:
     """Violations numbered newest first (then id, then arrival number)."""
-    rows = log(spark, root)
-    v = speed_violations(rows, limit_mps)
+    v = speed_violations(log(spark, root), limit_mps)
     order = [F.col("timestamp").desc(), F.col("id"), F.col("seq")]
-    # The log's time range covers every violation; it needs one column.
-    bounds = rows.agg(F.min(ntz_to_epoch("timestamp")), F.max(ntz_to_epoch("timestamp"))).first()
-    numbered = number_rows(v, order, lead=ntz_to_epoch("timestamp"), descending=True,
-                           bounds=tuple(bounds))
+    numbered = number_rows(v, order)
     return numbered.select("position", "id", "timestamp", "seq", "location", "speed")
 
 

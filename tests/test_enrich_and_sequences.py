@@ -115,7 +115,7 @@ def test_number_rows_equals_sorting(spark, descending):
     rows = _random_rows(seed=5)
     df = spark.createDataFrame(rows, "id long, t long, seq long, v double")
     order = [F.col("t").desc() if descending else F.col("t"), F.col("id"), F.col("seq")]
-    got = number_rows(df, order, lead=F.col("t"), descending=descending, ranges=8).collect()
+    got = number_rows(df, order, ranges=8).collect()
     assert sorted(r.position for r in got) == list(range(1, len(rows) + 1))
     ordered = sorted(got, key=lambda r: r.position)
     key = (lambda r: (-r.t, r.id, r.seq)) if descending else (lambda r: (r.t, r.id, r.seq))
@@ -124,7 +124,23 @@ def test_number_rows_equals_sorting(spark, descending):
 
 def test_number_rows_on_empty_input(spark):
     df = spark.createDataFrame([], "t long")
-    assert number_rows(df, [F.col("t")], lead=F.col("t")).count() == 0
+    assert number_rows(df, [F.col("t")]).count() == 0
+
+
+def test_number_rows_splits_ties(spark):
+    # Every row ties on the leading key and half of them are exact copies.
+    rows = [(7, i // 2) for i in range(2000)]
+    df = spark.createDataFrame(rows, "t long, k long")
+    out = number_rows(df, [F.col("t"), F.col("k")], ranges=8)
+    got = out.collect()
+    assert sorted(r.position for r in got) == list(range(1, 2001))
+    assert [r.k for r in sorted(got, key=lambda r: r.position)] == sorted(r[1] for r in rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = out.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert spread > 1
 
 
 @pytest.mark.parametrize("width", [1, 4, 1000])
