@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import checkpoint_root
 
-RANGES = 256
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
-                ranges: int = RANGES) -> DataFrame:
+                ranges: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order`` (a list of sort columns).
 
     Rows tied on every criterion get consecutive numbers in arbitrary
     order. The ranges come from Spark's range partitioner, which samples
-    the whole key.
+    the whole key; their number is ``ranges``, or by default the session's
+    shuffle partitions, which adaptive execution merges to its advisory
+    partition size.
 
     The ranged and sorted rows are pinned by a reliable checkpoint in the
     shared folder, so range numbers and positions stay fixed if a task is
@@ -35,7 +34,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     checkpoint_root(df.sparkSession)
     tie = F.col("__tie")
     d = df.withColumn("__tie", F.monotonically_increasing_id())
-    ranged = (d.repartitionByRange(ranges, *order, tie)
+    keys = [*order, tie]
+    spread = d.repartitionByRange(ranges, *keys) if ranges else d.repartitionByRange(*keys)
+    ranged = (spread
               .sortWithinPartitions(*order, tie)
               .withColumn("__range", F.spark_partition_id())
               .withColumn("__mono", F.monotonically_increasing_id())

@@ -10,11 +10,12 @@ normalised to this layout, with the device id as the message key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.messages import encode_body
+from fleetlens.operators.ordering import number_rows
 from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import is_file
 
@@ -57,19 +58,21 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       F.col("timestamp").alias("publish_time"), F.col("value"))
 
 
-def replay_messages(readings: DataFrame, seq_per_second: int = 100_000_000) -> DataFrame:
+def replay_messages(readings: DataFrame, seq_base: int = 0) -> DataFrame:
     """Recovered readings as deliveries in the stream layout.
 
     ``value`` is the UTF-8 JSON body a unit sends; ``key`` the device id as
     decimal text; ``message_id`` names the replayed row and
-    ``publish_time`` is the reading's own event time. ``seq`` is unique and rises with event time: the epoch
-    second times ``seq_per_second`` plus the row's rank within its second
-    (the rows of one second form one group).
+    ``publish_time`` is the reading's own event time. ``seq`` is
+    ``seq_base`` plus the row's position in (event time, id, x, y, fuel
+    level) order: unique, and rising with event time for every device.
     """
-    within = Window.partitionBy("epoch_s").orderBy("id", "x", "y", "fuel_level")
-    seq = F.col("epoch_s") * F.lit(seq_per_second) + F.row_number().over(within) - 1
+    order = [F.col("epoch_s"), F.col("id"), F.col("x"), F.col("y"), F.col("fuel_level")]
+    numbered = number_rows(readings, order, name="__pos")
+    seq = F.lit(seq_base) + F.col("__pos")
     body = encode_body(F.col("epoch_s"), F.col("id"), F.col("x"), F.col("y"), F.col("fuel_level"))
-    out = readings.select(seq.alias("seq"), F.col("id").cast("string").alias("key"),
+    out = numbered.select(seq.cast("long").alias("seq"),
+                          F.col("id").cast("string").alias("key"),
                           F.timestamp_seconds("epoch_s").alias("publish_time"),
                           F.encode(body, "UTF-8").alias("value"))
     return out.select("seq", F.concat(F.lit("replay-"), F.col("seq").cast("string"))
@@ -81,9 +84,10 @@ def write_in_seq_ranges(spark: SparkSession, messages: DataFrame, path: str,
     """Append ``messages`` to ``path`` one ``seq`` range after the other.
 
     Range bounds are approximate quantiles of ``seq`` (``ranges - 1``
-    numbers to the driver). Each range is its own write, so its files are
-    newer than those of every earlier range and a file-source replay reads
-    them in ``seq`` order.
+    numbers to the driver). Each range is its own write of one sorted file,
+    newer than the files of every earlier range, so a file-source replay
+    reads them in ``seq`` order whatever its files per trigger. One task
+    writes a range: raise ``ranges`` with the size of the replay.
     """
     # Encode and number once: a reliable checkpoint in the shared folder
     # feeds the quantiles and every range write.
@@ -98,4 +102,5 @@ def write_in_seq_ranges(spark: SparkSession, messages: DataFrame, path: str,
             part = part.where(F.col("seq") >= F.lit(lo).cast("long"))
         if hi is not None:
             part = part.where(F.col("seq") < F.lit(hi).cast("long"))
-        part.sortWithinPartitions("seq").write.mode("append").parquet(path)
+        # One sorted file per range: files of one write share no order.
+        part.coalesce(1).sortWithinPartitions("seq").write.mode("append").parquet(path)
