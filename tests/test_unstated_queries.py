@@ -117,3 +117,21 @@ def test_replay_round_trip_and_arrival_order(spark, workdir):
     valid = [d for d in decoded if d[4] is not None and d[4] == d[4]
              and -90 <= d[2] <= 90 and -180 <= d[3] <= 180]
     assert spark.read.parquet(os.path.join(workdir, "diff")).count() == len(valid)
+
+
+def test_replay_files_arrive_in_seq_order(spark, workdir):
+    import pyarrow.parquet as pq
+
+    out = os.path.join(workdir, "replay-files")
+    runs.replay_offline_readings(spark, data_root("sf0.01"), out, ranges=5).count()
+    folder = f"{out}/replay"
+    files = sorted((f for f in os.listdir(folder) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(folder, f)))
+    assert 1 < len(files) <= 5
+    previous_max = None
+    for f in files:
+        seqs = pq.read_table(os.path.join(folder, f), columns=["seq"]).column("seq").to_pylist()
+        assert seqs == sorted(seqs)
+        if previous_max is not None:
+            assert seqs[0] > previous_max
+        previous_max = seqs[-1]
