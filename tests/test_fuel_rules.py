@@ -109,3 +109,23 @@ def test_theft_stream_alerts_once(spark, workdir):
     r4 = [r for r in got if r.seq == 4][0]
     assert r4.timestamp == T0 + dt.timedelta(seconds=45)
     assert (r4.lon, r4.lat, r4.location) == (107.3, -6.4, "POINT(107.3 -6.4)")
+
+
+def test_stream_equals_batch_on_the_message_table(spark, workdir):
+    from fleetlens.plans.message_reports import stateful_fuel_diff_batch
+    from fleetlens.sources.messages import write_in_seq_ranges
+    from fleetlens.sources.tables import read_table
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    src = os.path.join(workdir, "ranges")
+    write_in_seq_ranges(spark, read_table(spark, root, "gps_messages"), src, ranges=4)
+    out, ckpt = os.path.join(workdir, "diff"), os.path.join(workdir, "ckpt")
+    q = start_fuel_diff(read_message_stream(spark, src, max_files_per_trigger=1), out, ckpt)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 4
+    stream = {r.seq: r.fuel_diff for r in spark.read.parquet(out).collect()}
+    batch = {r.seq: r.fuel_diff for r in stateful_fuel_diff_batch(spark, root).collect()}
+    assert stream.keys() == batch.keys()
+    for seq, want in batch.items():
+        assert stream[seq] == pytest.approx(want) if want is not None else stream[seq] is None
