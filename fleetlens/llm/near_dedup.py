@@ -9,7 +9,9 @@ radius shares a key. Pairs found are confirmed on their full shingle sets.
 Groups of copies never become all pairs. Texts with equal shingle sets form one
 class first. Under each key every class meets the key's smallest class; links
 found that way join most of a group. What is left are pairs under a shared key
-whose classes are still in different components, and all of those are tested.
+whose classes are still in different components. Under keys of few classes all
+of those are tested. Classes under crowded keys meet by their rarest shingles
+instead, which finds every similar pair (``rare_shingle_pairs``).
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -30,6 +32,9 @@ CHUNKS = 7
 CHUNK_VALUES = 5
 VALUES = CHUNKS * CHUNK_VALUES
 BITS = 16
+#: Classes under one key, at most, whose pairs are tested without looking for
+#: shared rare shingles first.
+FEW_CLASSES = 12
 #: Pairs whose signatures differ in more values are not confirmed: at a
 #: similarity of 0.8 the difference is 7 on average with a deviation of 2.4, so
 #: 20 lies over five deviations above.
@@ -102,6 +107,33 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
             .where(100 * shared >= percent * (both - shared)).select("a", "b"))
 
 
+def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different ``component`` that can be similar.
+
+    ``sets`` has ``id``, ``component`` and ``shingles``. With each set ordered
+    from its rarest shingle on, the first shingle that two similar sets share
+    stands early in both: enough shingles must follow it in either to make up
+    the overlap that their sizes ask for. Edited copies of one text begin with
+    shingles of their own, so those too far apart never meet.
+    """
+    each = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("h"))
+    spread = each.groupBy("h").agg(F.count(F.lit(1)).alias("holders"))
+    order = Window.partitionBy("id").orderBy("holders", "h")
+    left = F.col("n") - F.row_number().over(order) + 1
+    # Shingles that one set alone holds count for the order but meet nothing.
+    placed = pinned(each.join(spread, "h").withColumn("left", left).where("holders > 1")
+                    .where(100 * F.col("left") >= percent * F.col("n")))
+
+    def side(name: str) -> DataFrame:
+        return placed.select("h", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "component", "n", "left")])
+
+    smaller = side("a").where((100 + percent) * F.col("left_a") >= 2 * percent * F.col("n_a"))
+    return (smaller.join(side("b"), "h")
+            .where("n_a <= n_b and component_a != component_b")
+            .where((100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b")))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents of similar word-shingle sets and name their components.
 
@@ -127,21 +159,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     grouped = connected_components(links)
     placed = (met.join(grouped, met["id"] == grouped["node"], "left")
               .select("key", "id", F.coalesce("component", "id").alias("component")))
-    groups = placed.select("key", "component").distinct()
-    apart = (groups.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-             .where("first != last").select("key"))
+    apart = (placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"),
+                                       F.count(F.lit(1)).alias("classes"))
+             .where("first != last").select("key", "classes"))
     open_keys = pinned(placed.join(apart, "key"))
-    sides = open_keys.select("key", "component").distinct()
-    across = (sides.select("key", F.col("component").alias("component_a"))
-              .join(sides.select("key", F.col("component").alias("component_b")), "key")
-              .where("component_a < component_b"))
-    rest = (across
-            .join(open_keys.select("key", F.col("component").alias("component_a"), F.col("id").alias("a")),
-                  ["key", "component_a"])
-            .join(open_keys.select("key", F.col("component").alias("component_b"), F.col("id").alias("b")),
-                  ["key", "component_b"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    more = confirmed(rest.join(stars, ["a", "b"], "left_anti"), classes, docs, width, percent)
+    few = open_keys.where(F.col("classes") <= FEW_CLASSES)
+    near = (few.select("key", F.col("id").alias("a"), F.col("component").alias("component_a"))
+            .join(few.select("key", F.col("id").alias("b"), F.col("component").alias("component_b")), "key")
+            .where("a < b and component_a != component_b").select("a", "b"))
+    crowded = pinned(open_keys.where(F.col("classes") > FEW_CLASSES).select("id", "component").distinct())
+    crowd = shingle_sets(docs.join(crowded.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width)
+    far = rare_shingle_pairs(crowd.dropDuplicates(["id"]).join(crowded, "id"), percent)
+    more = confirmed(near.union(far), classes, docs, width, percent)
     components = connected_components(links.union(more))
 
     component_id = F.coalesce("component", "id", "doc_id")
