@@ -19,7 +19,7 @@ from fleetlens.llm.tables import corpus_table, written
 
 #: A document whose best language is less likely than this, on the mean of its
 #: words, is in none of them.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.35
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
