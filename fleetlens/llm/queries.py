@@ -15,6 +15,7 @@ from fleetlens.llm.language_id import document_languages, fit_languages, held_ou
 from fleetlens.llm.licenses import license_notices, license_templates
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.near_dedup import near_duplicates
+from fleetlens.llm.repeated_passages import without_repeated_passages
 from fleetlens.llm.tables import corpus_table
 from fleetlens.llm.toxicity import document_toxicity, fit_toxicity
 
@@ -58,6 +59,11 @@ def equal_documents(spark: SparkSession, root: str) -> DataFrame:
     return exact_duplicates(corpus_table(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    return without_repeated_passages(corpus_table(spark, root, "documents"))
+
+
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labels."""
     docs = corpus_table(spark, root, "documents").select("doc_id", "text", "lang")
