@@ -1,7 +1,7 @@
 """Decoding, validation and encoding of raw GPS/fuel messages.
 
 A message body is UTF-8 JSON such as
-``{"timestamp": 1643119127, "id": 1, "x": -6.4, "y": 107.3, "fuel_level": 89.2}``
+``{"timestamp": 1772409600, "id": 42, "x": -1.25, "y": 116.5, "fuel_level": 61.75}``
 where ``x`` is latitude and ``y`` longitude. A delivery is valid when the
 body is a JSON object whose ``timestamp`` and ``id`` are JSON integers, whose
 ``x``, ``y`` and ``fuel_level`` are finite JSON numbers (strings never pass),
@@ -35,13 +35,12 @@ NUMBER_FIELDS = ["x", "y", "fuel_level"]
 EPOCH_MIN = 946_684_800
 EPOCH_MAX = 4_102_444_800
 
-# Rejection reasons, in the order they are checked.
-REASONS = ["not_utf8", "not_json", "missing_field", "wrong_type", "not_finite",
-           "out_of_range"]
-
 _CORRUPT = "_corrupt"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                 "allowNonNumericNumbers": "true"}
+                 "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# Names of infinity that Spark's reader takes besides the tokens a unit may send.
+_OTHER_INFINITY = r":\s*(\+Infinity|[+-]?INF)\b"
+_JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
 TYPED_BODY = StructType(list(schemas.MESSAGE_BODY.fields)
                         + [StructField(_CORRUPT, StringType(), True)])
 TEXT_BODY = StructType([StructField(f, StringType(), True) for f in READING_FIELDS]
@@ -58,11 +57,17 @@ def body_text(value) -> Column:
 
 
 def _well_formed_tail(text: Column) -> Column:
-    # Spark's reader stops after the first complete value; a JSON document
-    # must carry nothing but white space after the closing brace.
-    # Most bodies end with the brace itself; only the others are trimmed.
+    """Whether nothing but white space follows the first JSON value.
+
+    Spark's reader stops after that value. In most bodies the only closing
+    brace comes last; others (nested fields, braces in texts) are counted as
+    the elements of an array, with the bare tokens of non-finite numbers, which
+    the strict count does not know, replaced.
+    """
     trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    return text.endswith("}") | (F.right(trimmed, F.lit(1)) == F.lit("}"))
+    plain = F.regexp_replace(trimmed, r":\s*(NaN|-?Infinity)\b", ":0")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1, F.lit(False))
+    return trimmed.endswith("}") & ((F.instr(trimmed, "}") == F.length(trimmed)) | alone)
 
 
 def in_range(epoch_s, x, y) -> Column:
@@ -126,6 +131,7 @@ def with_rejection_reason(df: DataFrame, value: str = "value", out: str = "reaso
         ~F.col(ok), F.from_json(F.col(text), TEXT_BODY, _JSON_OPTIONS))})
     s = F.col(raw_s)
     not_json = s.isNull() | s[_CORRUPT].isNotNull() | ~_well_formed_tail(F.col(text))
+    not_json = not_json | F.regexp_replace(text, _JSON_STRING, '""').rlike(_OTHER_INFINITY)
     missing = F.lit(False)
     for f in READING_FIELDS:
         missing = missing | s[f].isNull()

@@ -62,9 +62,24 @@ def utc_day(ts) -> Column:
     return F.to_date(_col(ts))
 
 
+def utc_instant(value) -> Column:
+    """An instant from a ``datetime`` or ISO text, in UTC unless it names a
+    zone; a Column is returned as it is."""
+    if isinstance(value, Column):
+        return value
+    moment = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    since = moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
+
+
 def ntz_literal(value) -> Column:
-    """A zoneless timestamp literal from a ``datetime``, ``date`` or ISO text."""
+    """A zoneless UTC timestamp literal from a ``datetime``, ``date`` or ISO
+    text; a ``datetime`` with a zone is converted to UTC."""
     if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc)
         text = value.replace(tzinfo=None).isoformat(sep=" ")
     elif isinstance(value, dt.date):
         text = f"{value.isoformat()} 00:00:00"

@@ -11,23 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeutil import year_to_date
-
-# The register is broadcast to the join only when its snapshot holds at most
-# this many devices; a larger one is joined with a shuffle on id.
-BROADCAST_MAX_DEVICES = 2_000_000
-
+from fleetlens.functions.timeutil import utc_instant, year_to_date
 
 def equipment_snapshot(equipment: DataFrame, as_of=None) -> DataFrame:
     """One row per id: ``id, row_ord, type, brand, year, year_date, rows``.
 
-    ``as_of`` (an instant, or a Column) keeps only rows loaded at or before
-    it. ``rows`` counts the id's considered rows.
+    ``as_of`` (a datetime or ISO text, UTC unless it names a zone, or a Column)
+    keeps only rows loaded at or before it. ``rows`` counts the id's considered rows.
     """
     rows = equipment
     if as_of is not None:
-        bound = as_of if not isinstance(as_of, (str,)) else F.lit(as_of).cast("timestamp")
-        rows = rows.where(F.col("loaded_at") <= bound)
+        rows = rows.where(F.col("loaded_at") <= utc_instant(as_of))
     winner = F.min_by(F.struct("row_ord", "type", "brand", "year"), F.col("row_ord"))
     snap = rows.groupBy("id").agg(winner.alias("w"), F.count(F.lit(1)).alias("rows"))
     return snap.select(
@@ -41,23 +35,11 @@ def equipment_snapshot(equipment: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def size_checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_DEVICES) -> DataFrame:
-    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count is an action over the small side only; beyond the bound the
-    side is returned as is and the join shuffles on its keys.
-    """
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def first_match_join(readings: DataFrame, snapshot: DataFrame, key: str = "id",
-                     broadcast_max_rows: int = BROADCAST_MAX_DEVICES) -> DataFrame:
+def first_match_join(readings: DataFrame, snapshot: DataFrame, key: str = "id") -> DataFrame:
     """Left join of readings with a one-row-per-key snapshot on ``key``.
 
-    Adds ``type``, ``brand`` and ``year_date``. The snapshot is broadcast
-    when its size is within ``broadcast_max_rows``.
+    Adds ``type``, ``brand`` and ``year_date``. Adaptive execution broadcasts
+    the snapshot when its measured size allows.
     """
     dim = snapshot.select(F.col("id").alias(key), "type", "brand", "year_date")
-    dim = size_checked_broadcast(dim, broadcast_max_rows)
     return readings.join(dim, key, "left")

@@ -1,14 +1,14 @@
 """Batch jobs that write tables.
 
 Output tables are parquet folders partitioned by ``event_date`` (the UTC
-date of the row's event time), so readers prune by date.
+date of the row's event time), so readers prune by date. A job computes its rows
+once: it keeps them in the shared checkpoint folder, writes them and returns them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlens import schemas
 from fleetlens.functions.timeutil import as_date, lookback_start, ntz_literal, utc_day
@@ -17,21 +17,21 @@ from fleetlens.plans.fuel_reports import fuel_drop_since, theft_alerts_by_arriva
 from fleetlens.plans.message_reports import quarantined
 from fleetlens.plans.speed_reports import speed_violations
 from fleetlens.sources.messages import replay_messages, write_in_seq_ranges
-from fleetlens.sources.tables import path_exists, read_parquet
+from fleetlens.session import checkpoint_root
+from fleetlens.sources.tables import (
+    BATCH_JOB,
+    append_partitioned,
+    path_exists,
+    read_parquet,
+    read_partitioned,
+)
 
 
-def _with_event_date(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("event_date", DateType(), True)])
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table written by these jobs, ``event_date`` included."""
-    return read_parquet(spark, path, _with_event_date(schema))
-
-
-def _append(df: DataFrame, path: str) -> None:
-    df.withColumn("event_date", utc_day("timestamp")).write.mode("append") \
-        .partitionBy("event_date").parquet(path)
+def _append(rows: DataFrame, path: str, batch_id: int | None = None) -> DataFrame:
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    append_partitioned(rows, path, batch_id)
+    return rows
 
 
 def current_bookmark(spark: SparkSession, speeding_path: str):
@@ -59,8 +59,7 @@ def speeding_job(spark: SparkSession, iot_log_path: str, speeding_path: str,
         if "event_date" in rows.columns:
             rows = rows.where(F.col("event_date") >= F.lit(bookmark.date()))
     found = speed_violations(rows, limit_mps).select("id", "timestamp", "location", "speed")
-    _append(found, speeding_path)
-    return found
+    return _append(found, speeding_path)
 
 
 def daily_fuel_job(spark: SparkSession, iot_log_path: str, fuel_drop_path: str,
@@ -74,8 +73,7 @@ def daily_fuel_job(spark: SparkSession, iot_log_path: str, fuel_drop_path: str,
     day = as_date(as_of)
     rows = fuel_drop_since(read_parquet(spark, iot_log_path, schemas.IOT_LOG), day)
     out = rows.select("id", "timestamp", "location", "fuel_level", "fuel_diff")
-    _append(out, fuel_drop_path)
-    return out
+    return _append(out, fuel_drop_path)
 
 
 def daily_fuel_rerun_safe(spark: SparkSession, iot_log_path: str, fuel_drop_path: str,
@@ -90,11 +88,19 @@ def daily_fuel_rerun_safe(spark: SparkSession, iot_log_path: str, fuel_drop_path
     rows = fuel_drop_since(read_parquet(spark, iot_log_path, schemas.IOT_LOG), day)
     out = rows.select("id", "timestamp", "location", "fuel_level", "fuel_diff") \
         .withColumn("event_date", utc_day("timestamp"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("event_date").parquet(fuel_drop_path)
     start = lookback_start(day).date()
+    if path_exists(spark, fuel_drop_path):
+        # A date that has lost all its readings is replaced by one row without
+        # an id, which readers leave out.
+        stored = read_partitioned(spark, fuel_drop_path, schemas.FUEL_ROWS)
+        emptied = (stored.where(F.col("event_date") >= F.lit(start)).select("event_date").distinct()
+                   .join(out.select("event_date").distinct(), "event_date", "left_anti"))
+        out = out.unionByName(emptied, allowMissingColumns=True)
+    checkpoint_root(spark)
+    out.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("event_date").parquet(fuel_drop_path)
     return read_partitioned(spark, fuel_drop_path, schemas.FUEL_ROWS).where(
-        F.col("event_date") >= F.lit(start))
+        (F.col("event_date") >= F.lit(start)) & F.col("id").isNotNull())
 
 
 def fuel_theft_backfill_job(spark: SparkSession, iot_log_path: str,
@@ -102,15 +108,14 @@ def fuel_theft_backfill_job(spark: SparkSession, iot_log_path: str,
     """Append arrival-order theft alerts rebuilt from the log to
     ``fuel_theft`` and return them."""
     alerts = theft_alerts_by_arrival(read_parquet(spark, iot_log_path, schemas.IOT_LOG))
-    _append(alerts.select("id", "timestamp", "location", "fuel_level", "fuel_diff", "seq"),
-            fuel_theft_path)
-    return alerts
+    return _append(alerts, fuel_theft_path, BATCH_JOB)
 
 
 def dedup_log_job(spark: SparkSession, iot_log_path: str, out_path: str) -> DataFrame:
     """Write the log with sink repeats removed, partitioned by event date,
     and return the written table."""
-    rows = read_parquet(spark, iot_log_path, schemas.IOT_LOG).distinct()
+    # Copies written by two micro-batches differ in the partition columns alone.
+    rows = read_parquet(spark, iot_log_path, schemas.IOT_LOG).select(*schemas.IOT_LOG.fieldNames()).distinct()
     rows.withColumn("event_date", utc_day("timestamp")).write.mode("overwrite") \
         .partitionBy("event_date").parquet(out_path)
     cols = ["seq", "timestamp", "id", "fuel_level", "location", "type", "brand", "year"]

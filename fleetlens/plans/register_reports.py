@@ -9,7 +9,6 @@ from fleetlens.functions.timeutil import instant_to_epoch, year_to_date
 from fleetlens.operators.enrich import (
     equipment_snapshot as snapshot_of,
     first_match_join,
-    size_checked_broadcast,
 )
 from fleetlens.operators.fuel import THEFT_THRESHOLD, arrival_fuel_diff, is_theft
 from fleetlens.plans import sql_parts as sql
@@ -74,7 +73,7 @@ def enrich_at_refresh(spark: SparkSession, root: str,
     """Enrich each valid delivery with the register snapshot of the last
     refresh (every whole hour) at or before its publish time."""
     eq = read_table(spark, root, "equipment")
-    versions = size_checked_broadcast(snapshot_versions(eq))
+    versions = (snapshot_versions(eq))
     pub = instant_to_epoch("publish_time")
     r = readings(spark, root).select(
         "seq", "id",
@@ -89,7 +88,7 @@ def enrichment_misses(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries published before their device's first register row was
     visible: blank in the enriched log although the device is known now."""
     eq = read_table(spark, root, "equipment")
-    first = size_checked_broadcast(
+    first = (
         eq.groupBy("id").agg(F.min("loaded_at").alias("first_loaded")))
     r = readings(spark, root).select("seq", "id", "publish_time")
     out = r.join(first, "id").where(F.col("publish_time") < F.col("first_loaded"))
@@ -99,7 +98,7 @@ def enrichment_misses(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_devices(spark: SparkSession, root: str) -> DataFrame:
     """Devices sending valid readings without any register row."""
-    ids = size_checked_broadcast(read_table(spark, root, "equipment").select("id").distinct())
+    ids = (read_table(spark, root, "equipment").select("id").distinct())
     r = readings(spark, root).select("seq", "id").join(ids, "id", "left_anti")
     return r.groupBy("id").agg(F.count(F.lit(1)).alias("readings"),
                                F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.plans import jobs
 from fleetlens.session import new_work_dir
-from fleetlens.sources.tables import read_table, table_path
+from fleetlens.sources.tables import append_partitioned, read_table, table_path
 
 
 def latest_log_date(spark: SparkSession, root: str):
@@ -21,6 +21,14 @@ def latest_log_date(spark: SparkSession, root: str):
     return value.date() if value is not None else None
 
 
+def speeding_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The incremental speeding job after the recorded violations, which are
+    copied to ``<out_root>/speeding``; returns the rows it appended there."""
+    out_root = out_root or new_work_dir(spark, "speeding-job")
+    append_partitioned(read_table(spark, root, "speeding"), f"{out_root}/speeding")
+    return jobs.speeding_job(spark, table_path(root, "iot_log"), f"{out_root}/speeding")
+
+
 def daily_fuel_job(spark: SparkSession, root: str, out_root: str | None = None,
                    as_of=None) -> DataFrame:
     """The daily fuel job for ``as_of`` (default today, UTC), appending to

@@ -108,11 +108,6 @@ MESSAGE_BODY = _struct(
 )
 
 # Per-device state of the arrival-order fuel rule.
-FUEL_STATE = _struct(
-    ("last_epoch_s", LongType()),
-    ("last_fuel", DoubleType()),
-)
-
 TABLES = {
     "gps_messages": GPS_MESSAGES,
     "equipment": EQUIPMENT,
@@ -126,7 +121,6 @@ TABLES = {
 __all__ = [
     "EQUIPMENT",
     "FUEL_ROWS",
-    "FUEL_STATE",
     "GPS_MESSAGES",
     "IOT_LOG",
     "MESSAGE_BODY",

@@ -9,8 +9,14 @@ pruning and filter pushdown to the parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens import schemas
+from fleetlens.functions.timeutil import utc_day
+
+#: ``batch_id`` of rows that a batch job adds to a table streams write to.
+BATCH_JOB = -1
 
 
 def table_path(root: str, name: str) -> str:
@@ -47,7 +53,32 @@ def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table written by ``append_partitioned``: the columns of ``schema`` and
+    ``event_date``, on which filters prune partitions."""
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    rows = spark.read.schema(StructType([*fields.fields]).add("event_date", "date")).parquet(path)
+    return rows.select(*fields.fieldNames(), "event_date")
+
+
+def append_partitioned(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Add ``rows`` to a table partitioned by the UTC date of ``timestamp``.
+
+    Tables that streams write to have ``batch_id`` as a second level: a
+    micro-batch written again replaces its own partitions, and batch jobs add
+    theirs as ``BATCH_JOB``.
+    """
+    rows, levels = rows.withColumn("event_date", utc_day("timestamp")), ["event_date"]
+    if batch_id is not None:
+        rows, levels = rows.withColumn("batch_id", F.lit(batch_id)), ["event_date", "batch_id"]
+    replaces = batch_id not in (None, BATCH_JOB)
+    (rows.write.mode("overwrite" if replaces else "append")
+     .option("partitionOverwriteMode", "dynamic" if replaces else "static")
+     .partitionBy(*levels).parquet(path))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan table ``name`` under ``root`` with its declared schema."""
+    """Scan table ``name`` under ``root``: the declared columns alone, whatever
+    partition columns its folder adds."""
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())

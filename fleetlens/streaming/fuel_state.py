@@ -1,71 +1,42 @@
-"""Per-device arrival-order fuel difference with streaming state.
+"""Per-device arrival-order fuel difference across micro-batches.
 
-The state of a device is its previous arrival: ``(last_epoch_s,
-last_fuel)``. Each reading is compared with it and then replaces it, even
-when the reading is older. A reading not older than the previous one gives
-``current - previous``; an older one ``previous - current``. The first
-reading of a device gives NULL. State never expires and no reading is
-dropped as late.
+The state is every device's last arrival. A batch is joined by those rows, the
+batch rule (``arrival_fuel_diff``) runs over both, and the new last arrivals
+become the next state. Rows of a busy device are thus spread over tasks by arrival
+bucket, as in the batch reports, and no reading is dropped as late.
 
-Spark hands a device's rows of one micro-batch to the function in one or
-more chunks and in no particular order; they are concatenated and sorted
-by ``seq``, and the differences are taken with a vectorised shift seeded
-from the state. A device's group is bounded by the micro-batch size
-(``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``).
+State lives beside the query's checkpoint in two folders used in turn: batch n
+reads what batch n - 1 wrote and writes the other, so a batch repeated after a
+failure finds the same state again.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-STATE_SCHEMA = "last_epoch_s long, last_fuel double"
+from pyspark.sql import functions as F
 
+from fleetlens.operators.fuel import arrival_fuel_diff
+from fleetlens.sources.tables import path_exists
 
-def arrival_diff_with_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    frames = [c for c in chunks if len(c)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-    t = pdf["epoch_s"].to_numpy(dtype="int64")
-    f = pdf["fuel_level"].to_numpy(dtype="float64")
-    prev_t = np.empty(len(pdf), dtype="float64")
-    prev_f = np.empty(len(pdf), dtype="float64")
-    if state.exists:
-        last_t, last_f = state.get
-        prev_t[0], prev_f[0] = float(last_t), float(last_f)
-    else:
-        prev_t[0], prev_f[0] = np.nan, np.nan
-    prev_t[1:] = t[:-1]
-    prev_f[1:] = f[:-1]
-    diff = np.where(t >= prev_t, f - prev_f, prev_f - f)
-    if not state.exists:
-        diff[0] = np.nan
-    state.update((int(t[-1]), float(f[-1])))
-    out = pdf.assign(fuel_diff=pd.array(diff, dtype="Float64"))
-    out.loc[np.isnan(diff), "fuel_diff"] = pd.NA
-    yield out
+STATE_COLUMNS = ["id", "seq", "epoch_s", "fuel_level"]
+STATE_SCHEMA = "id long, seq long, epoch_s long, fuel_level double, written_by long"
 
 
-def stateful_fuel_diff(readings: DataFrame) -> DataFrame:
-    """Add ``fuel_diff`` to a stream of decoded readings.
+def fuel_diff_with_state(readings: DataFrame, batch_id: int, state_path: str) -> DataFrame:
+    """Add ``fuel_diff`` to one micro-batch of decoded readings and store the
+    state that the next batch starts from.
 
-    ``readings`` needs ``id``, ``seq``, ``epoch_s`` and ``fuel_level``; all
-    its columns are kept. The state lives in the query's checkpoint.
+    ``readings`` needs ``STATE_COLUMNS``; all its columns are kept. A device's
+    first reading ever gets NULL.
     """
-    # Ship the function by value: executors then need numpy and pandas,
-    # not this package on their path.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    fields = readings.schema.fields
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    out_schema += ", fuel_diff double"
-    return readings.groupBy("id").applyInPandasWithState(
-        arrival_diff_with_state, out_schema, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    spark = readings.sparkSession
+    before, after = (f"{state_path}/slot={n % 2}" for n in (batch_id - 1, batch_id))
+    known = spark.createDataFrame([], STATE_SCHEMA)
+    if batch_id and path_exists(spark, before):
+        known = spark.read.schema(STATE_SCHEMA).parquet(before).where(F.col("written_by") == batch_id - 1)
+    known = known.select(*STATE_COLUMNS, F.lit(True).alias("__known"))
+    rows = readings.withColumn("__known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    latest = rows.groupBy("id").agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), F.col("seq")).alias("last"))
+    (latest.select("id", "last.*", F.lit(batch_id).cast("long").alias("written_by"))
+     .write.mode("overwrite").parquet(after))
+    return arrival_fuel_diff(rows, "epoch_s").where(~F.col("__known")).drop("__known")

@@ -5,17 +5,16 @@
   (reloaded when older than ``refresh_seconds``) and append them to the
   enriched log, partitioned by event date.
 * ``start_fuel_theft``: the per-device arrival-order fuel difference with
-  streaming state; alerts (a fall of more than 10) go to ``fuel_theft``.
+  state kept between micro-batches; alerts (a fall of more than 10) go to ``fuel_theft``.
 * ``start_fuel_diff``: the same difference for every reading.
 * ``start_window_counts``: deliveries and rejects per 30-second window of
   publish time, for feed monitoring.
 * ``start_telemetry_app``: the enriched-log and fuel-theft outputs from one
   source definition, each with its own checkpoint.
 
-Writes are exactly once across restarts: file sinks keep a commit log in
-the output folder, and ``foreachBatch`` writers overwrite a folder named
-for the batch id, so a batch replayed after a failure replaces its own
-output.
+Writes are exactly once across restarts: every micro-batch has its own
+partition, named for the batch id, below the event date, and a batch replayed
+after a failure replaces it. Batch jobs may append to the same tables.
 """
 
 from __future__ import annotations
@@ -32,23 +31,31 @@ from fleetlens import schemas
 from fleetlens.functions.geo import wkt_point
 from fleetlens.functions.messages import decode_body, with_rejection_reason
 from fleetlens.functions.timeutil import epoch_to_ntz, floor_instant_to_seconds, utc_day
-from fleetlens.operators.enrich import (
-    BROADCAST_MAX_DEVICES,
-    equipment_snapshot,
-)
+from fleetlens.operators.enrich import equipment_snapshot
 from fleetlens.operators.fuel import THEFT_THRESHOLD, is_theft
 from fleetlens.session import checkpoint_root
 from fleetlens.sources.messages import read_message_stream
-from fleetlens.sources.tables import read_parquet
-from fleetlens.streaming.fuel_state import stateful_fuel_diff
+from fleetlens.sources.tables import append_partitioned, read_parquet, read_partitioned
+from fleetlens.streaming.fuel_state import fuel_diff_with_state
 
 # The equipment register is reloaded when the loaded snapshot is older than
 # this many seconds.
 REFRESH_SECONDS = 3600
 WINDOW_SECONDS = 30
 
-LOG_COLUMNS = ["seq", "timestamp", "id", "fuel_level", "location", "lon", "lat",
-               "type", "brand", "year"]
+LOG_SCHEMA = ("seq long, timestamp timestamp_ntz, id long, fuel_level double, location string, "
+              "lon double, lat double, type string, brand string, year date")
+THEFT_SCHEMA = ("seq long, id long, timestamp timestamp_ntz, location string, lon double, "
+                "lat double, fuel_level double, fuel_diff double")
+DIFF_SCHEMA = "seq long, id long, epoch_s long, fuel_level double, fuel_diff double"
+WINDOW_SCHEMA = "window_start timestamp, deliveries long, rejected long, batch_id long"
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+LOG_COLUMNS = _names(LOG_SCHEMA)
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -79,7 +86,6 @@ class RegisterSnapshot:
     spark: SparkSession
     equipment_path: str
     refresh_seconds: float = REFRESH_SECONDS
-    broadcast_max_rows: int = BROADCAST_MAX_DEVICES
     clock: Callable[[], float] = time.time
     loaded_at: float | None = None
     loads: int = 0
@@ -93,10 +99,8 @@ class RegisterSnapshot:
             # A reliable checkpoint in the shared folder pins the snapshot:
             # a lost executor re-reads these rows, not a register that may
             # have changed since the refresh.
-            snap = equipment_snapshot(eq).select(
+            self.frame = equipment_snapshot(eq).select(
                 "id", "type", "brand", F.col("year_date").alias("year")).checkpoint(eager=True)
-            n = snap.count()
-            self.frame = F.broadcast(snap) if n <= self.broadcast_max_rows else snap
             self.loaded_at = now
             self.loads += 1
         return self.frame
@@ -109,9 +113,7 @@ def _log_writer(snapshot: RegisterSnapshot, log_path: str, rejects_path: str | N
             valid = d.where(F.col("reason").isNull())
             enriched = valid.select(*[c for c in LOG_COLUMNS if c not in ("type", "brand", "year")]) \
                 .join(snapshot.current(), "id", "left").select(*LOG_COLUMNS)
-            (enriched.withColumn("event_date", utc_day("timestamp"))
-             .write.mode("overwrite").partitionBy("event_date")
-             .parquet(f"{log_path}/batch_id={batch_id}"))
+            append_partitioned(enriched, log_path, batch_id)
             if rejects_path:
                 (d.where(F.col("reason").isNotNull()).select("seq", "reason", "value")
                  .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}"))
@@ -130,36 +132,41 @@ def start_iot_log(messages: DataFrame, snapshot: RegisterSnapshot, log_path: str
             .start())
 
 
-def fuel_diff_stream(messages: DataFrame) -> DataFrame:
-    """Valid readings with the stateful arrival-order ``fuel_diff``."""
-    r = valid_stream(messages).select("seq", "id", "epoch_s", "timestamp", "location",
-                                      "lon", "lat", "fuel_level")
-    return stateful_fuel_diff(r)
+def _start_fuel(messages: DataFrame, checkpoint: str, trigger: dict | None,
+                write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Start a stream that hands ``write`` each micro-batch of valid readings
+    with their arrival-order ``fuel_diff``."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        readings = valid_stream(batch).select("seq", "id", "epoch_s", "timestamp", "location",
+                                              "lon", "lat", "fuel_level").persist()
+        try:
+            write(fuel_diff_with_state(readings, batch_id, f"{checkpoint}/fuel_state"), batch_id)
+        finally:
+            readings.unpersist()
+
+    return (messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_fuel_theft(messages: DataFrame, alerts_path: str, checkpoint: str,
                      threshold: float = THEFT_THRESHOLD,
                      trigger: dict | None = None) -> StreamingQuery:
     """Start the fuel-theft stream: alerts appended to ``alerts_path``."""
-    d = fuel_diff_stream(messages)
-    alerts = d.where(is_theft(F.col("fuel_diff"), threshold)).select(
-        "seq", "id", "timestamp", "location", "lon", "lat", "fuel_level", "fuel_diff",
-        utc_day("timestamp").alias("event_date"))
-    return (alerts.writeStream.format("parquet").outputMode("append")
-            .partitionBy("event_date")
-            .option("path", alerts_path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    def write(diffs: DataFrame, batch_id: int) -> None:
+        alerts = diffs.where(is_theft(F.col("fuel_diff"), threshold)).select(*_names(THEFT_SCHEMA))
+        append_partitioned(alerts, alerts_path, batch_id)
+
+    return _start_fuel(messages, checkpoint, trigger, write)
 
 
 def start_fuel_diff(messages: DataFrame, out_path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Start the stream of every reading's arrival-order ``fuel_diff``."""
-    d = fuel_diff_stream(messages).select("seq", "id", "epoch_s", "fuel_level", "fuel_diff")
-    return (d.writeStream.format("parquet").outputMode("append")
-            .option("path", out_path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    def write(diffs: DataFrame, batch_id: int) -> None:
+        (diffs.select(*_names(DIFF_SCHEMA)).write.mode("overwrite")
+         .parquet(f"{out_path}/batch_id={batch_id}"))
+
+    return _start_fuel(messages, checkpoint, trigger, write)
 
 
 def _window_writer(out_path: str):
@@ -188,7 +195,7 @@ def start_window_counts(messages: DataFrame, out_path: str, checkpoint: str,
 def window_counts(spark: SparkSession, out_path: str,
                   window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The monitor's current result: the latest update of every window."""
-    rows = spark.read.parquet(out_path)
+    rows = read_parquet(spark, out_path, WINDOW_SCHEMA)
     latest = rows.groupBy("window_start").agg(
         F.max_by(F.struct("deliveries", "rejected"), F.col("batch_id")).alias("c"))
     return latest.select(
@@ -199,7 +206,17 @@ def window_counts(spark: SparkSession, out_path: str,
 
 def read_log_output(spark: SparkSession, log_path: str) -> DataFrame:
     """The enriched log written by ``start_iot_log``."""
-    return spark.read.parquet(log_path).select(*LOG_COLUMNS, "event_date")
+    return read_partitioned(spark, log_path, LOG_SCHEMA)
+
+
+def read_theft_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """All alerts in ``fuel_theft``: streamed and backfilled ones."""
+    return read_partitioned(spark, alerts_path, THEFT_SCHEMA)
+
+
+def read_fuel_diffs(spark: SparkSession, out_path: str) -> DataFrame:
+    """The differences written by ``start_fuel_diff``."""
+    return read_parquet(spark, out_path, DIFF_SCHEMA).select(*_names(DIFF_SCHEMA))
 
 
 def start_telemetry_app(spark: SparkSession, messages_path: str, equipment_path: str,

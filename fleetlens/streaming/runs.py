@@ -18,7 +18,9 @@ from fleetlens.sources.tables import table_path
 from fleetlens.streaming.jobs import (
     REFRESH_SECONDS,
     RegisterSnapshot,
+    read_fuel_diffs,
     read_log_output,
+    read_theft_alerts,
     start_fuel_diff,
     start_fuel_theft,
     start_iot_log,
@@ -74,7 +76,7 @@ def fuel_theft_stream(spark: SparkSession, root: str, out_root: str | None = Non
     q = start_fuel_theft(messages, f"{out_root}/fuel_theft",
                          f"{out_root}/_checkpoints/fuel_theft")
     _await([q])
-    return spark.read.parquet(f"{out_root}/fuel_theft").select(*THEFT_OUTPUT)
+    return read_theft_alerts(spark, f"{out_root}/fuel_theft").select(*THEFT_OUTPUT)
 
 
 def stateful_fuel_diff_stream(spark: SparkSession, root: str, out_root: str | None = None,
@@ -85,8 +87,7 @@ def stateful_fuel_diff_stream(spark: SparkSession, root: str, out_root: str | No
                                    max_files_per_trigger)
     q = start_fuel_diff(messages, f"{out_root}/fuel_diff", f"{out_root}/_checkpoints/fuel_diff")
     _await([q])
-    return spark.read.parquet(f"{out_root}/fuel_diff").select(
-        "seq", "id", "epoch_s", "fuel_level", "fuel_diff")
+    return read_fuel_diffs(spark, f"{out_root}/fuel_diff")
 
 
 def telemetry_stream_app(spark: SparkSession, root: str, out_root: str | None = None,
@@ -99,8 +100,8 @@ def telemetry_stream_app(spark: SparkSession, root: str, out_root: str | None =
                                   table_path(root, "equipment"), out_root, refresh_seconds,
                                   max_files_per_trigger)
     _await(queries)
-    log_rows = spark.read.parquet(f"{out_root}/iot_log").agg(F.count(F.lit(1)).alias("rows"))
-    theft_rows = spark.read.parquet(f"{out_root}/fuel_theft").agg(
+    log_rows = read_log_output(spark, f"{out_root}/iot_log").agg(F.count(F.lit(1)).alias("rows"))
+    theft_rows = read_theft_alerts(spark, f"{out_root}/fuel_theft").agg(
         F.count(F.lit(1)).alias("rows"))
     return (log_rows.select(F.lit("iot_log").alias("name"), "rows")
             .unionByName(theft_rows.select(F.lit("fuel_theft").alias("name"), "rows")))

@@ -45,7 +45,7 @@ def test_first_match_join_keeps_every_reading(spark):
 def test_first_match_join_without_broadcast(spark):
     snap = equipment_snapshot(_equipment(spark, REGISTER))
     readings = spark.createDataFrame([(1,), (3,)], "id long")
-    got = first_match_join(readings, snap, broadcast_max_rows=0).orderBy("id").collect()
+    got = first_match_join(readings, snap).orderBy("id").collect()
     assert [r.type for r in got] == ["Dump Truck", None]
 
 

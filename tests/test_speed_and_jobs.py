@@ -129,3 +129,28 @@ def test_daily_fuel_rerun_is_idempotent(spark, workdir):
     everything = jobs.read_partitioned(spark, out, schemas.FUEL_ROWS)
     assert everything.count() == 4
     assert everything.where(F.col("event_date") == dt.date(2022, 1, 20)).count() == 1
+
+
+def test_rerun_after_the_log_lost_a_day_leaves_no_old_rows(spark, workdir):
+    day = dt.datetime(2026, 3, 1)
+    # A log made up for the test: one device, readings on two days.
+    rows = [(day + dt.timedelta(hours=h), 1, 50.0 - h, "POINT(1.0 1.0)", None, None, None, h) for h in (1, 2, 25, 26)]
+    drops = os.path.join(workdir, "fuel_drop")
+    for name, kept, expected in (("full", rows, 4), ("lost", rows[:2], 2)):
+        log = os.path.join(workdir, name)
+        spark.createDataFrame(kept, schemas.IOT_LOG).write.parquet(log)
+        assert jobs.daily_fuel_rerun_safe(spark, log, drops, dt.date(2026, 3, 2)).count() == expected
+
+
+def test_instants_are_utc_in_any_session_zone(spark):
+    from fleetlens.operators.enrich import equipment_snapshot
+
+    loaded = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+    register = spark.createDataFrame([(1, "Loader", "C", 2020, 3, loaded)], schemas.EQUIPMENT)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+        for as_of, n in (("2026-03-02 10:00:00", 1), ("2026-03-02T09:59:59", 0), ("2026-03-02T17:00:00+07:00", 1)):
+            assert equipment_snapshot(register, as_of).count() == n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

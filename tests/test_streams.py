@@ -124,3 +124,55 @@ def test_speeding_job_runs_on_the_stream_output(spark, workdir):
     assert [(r.id, r.timestamp) for r in found] == [(1, dt.datetime(2022, 1, 25, 14, 0, 15))]
     assert found[0].speed == pytest.approx(74.13, abs=0.01)
     assert jobs.speeding_job(spark, out, speeding).count() == 0
+
+
+def test_streamed_and_backfilled_alerts_are_read_together(spark, workdir):
+    from fleetlens.plans import jobs
+    from fleetlens.streaming.jobs import read_theft_alerts, start_fuel_theft
+
+    src, out = os.path.join(workdir, "msgs"), os.path.join(workdir, "fuel_theft")
+    ckpt, log = os.path.join(workdir, "ckpt"), os.path.join(workdir, "log")
+    _write(spark, src, BATCH_1)
+
+    def run():
+        start_fuel_theft(read_message_stream(spark, src, 1), out, ckpt).awaitTermination()
+
+    run()
+    # A stored log made up for the test: device 3 loses 30.
+    rows = [(T0.replace(tzinfo=None) + dt.timedelta(seconds=s), 3, fuel, "POINT(1.0 1.0)", None, None, None, s)
+            for s, fuel in ((1, 90.0), (2, 60.0))]
+    spark.createDataFrame(rows, schemas.IOT_LOG).write.parquet(log)
+    jobs.fuel_theft_backfill_job(spark, log, out)
+    _write(spark, src, BATCH_2)
+    run()
+    run()
+    alerts = read_theft_alerts(spark, out).collect()
+    assert sorted((r.id, r.fuel_diff) for r in alerts) == [(1, -40.0), (2, -60.0), (3, -30.0)]
+
+
+def test_streams_without_output_return_no_rows(spark, workdir):
+    from fleetlens.streaming import runs
+
+    # Made up for the test: one root has no alert, the other no valid delivery.
+    for name, batch, readings in (("calm", [(1, _body(1, 0, 50.0), 0)], 1), ("bad", [(1, b"{bad", 0)], 0)):
+        root = os.path.join(workdir, name)
+        _write(spark, f"{root}/gps_messages.parquet", batch)
+        _equipment(spark, f"{root}/equipment.parquet")
+        assert runs.fuel_theft_stream(spark, root, f"{root}/theft").count() == 0
+        assert runs.iot_log_stream(spark, root, f"{root}/log").count() == readings
+        counts = runs.telemetry_stream_app(spark, root, f"{root}/app").collect()
+        assert {r.name: r.rows for r in counts} == {"iot_log": readings, "fuel_theft": 0}
+
+
+def test_register_reload_changes_later_rows_only(spark, workdir):
+    src, eq = os.path.join(workdir, "msgs"), os.path.join(workdir, "equipment")
+    _equipment(spark, eq)
+    _write(spark, src, [(1, _body(9, 0, 50.0), 0)])
+    clock = iter([0.0, 4000.0])
+    snapshot = RegisterSnapshot(spark, eq, clock=lambda: next(clock))
+    out, ckpt = os.path.join(workdir, "log"), os.path.join(workdir, "ckpt")
+    start_iot_log(read_message_stream(spark, src), snapshot, out, ckpt).awaitTermination()
+    spark.createDataFrame([(9, "Loader", "C", 2020, 3, T0)], schemas.EQUIPMENT).write.mode("append").parquet(eq)
+    _write(spark, src, [(2, _body(9, 15, 49.0), 15)])
+    start_iot_log(read_message_stream(spark, src), snapshot, out, ckpt).awaitTermination()
+    assert [(r.seq, r.type) for r in read_log_output(spark, out).orderBy("seq").collect()] == [(1, None), (2, "Loader")]
