@@ -71,23 +71,27 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
     seen: dict[str, int] = field(default_factory=dict)
-    scores: list[np.ndarray] = field(default_factory=list)
+    scores: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"seen": {}, "scores": []}
+        return self.__dict__ | {"seen": {}, "scores": None}
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Positive label scores of each word, largest 1."""
-        if len(self.seen) > MEMORY:
+        if self.scores is None or len(self.seen) > MEMORY:
             self.seen.clear()
-            self.scores.clear()
-        for word in set(words).difference(self.seen):
-            rows = [row for f in word_features(word) if (row := self.features.get(f)) is not None]
-            total = self.weights[rows].sum(0)
-            self.seen[word] = len(self.scores)
-            self.scores.append(np.exp(np.maximum(total - total.max(), -30)).astype(np.float32))
-        places = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
-        return np.array(self.scores)[places]
+            self.scores = np.empty((0, len(self.languages)), np.float32)
+        new = sorted(set(words).difference(self.seen))
+        if new:
+            # The last row of the padded weights is 0, for features not learned.
+            padded, none = np.vstack([self.weights, np.zeros(len(self.languages))]), len(self.weights)
+            rows = [[self.features.get(f, none) for f in word_features(word)] for word in new]
+            starts = np.cumsum([0, *map(len, rows[:-1])])
+            total = np.add.reduceat(padded[[row for own in rows for row in own]], starts)
+            scores = np.exp(np.maximum(total - total.max(1, keepdims=True), -30))
+            self.seen.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
+            self.scores = np.concatenate([self.scores, scores.astype(np.float32)])
+        return self.scores[np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))]
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and its mean word probability for every text."""
