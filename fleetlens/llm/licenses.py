@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tables import written
+
 #: Common notices by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -61,6 +63,8 @@ def license_notices(docs: DataFrame, templates: DataFrame, threshold: float = 0.
     by_size = (sized.withColumn("a", F.explode(F.sequence(least.cast("int"), most.cast("int"))))
                .groupBy("a").agg(F.collect_list(F.struct("license_id", "b", "wanted")).alias("candidates")))
 
+    by_size = written(by_size, "license-sizes")
+
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "passage"))
              .withColumn("words", _words(F.col("passage")))
              .withColumn("a", F.size("words") - 1).where("a > 0"))
