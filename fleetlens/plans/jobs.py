@@ -7,12 +7,12 @@ once: it keeps them in the shared checkpoint folder, writes them and returns the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.timeutil import as_date, lookback_start, ntz_literal, utc_day
-from fleetlens.operators.segments import SPEED_LIMIT_MPS
+from fleetlens.operators.segments import SPEED_LIMIT_MPS, previous_in_event_order
 from fleetlens.plans.fuel_reports import fuel_drop_since, theft_alerts_by_arrival
 from fleetlens.plans.message_reports import quarantined
 from fleetlens.plans.speed_reports import speed_violations
@@ -34,6 +34,23 @@ def _append(rows: DataFrame, path: str, batch_id: int | None = None) -> DataFram
     return rows
 
 
+def _replace_dates(rows: DataFrame, path: str, covered: Column) -> DataFrame:
+    """Replace all that a ``fuel_drop`` table holds for the ``covered`` dates by
+    ``rows`` and return its rows of those dates."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        # A date that has lost all its readings is replaced by one row without
+        # an id, which readers leave out.
+        stored = read_partitioned(spark, path, schemas.FUEL_ROWS)
+        emptied = (stored.where(covered).select("event_date").distinct()
+                   .join(rows.select("event_date").distinct(), "event_date", "left_anti"))
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    checkpoint_root(spark)
+    rows.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("event_date").parquet(path)
+    return read_partitioned(spark, path, schemas.FUEL_ROWS).where(covered & F.col("id").isNotNull())
+
+
 def current_bookmark(spark: SparkSession, speeding_path: str):
     """Latest recorded violation time; None when the table is empty or
     missing (then every log row is examined)."""
@@ -88,19 +105,25 @@ def daily_fuel_rerun_safe(spark: SparkSession, iot_log_path: str, fuel_drop_path
     rows = fuel_drop_since(read_parquet(spark, iot_log_path, schemas.IOT_LOG), day)
     out = rows.select("id", "timestamp", "location", "fuel_level", "fuel_diff") \
         .withColumn("event_date", utc_day("timestamp"))
-    start = lookback_start(day).date()
-    if path_exists(spark, fuel_drop_path):
-        # A date that has lost all its readings is replaced by one row without
-        # an id, which readers leave out.
-        stored = read_partitioned(spark, fuel_drop_path, schemas.FUEL_ROWS)
-        emptied = (stored.where(F.col("event_date") >= F.lit(start)).select("event_date").distinct()
-                   .join(out.select("event_date").distinct(), "event_date", "left_anti"))
-        out = out.unionByName(emptied, allowMissingColumns=True)
-    checkpoint_root(spark)
-    out.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("event_date").parquet(fuel_drop_path)
-    return read_partitioned(spark, fuel_drop_path, schemas.FUEL_ROWS).where(
-        (F.col("event_date") >= F.lit(start)) & F.col("id").isNotNull())
+    return _replace_dates(out, fuel_drop_path, F.col("event_date") >= F.lit(lookback_start(day).date()))
+
+
+def daily_fuel_catch_up(spark: SparkSession, iot_log_path: str, fuel_drop_path: str) -> DataFrame:
+    """Bring ``fuel_drop`` up to date for every date from the log's first to its
+    last, as one run per date would: a device's first reading of a date has no
+    fuel drop. Returns the rows of those dates."""
+    rows = read_parquet(spark, iot_log_path, schemas.IOT_LOG).select(
+        "seq", "id", "timestamp", "location", "fuel_level")
+    first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+    rows = previous_in_event_order(rows, ["timestamp", "fuel_level"]).withColumn(
+        "event_date", utc_day("timestamp"))
+    drop = F.when(utc_day("prev_timestamp") == F.col("event_date"),
+                  F.col("prev_fuel_level") - F.col("fuel_level"))
+    out = rows.select("id", "timestamp", "location", "fuel_level", drop.alias("fuel_diff"), "event_date")
+    if first is None:
+        return out
+    return _replace_dates(out, fuel_drop_path,
+                          F.col("event_date").between(F.lit(first.date()), F.lit(last.date())))
 
 
 def fuel_theft_backfill_job(spark: SparkSession, iot_log_path: str,

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.enrich import equipment_snapshot, first_match_join
+from fleetlens.operators.recovered import merged_readings, valid_recovered
 from fleetlens.plans import jobs
+from fleetlens.plans.common import readings
 from fleetlens.session import new_work_dir
-from fleetlens.sources.tables import append_partitioned, read_table, table_path
+from fleetlens.sources.tables import append_partitioned, read_parquet, read_table, table_path
 
 
 def latest_log_date(spark: SparkSession, root: str):
@@ -50,6 +53,25 @@ def daily_fuel_rerun_safe(spark: SparkSession, root: str, out_root: str | None =
                                       f"{out_root}/fuel_drop", as_of)
 
 
+def daily_fuel_catch_up(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The fuel drop of every date of the log, in ``<out_root>/fuel_drop``."""
+    out_root = out_root or new_work_dir(spark, "fuel-catch-up")
+    return jobs.daily_fuel_catch_up(spark, table_path(root, "iot_log"), f"{out_root}/fuel_drop")
+
+
+def merge_recovered_readings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Streamed readings and those recovered from unit storage, each once and
+    enriched, written to ``<out_root>/merged_log``."""
+    out_root = out_root or new_work_dir(spark, "merged-readings")
+    recovered = valid_recovered(read_table(spark, root, "offline_readings"))
+    merged = merged_readings(readings(spark, root), recovered)
+    snapshot = equipment_snapshot(read_table(spark, root, "equipment"))
+    path = f"{out_root}/merged_log"
+    out = first_match_join(merged, snapshot)
+    out.write.mode("overwrite").parquet(path)
+    return read_parquet(spark, path, out.schema)
+
+
 def fuel_theft_backfill_job(spark: SparkSession, root: str,
                             out_root: str | None = None) -> DataFrame:
     """Rebuild theft alerts from the log into ``<out_root>/fuel_theft``."""
