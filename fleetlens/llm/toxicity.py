@@ -45,8 +45,7 @@ class Lexicon:
 
     def __init__(self, terms: list[str]):
         self.words = {t for t in terms if not t.endswith("*")}
-        self.stems = {t[:-1] for t in terms if t.endswith("*")}
-        self.stem_lengths = sorted({len(t) for t in self.stems})
+        self.stems = tuple({t[:-1] for t in terms if t.endswith("*")})
         self.trie: dict = {}
         fuzzy = sorted(t for t in self.words if len(t) >= FUZZY_LENGTH)
         for term in fuzzy:
@@ -54,38 +53,43 @@ class Lexicon:
             for letter in term:
                 node = node.setdefault(letter, {})
             node[self.END] = term
-        # One edit leaves the first or the second half of a term as it was.
-        halves = {half for t in fuzzy for half in (t[:len(t) // 2], t[len(t) // 2:])}
-        self.half = re.compile("|".join(map(re.escape, sorted(halves))) or r"(?!)")
+        # One edit leaves the first half of a term at the start of the word or the
+        # second half at its end.
+        self.starts = tuple({t[:len(t) // 2] for t in fuzzy})
+        self.ends = tuple({t[len(t) // 2:] for t in fuzzy})
 
     def edits(self, word: str) -> int | None:
         """0 or 1 edits between ``word`` and its nearest term, or None."""
-        if word in self.words or any(word[:n] in self.stems for n in self.stem_lengths if n < len(word)):
+        if word in self.words or word[:-1].startswith(self.stems):
             return 0
-        return 1 if self.half.search(word) and self._within_one_edit(word) else None
+        near = word.startswith(self.starts) or word.endswith(self.ends)
+        return 1 if near and self._within_one_edit(word) else None
 
     def _within_one_edit(self, word: str) -> bool:
-        """Walk the trie with the automaton's states: places in ``word`` that
-        the letters so far can have reached, with the edits spent."""
-        stack = [(self.trie, frozenset({(0, 0), (1, 1)}))]
-        while stack:
-            node, states = stack.pop()
-            if self.END in node and any(e + len(word) - i <= 1 for i, e in states):
+        """Walk the trie with the automaton's states. Without an edit there is one
+        state, the place that the letters so far have reached; each state after an
+        edit has to match the rest of the word exactly."""
+        node = self.trie
+        for i in range(len(word) + 1):
+            here, after = word[i:], word[i + 1:]
+            if self._holds(node, here) or here and self._holds(node, after):
                 return True
             for letter, below in node.items():
-                if letter == self.END:
-                    continue
-                after = set()
-                for i, e in states:
-                    if i < len(word) and word[i] == letter:
-                        after |= {(i + 1, e)} | ({(i + 2, 1)} if e == 0 else set())
-                    if e == 0:
-                        after |= {(i, 1), (i + 1, 1)}
-                after = {(i, e) for i, e in after if i <= len(word)}
-                if after:
-                    stack.append((below, frozenset(after)))
+                if letter != self.END and (self._holds(below, here) or here and self._holds(below, after)):
+                    return True
+            node = node.get(here[:1]) if here else None
+            if node is None:
+                return False
         return False
 
+    def _holds(self, node: dict, rest: str) -> bool:
+        """Whether a term goes on from ``node`` with just ``rest``."""
+        for letter in rest:
+            node = node.get(letter)
+            if node is None:
+                return False
+        return self.END in node
+
 
 @dataclass
 class ToxicityModel:
