@@ -19,8 +19,9 @@ WIDTH = 5
 #: At a similarity of 0.8 two SimHash values differ in 10 of 64 bits on average
 #: with a deviation of 3.
 RADIUS = 19
-#: Bits 0, 16, 32 and 48: four counters that add up inside one long.
-_COUNTERS = 0x0001000100010001
+#: Bits 0 and 32: two counters that add up inside one long. Each has room for a
+#: weight of 2^31, more than the shingles of the longest text reach.
+_COUNTERS = 0x0000000100000001
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -41,19 +42,19 @@ def shingle_hashes(text: Column) -> Column:
 def fingerprints(shingles: DataFrame, key: list[str]) -> DataFrame:
     """SimHash of each ``key`` from its rows (``h``, ``weight``).
 
-    A bit is set if the hashes that have it outweigh the others. Each of 16 sums
-    counts four bits at once, in 16 bits each.
+    A bit is set if the hashes that have it outweigh the others. Each of 32 sums
+    counts two bits at once, in 32 bits each.
     """
     spread = [F.sum(F.shiftrightunsigned("h", j).bitwiseAND(F.lit(_COUNTERS)) * F.col("weight"))
-              .alias(f"s{j}") for j in range(16)]
+              .alias(f"s{j}") for j in range(32)]
     sums = shingles.groupBy(*key).agg(F.sum("weight").alias("total"), *spread)
-    numbered = F.array(*[F.struct(F.lit(j).alias("bit"), F.col(f"s{j}").alias("counters")) for j in range(16)])
+    numbered = F.array(*[F.struct(F.lit(j).alias("bit"), F.col(f"s{j}").alias("counters")) for j in range(32)])
 
     def set_bits(bits: Column, group: Column) -> Column:
-        for field in range(4):
-            count = F.shiftrightunsigned(group["counters"], 16 * field).bitwiseAND(F.lit(0xFFFF))
+        for field in range(2):
+            count = F.shiftrightunsigned(group["counters"], 32 * field).bitwiseAND(F.lit(0xFFFFFFFF))
             outweighs = (2 * count > F.col("total")).cast("long")
-            bits = bits + F.call_function("shiftleft", outweighs, group["bit"] + 16 * field)
+            bits = bits + F.call_function("shiftleft", outweighs, group["bit"] + 32 * field)
         return bits
 
     # Kept, as the joins that follow would work the bits out again for each use.

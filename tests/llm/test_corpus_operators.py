@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.chat import chat_transcripts, read_turns, threads, transcript_digests
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.decontamination import benchmark_leaks
+from fleetlens.llm.decontamination import benchmark_leaks, fingerprints
 from fleetlens.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from fleetlens.llm.html_text import main_text, page_texts
 from fleetlens.llm.language_id import document_languages, forward_backward, train
@@ -111,6 +111,12 @@ def test_benchmark_leaks(spark):
     assert got == {(0, 0), (1, 1), (3, 3), (7, 4), (7, 5)}
 
 
+def test_fingerprints_of_long_texts(spark):
+    rows = spark.createDataFrame([(1, -1, 70_000), (1, 5, 60_000), (2, 5, 3_000_000), (2, -1, 2_000_000)],
+                                 "item long, h long, weight int")
+    assert {r.item: r.fingerprint for r in fingerprints(rows, ["item"]).collect()} == {1: -1, 2: 5}
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(6)
     texts = [words(rng, rng.randint(1, 60)) for _ in range(300)] + [None, "", "same size"] + ["same size"] * 100
