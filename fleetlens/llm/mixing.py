@@ -3,13 +3,15 @@
 A source whose target is k times its size plus a remainder is read k times in
 full; the remainder is a subset-sum problem over document lengths. Documents
 are counted by exact length, so the problem has one entry per distinct length,
-however many documents there are. Most of the remainder is shared over all
-lengths in proportion; a bounded-knapsack dynamic program fits what is left.
+however many documents there are. The remainder is shared over all lengths in
+proportion, rounded-off shares by a seeded draw; a bounded-knapsack dynamic
+program fits the last few documents.
 The documents of each length are then chosen in a seeded random order.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from fleetlens.llm.tables import pinned
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Largest budget, in tokens, that the dynamic program fits; above it, whole
-#: documents are taken from the longest length down.
+#: Most tokens that the dynamic program fits.
 KNAPSACK_TOKENS = 1 << 16
+#: Drawn documents that the program may exchange at first to meet a budget.
+LAST_DOCS = 4
 #: Parts into which the documents of one length are dealt for ranking.
 RANK_BUCKETS = 256
 
@@ -58,25 +61,57 @@ def source_targets(totals: DataFrame, weights: Sequence[float], epochs: float,
                     F.least("cap", F.col("weight") * F.col("level")).alias("target")))
 
 
-def fit_lengths(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fit_lengths(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int | list[int] = 0) -> np.ndarray:
     """How many documents of each size to take so that their sizes sum to
-    ``budget`` or as little below it as the dynamic program can reach."""
+    ``budget`` or as little below it as the dynamic program can reach.
+
+    Every document has about the same chance: each size gives its proportional
+    share, and what rounding leaves over goes to sizes in a seeded random order
+    that weighs their rounded-off parts. The program fits the last few documents;
+    only if it misses the budget does it get more of them to exchange.
+    """
     total = int((sizes * counts).sum())
     if budget <= 0 or total == 0:
         return np.zeros_like(counts)
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts], dtype=np.int64)
+    shares = [divmod(int(c) * budget, total) for c in counts]
+    taken = np.array([whole for whole, _ in shares], dtype=np.int64)
+    part = np.array([rest / total for _, rest in shares])
+    dice = np.random.default_rng(seed).random(len(sizes))
+    order = np.lexsort((dice, dice / np.maximum(part, 1e-12)))
     left = budget - int((sizes * taken).sum())
-    for i in np.argsort(-sizes, kind="stable"):
-        if left <= KNAPSACK_TOKENS:
+    drawn: list[int] = []
+    for i in order:
+        # Within reach of the program, the first document that does not fit ends the draw.
+        if sizes[i] <= left:
+            drawn.append(i)
+            left -= int(sizes[i])
+        elif left <= KNAPSACK_TOKENS:
+            break
+    best, missed, back = taken, budget + 1, LAST_DOCS
+    while missed:
+        kept = max(0, len(drawn) - back)
+        open_tokens = left + int(sizes[drawn[kept:]].sum())
+        while open_tokens > KNAPSACK_TOKENS and kept < len(drawn):
+            open_tokens -= int(sizes[drawn[kept]])
+            kept += 1
+        trial = taken.copy()
+        trial[drawn[:kept]] += 1
+        still = _fill(sizes, counts, trial, open_tokens, np.concatenate((order[kept:], order[:kept])))
+        if still < missed:
+            best, missed = trial, still
+        if kept == 0 or len(drawn) - kept < back:
             break
-        more = min(int(counts[i] - taken[i]), (left - KNAPSACK_TOKENS) // int(sizes[i]) + 1,
-                   left // int(sizes[i]))
-        taken[i] += more
-        left -= more * int(sizes[i])
+        back *= 4
+    return best
+
+
+def _fill(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, left: int, order: np.ndarray) -> int:
+    """Add documents to ``taken``, sizes in the given order, that sum to ``left``
+    or as little below it as possible; returns what is missing."""
     reach, mask, steps = 1, (1 << (left + 1)) - 1, []
-    for i in np.argsort(sizes, kind="stable"):
+    for i in order:
         spare, bundle = min(int(counts[i] - taken[i]), left // int(sizes[i])), 1
         while spare > 0 and not reach >> left & 1:
             bundle = min(bundle, spare)
@@ -85,16 +120,18 @@ def fit_lengths(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
             spare -= bundle
             bundle *= 2
     at = reach.bit_length() - 1
+    missing = left - at
     for i, bundle, before in reversed(steps):
         if not before >> at & 1:
             taken[i] += bundle
             at -= bundle * int(sizes[i])
-    return taken
+    return missing
 
 
-def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(lengths: pd.DataFrame, seed: int) -> pd.DataFrame:
     lengths = lengths.sort_values("size", ignore_index=True)
-    extra = fit_lengths(lengths["size"].to_numpy(), lengths["n"].to_numpy(), int(lengths["rest"].iloc[0]))
+    own_seed = [seed, zlib.crc32(lengths["source_key"].iloc[0].encode())]
+    extra = fit_lengths(lengths["size"].to_numpy(), lengths["n"].to_numpy(), int(lengths["rest"].iloc[0]), own_seed)
     return lengths[["source_key", "size"]].assign(extra=extra)
 
 
@@ -125,7 +162,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), epochs: f
     plan = pinned(plan)
 
     extras = (lengths.where("size > 0").join(plan.select("source_key", "rest"), "source_key")
-              .groupBy("source_key").applyInPandas(_fit_source, "source_key string, size long, extra long")
+              .groupBy("source_key").applyInPandas(lambda rows: _fit_source(rows, seed), "source_key string, size long, extra long")
               .where("extra > 0"))
 
     # Rank within (source, size) in two steps, so that one very common length

@@ -141,6 +141,16 @@ def test_fit_lengths_is_exact_where_a_sum_exists():
     assert fit_lengths(np.array([4]), np.array([2]), 0).sum() == 0
 
 
+@pytest.mark.parametrize("longest", [400, 4000])
+def test_fit_lengths_draws_from_every_band_of_lengths(longest):
+    sizes = np.arange(longest // 10, longest, longest // 400)
+    budget = int(sizes.sum()) * 2 // 5
+    taken = np.array([fit_lengths(sizes, np.ones_like(sizes), budget, seed) for seed in range(20)])
+    assert (taken @ sizes == budget).all() and taken.max() == 1
+    assert all(0.3 < band.mean() < 0.5 for band in np.array_split(taken, 8, axis=1))
+    assert all(0.1 < band.mean() < 0.75 for band in np.array_split(taken[0], 8))
+
+
 def test_license_notices(spark):
     texts = ["Text.\nLICENSED under the Apache License, version 2.0", "Released under the MIT License.", None, "",
              "Licensed under the moon and the stars", "license"]
