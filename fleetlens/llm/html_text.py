@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,13 +28,23 @@ FURNITURE = RAW | {"nav", "header", "footer", "aside", "form", "head", "menu", "
                    "svg", "math", "canvas", "object", "audio", "video", "button", "select", "dialog"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert",
                    "menu", "menubar", "form"}
-#: Words of class and id attributes that mark furniture.
+#: Class and id names that mark furniture, alone or put together with each other
+#: and with words of place and kind: "site-footer", but not "has-sidebar".
 FURNITURE_WORDS = {
     "ad", "ads", "adsense", "advert", "advertisement", "adverts", "advertising", "banner", "breadcrumb",
     "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr",
     "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination",
     "pager", "popup", "promo", "promoted", "related", "share", "sharing", "sidebar", "skip", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+PLACE_WORDS = {
+    "", "area", "article", "bar", "block", "bottom", "box", "buttons", "container", "entry", "form", "global",
+    "inner", "item", "items", "left", "link", "links", "list", "main", "media", "outer", "page", "post", "posts",
+    "primary", "right", "secondary", "section", "site", "slot", "thread", "top", "unit", "wrap", "wrapper"}
+#: Furniture whose articles are not the page's own.
+OTHER_TEXTS = {"aside", "comment", "comments", "complementary", "disqus", "promo", "promoted", "related", "sidebar",
+               "sponsor", "sponsored", "widget"}
+#: Elements that group text blocks.
+CONTAINERS = {"html", "body", "div", "section", "td", "center", "article", "main"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
           "font", "i", "img", "input", "ins", "kbd", "label", "mark", "meta", "link", "nobr", "q", "rp", "rt",
           "ruby", "s", "samp", "small", "source", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -45,75 +56,151 @@ _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*+>?"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in RAW}
 _WORD_BREAK = re.compile(r"[^a-z]+")
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _furniture_names(tag: str, attributes: str) -> set[str]:
+    """What marks an element as furniture; empty for others."""
     if tag in FURNITURE:
-        return True
+        return {tag}
     if not attributes or tag in ("html", "body") or tag in ARTICLE:
-        return False
+        return set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return {"hidden"}
         if name == "role" and value in FURNITURE_ROLES:
-            return True
-        if name in ("class", "id") and not FURNITURE_WORDS.isdisjoint(_WORD_BREAK.split(value)):
-            return True
-    return False
+            return {value}
+        if name in ("class", "id"):
+            for whole in value.split():
+                words = set(_WORD_BREAK.split(whole))
+                if words & FURNITURE_WORDS and words <= FURNITURE_WORDS | PLACE_WORDS:
+                    return words & FURNITURE_WORDS
+    return set()
+
+
+class _Page:
+    """The tags of a page, each with the text before it, and what to skip."""
+
+    def __init__(self, page: str):
+        #: Text before the tag, "/" of a closing tag, name, attributes.
+        self.tags: list[tuple[str, str, str, str]] = []
+        at = 0
+        while found := _MARKUP.search(page, at):
+            closing, tag = found[1] or "", (found[2] or "").lower()
+            self.tags.append((page[at:found.start()], closing, tag, found[3] or ""))
+            at = found.end()
+            if tag in RAW and not closing:
+                end = _RAW_ENDS[tag].search(page, at)
+                at = end.end() if end else len(page)
+        self.tags.append((page[at:], "", "", ""))
+
+        self.ends: dict[int, int] = {}
+        self.furniture: dict[int, set[str]] = {}
+        #: Length of all text before each tag.
+        self.lengths: list[int] = []
+        opened: dict[str, list[int]] = {}
+        length = 0
+        for i, (text, closing, tag, attributes) in enumerate(self.tags):
+            length += sum(map(len, text.split()))
+            self.lengths.append(length)
+            if not tag:
+                continue
+            if closing:
+                if opened.get(tag):
+                    self.ends[opened[tag].pop()] = i
+                continue
+            if names := _furniture_names(tag, attributes):
+                self.furniture[i] = names
+            if tag in RAW or tag in VOID or attributes.endswith("/"):
+                self.ends[i] = i
+            else:
+                opened.setdefault(tag, []).append(i)
+        self.articles = [i for i, (_, closing, tag, _) in enumerate(self.tags) if tag in ARTICLE and not closing]
+        self.own_articles, skipped = [], -1
+        for i in sorted({*self.furniture, *self.articles}):
+            if i > skipped:
+                if i in self.furniture:
+                    skipped = self.ends.get(i, i)
+                else:
+                    self.own_articles.append(i)
+
+    def skip_to(self, i: int) -> int | None:
+        """The last tag to skip from furniture that begins at tag ``i``; None if
+        the element stays.
+
+        An element with most of the page's text stays, unless an article lies
+        beside it. Articles end the skipping of forms, headers and the like,
+        which some pages wrap around everything.
+        """
+        last = len(self.tags) - 1
+        end = self.ends.get(i, last)
+        if 2 * (self.lengths[end] - self.lengths[i]) > self.lengths[-1]:
+            first = self.own_articles[0] if self.own_articles else i
+            beside = first < i and self.ends.get(first, last) < i or self.own_articles and self.own_articles[-1] > end
+            if not beside:
+                return None
+        if i not in self.ends or OTHER_TEXTS.isdisjoint(self.furniture[i]):
+            k = bisect_right(self.articles, i)
+            if k < len(self.articles) and self.articles[k] <= end:
+                return self.articles[k] - 1
+        return end
 
 
 def page_lines(page: str) -> list[tuple[str, bool, bool]]:
     """Lines of a page as (text, inside an article element, only links).
 
-    Furniture outside an article leaves a whole window of blank lines, inside
-    it a single one, so that an advert does not end the article.
+    Furniture leaves a whole window of blank lines, but a single one inside an
+    article, so that an advert does not end the text.
     """
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
     plain = in_article = in_link = 0
+    # Open containers, and whether a paragraph or the like is open in the last.
+    parents, in_block = [-1, 0], False
+    # Parents of the last line; of what was removed since, None for a full break.
+    before: set[int] = set()
+    removed: list[int | None] = []
 
-    def close(blank: int = 0) -> None:
-        nonlocal plain
+    def close() -> None:
+        nonlocal plain, before
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
+                # Text right inside a container is a block of it or of its parent.
+                around = set(parents[-1:] if in_block else parents[-2:])
+                if removed:
+                    joined = in_article
+                    lines.extend([("", False, False)] * (1 if joined else WINDOW))
+                    removed.clear()
                 lines.append((text, in_article > 0, not plain))
+                before = around
             parts.clear()
             plain = 0
-        lines.extend([("", False, False)] * blank)
 
-    at, skipped, depth = 0, "", 0
-    while found := _MARKUP.search(page, at):
-        if not skipped and found.start() > at:
-            text = page[at:found.start()]
+    whole = _Page(page)
+    skipped = -1
+    for i, (text, closing, tag, attributes) in enumerate(whole.tags):
+        if i <= skipped:
+            continue
+        if text:
             parts.append(text)
             plain += not in_link and not text.isspace()
-        at = found.end()
-        closing, tag = found[1], (found[2] or "").lower()
         if not tag:
             continue
-        if skipped:
-            if tag == skipped:
-                depth += -1 if closing else not found[3].endswith("/")
-            if depth and not (tag in ARTICLE and not closing):
-                continue
-            skipped = ""
-            if closing and tag not in ARTICLE:
-                continue
-        if not closing and _is_furniture(tag, found[3]):
+        if i in whole.furniture and (end := whole.skip_to(i)) is not None:
             if tag in INLINE and tag not in FURNITURE:
                 parts.append(" ")
             else:
-                close(1 if in_article else WINDOW)
-            if tag in RAW:
-                end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            elif tag not in VOID and not found[3].endswith("/"):
-                skipped, depth = tag, 1
-        elif tag in ARTICLE:
-            close(0 if in_article > (1 if closing else 0) else WINDOW)
+                close()
+                removed.append(parents[-1])
+            skipped = end
+            continue
+        if tag in ARTICLE:
+            close()
+            if in_article <= (1 if closing else 0):
+                removed.append(None)
             in_article = max(0, in_article + (-1 if closing else 1))
         elif tag == "a":
             in_link = not closing
@@ -121,9 +208,14 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
             parts.append(" ")
         elif tag not in INLINE:
             close()
-    if not skipped and at < len(page):
-        parts.append(page[at:])
-        plain += not in_link
+        if tag in CONTAINERS:
+            in_block = False
+            if not closing:
+                parents.append(i + 1)
+            elif len(parents) > 2:
+                parents.pop()
+        elif tag not in INLINE:
+            in_block = not closing
     close()
     return lines
 

@@ -210,6 +210,16 @@ def test_main_text(spark):
     assert [(r.text, r.n_chars) for r in page_texts(pages).collect()] == [("", 0), ("", 0), ("", 0), ("x", 1)]
 
 
+def test_main_text_of_pages_with_furniture_names():
+    text, other = "Text of the page. " * 30, "First! " * 20
+    for page in (f"<div class='layout has-sidebar'><p>{text}</p></div><p class=site-footer>{other}</p>",
+                 f"<article><div class='article-body share-enabled'>{text}</div></article>",
+                 f"<div class=sidebar-right><p>{text}</p></div>", f"<form><p>{text}</p></form>",
+                 f"<div><p>{text}</p></div><section class=comments><article>{other}</article></section>",
+                 f"<article>{text}</article><div id=comments><article>{other * 9}</article></div>"):
+        assert main_text(page) == text.strip(), page
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(2)
     scores, transitions = rng.random((7, 3)), rng.random((3, 3))
