@@ -152,7 +152,8 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
     """Lines of a page as (text, inside an article element, only links).
 
     Furniture leaves a whole window of blank lines, but a single one inside an
-    article, so that an advert does not end the text.
+    article or between text blocks of one parent, so that an advert does not end
+    the text.
     """
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
@@ -171,7 +172,7 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
                 # Text right inside a container is a block of it or of its parent.
                 around = set(parents[-1:] if in_block else parents[-2:])
                 if removed:
-                    joined = in_article
+                    joined = in_article or all(p in before and p in around for p in removed)
                     lines.extend([("", False, False)] * (1 if joined else WINDOW))
                     removed.clear()
                 lines.append((text, in_article > 0, not plain))

@@ -220,6 +220,15 @@ def test_main_text_of_pages_with_furniture_names():
         assert main_text(page) == text.strip(), page
 
 
+def test_main_text_goes_on_after_an_advert():
+    text, last = "Text of the page. " * 60, "Last words of it. " * 12
+    for page in (f"<div><p>{text}</p><div class=ad>Buy</div><p>{last}</p></div>",
+                 f"<div>{text}<div class=ad>Buy</div>{last}</div>",
+                 f"<div><div>{text}</div><div class=ad>Buy</div><div class=ad>Buy</div><div>{last}</div></div>"):
+        assert main_text(page) == f"{text.strip()}\n{last.strip()}", page
+    assert main_text(f"<div><p>{text}</p></div><nav>Home</nav><div><p>{last}</p></div>") == text.strip()
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(2)
     scores, transitions = rng.random((7, 3)), rng.random((3, 3))
