@@ -24,15 +24,15 @@ RADIUS = 19
 _COUNTERS = 0x0000000100000001
 
 
-def shingle_hashes(text: Column) -> Column:
-    """Hashes of every run of ``WIDTH`` words, in order; words are lower-case
+def shingle_hashes(text: Column, width: int = WIDTH) -> Column:
+    """Hashes of every run of ``width`` words, in order; words are lower-case
     letters and digits. Null and shorter texts give an empty array or null."""
     plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     hashes = F.transform(F.split(plain, " "), lambda word: F.xxhash64(word))
 
     def runs(h: Column) -> Column:
-        return F.transform(F.slice(h, 1, F.greatest(F.size(h) - (WIDTH - 1), F.lit(0))),
-                           lambda first, i: F.xxhash64(first, *[F.get(h, i + k) for k in range(1, WIDTH)]))
+        return F.transform(F.slice(h, 1, F.greatest(F.size(h) - (width - 1), F.lit(0))),
+                           lambda first, i: F.xxhash64(first, *[F.get(h, i + k) for k in range(1, width)]))
 
     # An outer array of one element, so that the words are hashed once per text
     # and not once per run.

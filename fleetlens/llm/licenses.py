@@ -1,44 +1,34 @@
 """Licence notices inside documents, by bigram similarity to templates.
 
-Lines of a document are normalised to lower-case words and compared with
-licence templates by the Dice coefficient of their word bigrams, repeats
-counted. Two texts of a and b bigrams reach at most 2 min(a, b) / (a + b), so a
-line meets only the templates whose size that bound allows. The documents are
-read in one pass and never shuffled.
+Passages of a document are compared with licence templates by the Dice
+coefficient of their word bigrams, repeats counted. Passages run across line
+breaks and begin and end anywhere. One of a bigrams that shares s with a
+template of b has the similarity 2 s / (a + b), which bounds its length and how
+many of the template's bigrams it can lack. A document without any of the
+template's longest bigrams, one more than that number, is passed over. The
+documents are read in one pass and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.decontamination import shingle_hashes
+from fleetlens.llm.license_texts import NOTICES
 from fleetlens.llm.tables import written
 
-#: Common notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-2-Clause": ["Released under the BSD 2-Clause License."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
-    "MPL-2.0": ["This work is licensed under the Mozilla Public License, version 2.0."],
-}
-
 
 def _words(text: Column) -> Column:
     plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.split(plain, " ")
+    return F.filter(F.split(plain, " "), lambda word: word != "")
 
 
-def _bigrams(words: Column) -> Column:
-    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def license_templates(spark: SparkSession, notices: Mapping[str, list[str]] = NOTICES) -> DataFrame:
@@ -47,41 +37,79 @@ def license_templates(spark: SparkSession, notices: Mapping[str, list[str]] = NO
     return spark.createDataFrame(rows, "license_id string, template string")
 
 
+def _passages(hashes: Column, template: Column, threshold: float) -> Column:
+    """For every bigram that a similar passage can begin with, the best such passage."""
+    b, least, most = template["b"], template["least"], template["most"]
+
+    def with_repeats(hits: Column) -> Column:
+        # ``back``: a passage that begins after it has room for this bigram among
+        # the template's copies.
+        def back(hit: Column, i: Column) -> Column:
+            near = F.slice(hits, F.greatest(F.lit(1), i + 1 - most), F.least(i, most))
+            earlier = F.filter(near, lambda other: other["h"] == hit["h"])
+            copies = F.size(F.filter(template["wanted"], lambda h: h == hit["h"]))
+            return _once(earlier, lambda e: F.coalesce(F.get(e, F.size(e) - copies)["at"], F.lit(-1)))
+
+        return F.transform(hits, lambda hit, i: F.struct(hit["at"].alias("at"), back(hit, i).alias("back")))
+
+    def best_from(hits: Column, first: Column, i: Column) -> Column:
+        inside = F.filter(F.slice(hits, i + 1, most),
+                          lambda hit: (hit["at"] < first["at"] + most) & (hit["back"] < first["at"]))
+
+        def passage(last: Column, n: Column) -> Column:
+            dice = 2.0 * (n + 1) / (last["at"] - first["at"] + 1 + b)
+            return F.struct((-dice * (n + 1)).alias("loss"), template["license_id"].alias("license_id"),
+                            first["at"].alias("first"), last["at"].alias("last"), dice.alias("dice"))
+
+        similar = F.filter(F.transform(inside, passage), lambda p: p["dice"] >= threshold)
+        return F.when(F.get(hits, i + least - 1)["at"] < first["at"] + most, F.array_min(similar))
+
+    hits = F.filter(F.transform(hashes, lambda h, i: F.when(
+        F.array_contains(template["wanted"], h), F.struct(i.alias("at"), h.alias("h")))), lambda hit: hit.isNotNull())
+    found = _once(_once(hits, with_repeats), lambda hits: F.transform(hits, lambda hit, i: best_from(hits, hit, i)))
+    return F.filter(found, lambda p: p.isNotNull())
+
+
 def license_notices(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Lines of ``docs`` that match a licence template.
+    """Passages of ``docs`` that match a licence template.
 
-    Returns a row per matching line: ``doc_id``, ``line`` (from 0),
-    ``license_id`` of the most similar template (ties: the first identifier)
-    and ``dice``. Null and empty texts have no lines; texts or templates of
-    fewer than two words have no bigrams and match nothing. Repeated rows of
-    ``docs`` give repeated rows.
+    Returns a row per passage: ``doc_id``, ``line`` (from 0) that it begins in,
+    ``license_id`` and ``dice``. Of passages that overlap, the one that shares
+    most with its template stays (ties: the first identifier). Null and empty
+    texts have no passages; texts or templates of fewer than two words have no
+    bigrams and match nothing. Repeated rows of ``docs`` give repeated rows.
     """
-    sized = (templates.withColumn("wanted", _bigrams(_words(F.col("template"))))
-             .withColumn("b", F.size("wanted")).where("b > 0"))
-    least = F.ceil(F.col("b") * threshold / (2 - threshold) - 1e-9)
-    most = F.floor(F.col("b") * (2 - threshold) / threshold + 1e-9)
-    by_size = (sized.withColumn("a", F.explode(F.sequence(least.cast("int"), most.cast("int"))))
-               .groupBy("a").agg(F.collect_list(F.struct("license_id", "b", "wanted")).alias("candidates")))
-
-    by_size = written(by_size, "license-sizes")
-
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "passage"))
-             .withColumn("words", _words(F.col("passage")))
-             .withColumn("a", F.size("words") - 1).where("a > 0"))
-
-    def copies(pairs: Column, pair: Column) -> Column:
-        return F.size(F.filter(pairs, lambda x: x == pair))
-
-    def dice(candidate: Column) -> Column:
-        shared = F.aggregate(
-            F.array_distinct(candidate["wanted"]), F.lit(0),
-            lambda n, pair: n + F.least(copies(candidate["wanted"], pair), copies(F.col("has"), pair)))
-        return 2.0 * shared / (F.col("a") + candidate["b"])
-
-    best = F.array_min(F.transform(
-        "candidates", lambda c: F.struct((-dice(c)).alias("loss"), c["license_id"].alias("license_id"))))
-    return (lines.join(by_size, "a").withColumn("has", _bigrams(F.col("words")))
-            .withColumn("best", best)
-            .select("doc_id", "line", F.col("best.license_id").alias("license_id"),
-                    (-F.col("best.loss")).alias("dice"))
-            .where(F.col("dice") >= threshold))
+    b = F.col("b")
+    by_length = F.array_sort(F.transform("wanted", lambda h, i: F.struct(
+        (-F.length(F.get("words", i)) - F.length(F.get("words", i + 1))).alias("shortness"), h.alias("h"))))
+    sized = (templates.select("license_id", _words(F.col("template")).alias("words"),
+                              shingle_hashes(F.col("template"), 2).alias("wanted"))
+             .withColumn("b", F.size("wanted")).where("b > 0")
+             .withColumn("least", F.ceil(b * threshold / (2 - threshold) - 1e-9).cast("int"))
+             .withColumn("most", F.floor(b * (2 - threshold) / threshold + 1e-9).cast("int"))
+             .withColumn("rare", F.slice(by_length, F.lit(1), b - F.col("least") + 1)["h"]))
+    known = written(sized.agg(
+        F.collect_list(F.struct("license_id", "b", "least", "most", "wanted")).alias("templates"),
+        F.array_distinct(F.flatten(F.collect_list("rare"))).alias("rare")), "license-templates")
+
+    # Generators keep filters from working the hashes and passages out again.
+    hashed = docs.select("doc_id", "text", F.inline(F.array(F.struct(shingle_hashes(F.col("text"), 2).alias("hashes")))))
+    near = hashed.join(F.broadcast(known), F.arrays_overlap("hashes", "rare"))
+
+    def shares_enough(template: Column) -> Column:
+        unique = F.array_distinct(template["wanted"])
+        lacking = F.size(F.array_except(unique, F.col("hashes")))
+        return lacking <= template["b"] - template["least"]
+
+    found = F.array_sort(F.flatten(F.transform(
+        F.filter("templates", shares_enough), lambda t: _passages(F.col("hashes"), t, threshold))))
+
+    def add(kept: Column, new: Column) -> Column:
+        meets = F.exists(kept, lambda old: (old["first"] <= new["last"] + 1) & (new["first"] <= old["last"] + 1))
+        return F.when(meets, kept).otherwise(F.concat(kept, F.array(new)))
+
+    apart = _once(found, lambda all_found: F.aggregate(all_found, F.slice(all_found, 1, 0), add))
+    line_of_word = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.array_repeat(i, F.size(_words(line)))))
+    return (near.select("doc_id", "text", F.explode(apart).alias("passage"))
+            .select("doc_id", F.get(line_of_word, F.col("passage.first")).alias("line"),
+                    "passage.license_id", "passage.dice"))

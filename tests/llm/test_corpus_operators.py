@@ -15,6 +15,7 @@ from fleetlens.llm.decontamination import benchmark_leaks, fingerprints
 from fleetlens.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from fleetlens.llm.html_text import main_text, page_texts
 from fleetlens.llm.language_id import document_languages, forward_backward, train
+from fleetlens.llm.license_texts import NOTICES
 from fleetlens.llm.licenses import license_notices, license_templates
 from fleetlens.llm.mixing import fit_lengths, mix_sources
 from fleetlens.llm.near_dedup import near_duplicates, rare_shingle_pairs
@@ -159,6 +160,24 @@ def test_license_notices(spark):
     assert got == {(0, 1, "Apache-2.0"), (1, 0, "MIT")}
 
 
+def test_license_texts_and_wrapped_notices(spark):
+    def wrapped(text, width=9):
+        parts = text.split()
+        return "\n".join(" ".join(parts[i:i + width]) for i in range(0, len(parts), width))
+
+    mit, bsd_2, bsd_3 = (NOTICES[name][-1] for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    lesser = NOTICES["LGPL-2.1-or-later"][0].replace("program", "library")
+    texts = ["Copyright 2024 Jane Doe. Released under the MIT License. All rights reserved by Jane Doe and others.",
+             "My tool\n\n" + wrapped(mit), wrapped(bsd_2), "x\n" + wrapped(bsd_3.replace("copyright holder", "University")),
+             wrapped(lesser), wrapped(NOTICES["ISC"][-1]), wrapped(NOTICES["AGPL-3.0-or-later"][0]),
+             "Released under the MIT License. " * 2 + "\nLicensed under the\nApache License, Version 2.0"]
+    got = sorted((r.doc_id, r.line, r.license_id) for r in
+                 license_notices(documents(spark, texts), license_templates(spark)).collect())
+    assert got == [(0, 0, "MIT"), (1, 2, "MIT"), (2, 0, "BSD-2-Clause"), (3, 1, "BSD-3-Clause"),
+                   (4, 0, "LGPL-2.1-or-later"), (5, 0, "ISC"), (6, 0, "AGPL-3.0-or-later"),
+                   (7, 0, "MIT"), (7, 0, "MIT"), (7, 1, "Apache-2.0")]
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(7)
     shared = ["é" + words(rng, 12) for _ in range(3)]
