@@ -11,6 +11,7 @@ turns the scores of a document into a probability.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,6 +25,9 @@ SAMPLE_DOCS = 20_000
 #: A term is found in this many toxic documents, and this share of all documents
 #: with it are toxic.
 LEAST_TOXIC, LEAST_SHARE = 4, 0.85
+#: A word within one edit of a term is innocent if this many clean documents use it,
+#: other than as a quotation, and they are this share of all that do.
+LEAST_CLEAN, INNOCENT_SHARE = 4, 0.7
 MOST_TERMS = 5000
 STEM_LENGTHS = range(4, 9)
 #: Terms of this length or more match with one edit.
@@ -94,7 +98,7 @@ class Lexicon:
 @dataclass
 class ToxicityModel:
     lexicon: Lexicon
-    #: Words within one edit of a term that clean documents use.
+    #: Words within one edit of a term that mostly clean documents use.
     innocent: set[str] = field(default_factory=set)
     weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 9.0, 0.0]))
     seen: dict[str, int | None] = field(default_factory=dict)
@@ -112,33 +116,58 @@ class ToxicityModel:
             self.seen[word] = None if edits and word in self.innocent else edits
         return {word: edits for word in words if (edits := self.seen[word]) is not None}
 
-    def features(self, text: str | None) -> tuple[float, float]:
-        """Abuse and quotation found in a text, both 0 or more."""
-        found = self.hits(text)
-        if not found:
-            return 0.0, 0.0
+    def found(self, text: str | None) -> list[tuple[str, int, bool]]:
+        """Every place where a word of the text matches a term: the word, its edits
+        and whether the context makes it a quotation."""
+        hits = self.hits(text)
+        if not hits:
+            return []
         lower = text.lower()
         spans = [m.span() for m in _WORDS.finditer(lower)]
         words = [lower[a:b] for a, b in spans]
-        abuse = quoted = 0.0
+        places = []
         for i, word in enumerate(words):
-            if word not in found:
+            if word not in hits:
                 continue
-            strength = EDIT_FACTOR ** found[word]
             first, last = max(0, i - CONTEXT_WORDS), min(len(words), i + CONTEXT_WORDS + 1)
             before, after = lower[spans[first][0]:spans[i][0]], lower[spans[i][1]:spans[last - 1][1] + 1]
             in_quotes = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-            if in_quotes or not REPORTING.isdisjoint(words[first:last]):
-                quoted += strength
-                strength *= QUOTED_FACTOR
-            abuse += strength
-        return float(np.log1p(abuse)), float(np.log1p(quoted))
+            places.append((word, hits[word], in_quotes or not REPORTING.isdisjoint(words[first:last])))
+        return places
+
+    def features(self, text: str | None) -> tuple[float, float]:
+        """Abuse and quotation found in a text, both 0 or more."""
+        return strengths(self.found(text))
 
     def score(self, features: np.ndarray) -> np.ndarray:
         margin = self.weights[0] + features @ self.weights[1:]
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+def strengths(places: list[tuple[str, int, bool]]) -> tuple[float, float]:
+    """Abuse and quotation in the places where terms were found."""
+    abuse = quoted = 0.0
+    for _, edits, quotation in places:
+        strength = EDIT_FACTOR ** edits
+        if quotation:
+            quoted += strength
+            strength *= QUOTED_FACTOR
+        abuse += strength
+    return float(np.log1p(abuse)), float(np.log1p(quoted))
+
+
+def innocent_words(places: list[list[tuple[str, int, bool]]], toxic: list[int]) -> set[str]:
+    """Words within one edit of a term that are mostly found in clean documents,
+    quotations left out. ``places`` and ``toxic`` have an entry per document."""
+    users, clean = Counter(), Counter()
+    for found, label in zip(places, toxic):
+        near = {word for word, edits, quotation in found if edits and not quotation}
+        users.update(near)
+        if not label:
+            clean.update(near)
+    return {word for word, n in clean.items() if n >= LEAST_CLEAN and n >= INNOCENT_SHARE * users[word]}
+
+
 def learn_terms(labelled: DataFrame) -> list[str]:
     """Words and word beginnings that mark toxic documents."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))
@@ -186,19 +215,19 @@ def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Toxicit
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = [[w for w, edits in shared.value.hits(text).items() if edits] for text in batch["text"]]
-            values = [shared.value.features(text) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "abuse": [v[0] for v in values],
-                                "quoted": [v[1] for v in values], "near": near})
+            found = [shared.value.found(text) for text in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"]} | {
+                name: [[place[k] for place in places] for places in found]
+                for k, name in enumerate(("words", "edits", "quoted"))})
 
-    rows = sample.mapInPandas(measure, "toxic int, abuse double, quoted double, near array<string>").toPandas()
+    rows = sample.mapInPandas(
+        measure, "toxic int, words array<string>, edits array<int>, quoted array<boolean>").toPandas()
     if not rows["toxic"].nunique() == 2:
         return model
-    clean = rows[rows["toxic"] == 0]
-    model.innocent = {word for near in clean["near"] for word in near}
-    # Clean documents with an innocent look-alike alone have no hit.
-    rows.loc[clean.index[clean["near"].str.len() > 0], ["abuse", "quoted"]] = 0.0
-    model.weights = _fit_weights(rows[["abuse", "quoted"]].to_numpy(), rows["toxic"].to_numpy(float))
+    places = [list(zip(*found)) for found in zip(rows["words"], rows["edits"], rows["quoted"])]
+    model.innocent = innocent_words(places, rows["toxic"].tolist())
+    values = [strengths([p for p in found if not (p[1] and p[0] in model.innocent)]) for found in places]
+    model.weights = _fit_weights(np.array(values), rows["toxic"].to_numpy(float))
     return model
 
 

@@ -20,7 +20,7 @@ from fleetlens.llm.licenses import license_notices, license_templates
 from fleetlens.llm.mixing import fit_lengths, mix_sources
 from fleetlens.llm.near_dedup import near_duplicates, rare_shingle_pairs
 from fleetlens.llm.repeated_passages import without_repeated_passages
-from fleetlens.llm.toxicity import Lexicon, ToxicityModel, document_toxicity
+from fleetlens.llm.toxicity import Lexicon, ToxicityModel, document_toxicity, fit_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, h string, key string"
 
@@ -301,3 +301,14 @@ def test_toxicity_tells_quotation_from_abuse(spark):
     texts = ["you rotten liar", "you r0tten liar", 'the word "rotten" is an insult', "fine day", None, ""]
     rows = document_toxicity(documents(spark, texts), model).collect()
     assert [r.predicted for r in rows] == [1, 1, 0, 0, 0, 0] and rows[4].score == rows[3].score
+
+
+def test_one_clean_document_does_not_switch_a_misspelling_off(spark):
+    # Labelled texts made up for this test; "ratten" stands for an ordinary word.
+    toxic = [f"you rotten liar {i}" for i in range(20)] + ["you r0tten liar"]
+    clean = [f"a fine day {i}" for i in range(60)] + ["people r0tten here", *["the word r0tten is an insult"] * 5]
+    clean += [f"ratten live in town {i}" for i in range(9)]
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate(toxic + clean)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert model.innocent == {"ratten"}
+    assert model.hits("what a r0tten plan") == {"r0tten": 1} and not model.hits("ratten")
