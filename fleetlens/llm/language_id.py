@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Labelled documents, about, that the model is fitted on.
-SAMPLE_DOCS = 2000
+#: Labelled documents of each language, about, that the model is fitted on.
+LANGUAGE_DOCS = 500
 #: Words of a training sequence, and of a run within it from one document.
 SEQUENCE, RUN = 48, 12
 TRAINING_RUNS = 30_000
@@ -32,7 +32,7 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 def word_features(word: str) -> list[str]:
     """Affixes of up to three letters, trigrams and the word itself."""
-    edged = f"^{word[:40]}$"
+    edged = f"^{word}$"
     return ([f"<{word[:n]}" for n in (1, 2, 3)] + [f">{word[-n:]}" for n in (1, 2, 3)]
             + [edged[i:i + 3] for i in range(len(edged) - 2)] + [f"={word}"])
 
@@ -173,13 +173,15 @@ def train(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
     return LanguageModel(languages, features, weights, transitions)
 
 
-def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Fit on about ``sample_docs`` rows of ``labelled`` (``doc_id``, ``text``,
-    ``lang``), chosen by a hash of the id; rows with a null are left out."""
+def fit_languages(labelled: DataFrame, language_docs: int = LANGUAGE_DOCS) -> LanguageModel:
+    """Fit on about ``language_docs`` rows of each language of ``labelled``
+    (``doc_id``, ``text``, ``lang``), or all it has, chosen by a hash of the id;
+    rows with a null are left out."""
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    parts = 1 << 20
-    share = min(1.0, sample_docs / max(1, labelled.count()))
-    rows = (labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < round(share * parts))
+    parts = 1 << 40
+    shares = labelled.groupBy("lang").agg((F.lit(float(parts) * language_docs) / F.count(F.lit(1))).alias("below"))
+    rows = (labelled.join(F.broadcast(shares), "lang")
+            .where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < F.col("below"))
             .select("doc_id", "text", "lang").toPandas().sort_values(["doc_id", "text", "lang"]))
     return train(rows["text"].tolist(), rows["lang"].tolist())
 

@@ -14,7 +14,7 @@ from fleetlens.llm.components import connected_components
 from fleetlens.llm.decontamination import benchmark_leaks, fingerprints
 from fleetlens.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from fleetlens.llm.html_text import main_text, page_texts
-from fleetlens.llm.language_id import document_languages, forward_backward, train
+from fleetlens.llm.language_id import document_languages, fit_languages, forward_backward, train, word_features
 from fleetlens.llm.license_texts import NOTICES
 from fleetlens.llm.licenses import license_notices, license_templates
 from fleetlens.llm.mixing import fit_lengths, mix_sources
@@ -277,6 +277,22 @@ def test_languages_of_switching_and_odd_texts(spark):
     assert got[2][1] == pytest.approx(0.8, abs=0.05) and all(0 <= score <= 1 for _, score in got)
 
 
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices(["ka", "ko", "ki"] if i % 50 else ["sun", "sen", "sin"], k=3))
+                      for _ in range(20)) for i in range(1500)]
+    labelled = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 50 == 0, "rare").otherwise("common"))
+    model = fit_languages(labelled, 40)
+    assert model.languages == ["common", "rare"]
+    assert model.predict(["sensunsin sinsunsen", "kakoki kokiki"])[0] == ["rare", "common"]
+    few = fit_languages(labelled.where("doc_id % 50 > 0 or doc_id = 50"), 5)
+    assert few.languages == ["common", "rare"]
+
+
+def test_word_features_cover_unbroken_runs():
+    assert {"xyz", "yz$"} <= set(word_features("a" * 100 + "xyz"))
+
+
 def test_lexicon_finds_one_edit():
     terms = ["rotten", "nasty", "bad", "grub*"]
     lexicon = Lexicon(terms)
