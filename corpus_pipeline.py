@@ -45,9 +45,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents of the mix, with how often each is read."""
-    chosen = mix_sources(docs).where("repeats > 0").select("doc_id", "repeats")
-    return docs.join(chosen, "doc_id")
+    """The documents of the mix, with how often each is read.
+
+    Rows are told apart by id and text together, so those without an id take part
+    like all others. Rows that repeat both are read equally often.
+    """
+    row_key = F.xxhash64("doc_id", "text")
+    chosen = (mix_sources(docs.withColumn("doc_id", row_key)).groupBy(F.col("doc_id").alias("row_key"))
+              .agg(F.max("repeats").alias("repeats")).where("repeats > 0"))
+    return docs.withColumn("row_key", row_key).join(chosen, "row_key").select(*docs.columns, "repeats")
 
 
 STAGES = [

@@ -74,7 +74,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts.
 
-    Rows without a ``doc_id`` stay, since no decision can name them.
+    Rows without a ``doc_id`` stay, since no decision can name them, but of rows
+    that repeat both ``doc_id`` and text, null or not, one stays.
     """
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    found = pinned(exact_duplicates(docs))
+    dropped = found.where("not kept").select("doc_id").distinct()
+    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = found.groupBy("doc_id", "text_sha256").count().where("count > 1")
+    # Whole rows are shuffled only if some are repeated.
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix
 from fleetlens.llm.chat import chat_transcripts, read_turns, threads, transcript_digests
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.decontamination import benchmark_leaks, fingerprints
@@ -136,6 +137,16 @@ def test_mix_reaches_targets(spark):
     assert again == {r.doc_id: r.taken for r in rows}
 
 
+def test_repeated_rows_and_null_ids_pass_dedup_and_mix_once(spark):
+    rows = [(1, "one text")] * 4 + [(None, "no id here")] * 2 + [(None, "nor here either"), (2, "another text")]
+    docs = spark.createDataFrame([(*row, "web") for row in rows], "doc_id long, text string, source string")
+    single = without_exact_duplicates(docs)
+    want = sorted(set(rows), key=str)
+    assert sorted(((r.doc_id, r.text) for r in single.collect()), key=str) == want
+    assert sorted(((r.doc_id, r.text) for r in mix(spark, single, "").collect()), key=str) == want
+    assert mix(spark, docs, "").count() == len(rows)
+
+
 def test_fit_lengths_is_exact_where_a_sum_exists():
     assert (fit_lengths(np.array([3, 5, 7]), np.array([4, 2, 1]), 18) @ [3, 5, 7]) == 18
     assert (fit_lengths(np.array([10]), np.array([9]), 35) @ [10]) == 30
