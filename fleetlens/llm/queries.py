@@ -6,15 +6,21 @@ its table, so results can be joined back by id.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.llm.decontamination import benchmark_leaks
 from fleetlens.llm.exact_dedup import exact_duplicates
 from fleetlens.llm.html_text import page_texts
 from fleetlens.llm.language_id import document_languages, fit_languages, held_out
 from fleetlens.llm.licenses import license_notices, license_templates
+from fleetlens.llm.merkle import BLOCK_LEVELS, document_leaf, merkle_versions
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.near_dedup import near_duplicates
+from fleetlens.llm.phrases import collocations
+from fleetlens.llm.quality import GOOD_QUALITY, document_quality, fit_quality
 from fleetlens.llm.repeated_passages import without_repeated_passages
 from fleetlens.llm.tables import corpus_table
 from fleetlens.llm.toxicity import document_toxicity, fit_toxicity
@@ -69,3 +75,32 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs = corpus_table(spark, root, "documents").select("doc_id", "text", "lang")
     test = held_out(4, 2)
     return document_languages(docs, fit_languages(docs.where(~test))).withColumn("held_out", test)
+
+
+def dataset_manifest(spark: SparkSession, root: str, block_levels: int = BLOCK_LEVELS) -> DataFrame:
+    """Merkle manifest of all documents, one tree per language. The texts of a third
+    of them are put in lower case, to show that the manifest notices."""
+    docs = corpus_table(spark, root, "documents")
+    lowered = document_leaf(F.translate("text", ascii_uppercase, ascii_lowercase))
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered)
+    found = merkle_versions(docs.select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("id"), document_leaf(F.col("text")).alias("leaf"),
+        changed.alias("changed")), block_levels)
+    folded = F.element_at("version", -1)
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"),
+                        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labels."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text")
+    labels = corpus_table(spark, root, "labels").select("doc_id", "quality")
+    test = held_out(4, 2)
+    model = fit_quality(docs.where(~test).join(labels, "doc_id"))
+    return document_quality(docs, model).select(
+        "doc_id", test.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 most closely tied phrases of each language."""
+    return collocations(corpus_table(spark, root, "documents"))
