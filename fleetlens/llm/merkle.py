@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import pinned
+from fleetlens.llm.tables import pinned, written
 from fleetlens.operators.ordering import number_rows
 
 FAN_OUT = 8
@@ -124,7 +124,8 @@ def merkle_versions(leaves: DataFrame, most: int = BLOCK_LEVELS) -> DataFrame:
     numbered = number_rows(leaves.select(tree.alias("tree"), "id", "leaf", "changed"),
                            [F.col("tree"), F.col("id"), F.col("leaf")])
     sizes = numbered.groupBy("tree").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n"))
-    trees = pinned(number_rows(sizes.withColumn("height", _tree_height(F.col("n"))), [F.col("tree")], "rank"))
+    # Written, so that Spark knows its size and a large group is not joined in one task.
+    trees = written(number_rows(sizes.withColumn("height", _tree_height(F.col("n"))), [F.col("tree")], "rank"), "trees")
     nodes = numbered.join(trees, "tree").select(
         "tree", (F.col("position") - F.col("first")).alias("at"), "height", F.col("leaf").alias("node"), "id", "changed")
 
