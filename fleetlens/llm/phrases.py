@@ -1,7 +1,8 @@
 """Phrases whose words belong together: collocations of each language.
 
-A phrase can be frequent only if its parts are. So phrases grow word by word, from
-those whose parts passed, and the ones left are the candidates. They go into
+A phrase can be frequent only if its parts are. So phrases grow word by word from
+those whose parts passed. Hashes are counted first, and only phrases whose hash is
+frequent are written out; those are the candidates. They go into
 double-array tries of bounded size, which are sent to all executors. There numpy moves the
 states of all words' first letters through the trie at once, letter by letter, and
 counts those that end a phrase; Spark sums the counts of all texts.
@@ -26,10 +27,11 @@ LEAST_COUNT, MOST_WORDS, MOST_PHRASES = 10, 3, 2000
 COVERED = 50
 #: Phrases in one trie. More of them take another pass over the texts.
 TRIE_PHRASES = 4_000_000
-#: Bits of the table that tells roughly which pairs are frequent: 16 MB.
-FILTER_BITS = 1 << 27
+#: Bits of the table that tells which hashes are frequent: 32 MB. It never denies a
+#: frequent phrase; the more there are, the more others it lets through to be counted.
+FILTER_BITS = 1 << 28
 #: Bytes of text that a task works on at once, but for longer texts.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 22
 NO_LANGUAGE = "und"
 
 _SPACE, _BREAK = 32, 10
@@ -85,6 +87,11 @@ class Words:
         first = at[first]
         return self.batch(first, self.ends[first + words - 1], n)
 
+    def listed(self, at: np.ndarray, words: int, table: np.ndarray) -> np.ndarray:
+        """Those of the phrases ``at`` these words whose bit is set in ``table``."""
+        bit = self.hashes(at, words) & np.uint64(FILTER_BITS - 1)
+        return at[table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1]
+
     def batch(self, words: np.ndarray, ends: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         starts = self.starts[words]
         offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
@@ -220,54 +227,52 @@ class Trie:
         return words.batch(where[seen], end[seen], n[seen])
 
 
-def _summed(docs: DataFrame, count: Callable[[Words], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Sums of what ``count`` finds in each slice of the texts."""
+def _summed(docs: DataFrame, count: Callable[[Words], Iterator[pa.RecordBatch]], schema: str = _COUNTS) -> DataFrame:
+    """Sums of the ``n`` that ``count`` finds in each slice of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _slices(batches):
             yield from count(words)
 
-    return docs.select("lang", "text").mapInArrow(run, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
+    found = docs.select("lang", "text").mapInArrow(run, schema)
+    return found.groupBy(*found.columns[:-1]).agg(F.sum("n").alias("n"))
 
-def _filter(phrases: DataFrame, words: int) -> np.ndarray:
-    """A table of bits, set at the hashes of ``phrases`` of so many words."""
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _slices(batches):
-            bit = found.hashes(found.following(words), words) % np.uint64(FILTER_BITS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bit.astype(np.int64) >> 6), pa.array(np.left_shift(np.uint64(1), bit & np.uint64(63)).view(np.int64))],
-                ["place", "bits"])
 
-    rows = (phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(bits, "place long, bits long")
-            .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
+def frequent_hashes(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
+    """A table of bits in which those of all phrases found ``least`` times are set."""
     table = np.zeros(FILTER_BITS // 64, np.uint64)
-    table[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    for sizes in [(1, 2), *((k,) for k in range(3, most_words + 1))]:
+        shared = docs.sparkSession.sparkContext.broadcast(table)
+
+        def hashed(words: Words, sizes: tuple = sizes, shared=shared) -> Iterator[pa.RecordBatch]:
+            for k in sizes:
+                at = words.following(k)
+                for part in (0, 1) if k > 2 else ():
+                    at = words.listed(at + part, k - 1, shared.value) - part
+                found, n = np.unique(words.hashes(at, k), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+        bit = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+        rows = (_summed(docs, hashed, "hash long, n long").where(F.col("n") >= least)
+                .groupBy(F.shiftright(bit, 6).alias("place"))
+                .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int")))
+                     .alias("bits")).toArrow())
+        table = table.copy()
+        table[rows["place"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
     return table
 
 
 def frequent_phrases(docs: DataFrame, least: int, most_words: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of phrases found ``least`` times or more. The
     empty phrase counts all words of its language."""
-    def short(words: Words) -> Iterator[pa.RecordBatch]:
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, least, most_words))
+
+    def listed(words: Words) -> Iterator[pa.RecordBatch]:
         _, first, n = np.unique(words.lang, return_index=True, return_counts=True)
         yield words.batch(first, words.starts[first], n)
-        for k in (1, 2):
-            yield words.counted(words.following(k), k)
-
-    enough = (F.col("n") >= least) | (F.col("phrase") == "")
-    found = [pinned(_summed(docs, short).where(enough))]
-    for k in range(3, most_words + 1):
-        shared = docs.sparkSession.sparkContext.broadcast(_filter(found[-1], k - 1))
-
-        def longer(words: Words, k: int = k, shared=shared) -> Iterator[pa.RecordBatch]:
-            at = words.following(k)
-            for part in (0, 1):
-                bit = words.hashes(at + part, k - 1) % np.uint64(FILTER_BITS)
-                at = at[shared.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1]
-            yield words.counted(at, k)
-
-        found.append(pinned(_summed(docs, longer).where(enough)))
-    return reduce(DataFrame.unionByName, found)
+        for k in range(1, most_words + 1):
+            yield words.counted(words.listed(words.following(k), k, shared.value), k)
+
+    return pinned(_summed(docs, listed).where((F.col("n") >= least) | (F.col("phrase") == "")))
 
 
 def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
