@@ -26,7 +26,9 @@ LEAST_COUNT, MOST_WORDS, MOST_PHRASES = 10, 3, 2000
 #: A phrase goes if a longer one around it is at least this often as frequent, in percent.
 COVERED = 50
 #: Phrases in one trie. More of them take another pass over the texts.
-TRIE_PHRASES = 4_000_000
+TRIE_PHRASES = 1_000_000
+#: Nodes of a trie that are given places at once.
+PLACED = 500_000
 #: Bits of the table that tells which hashes are frequent: 32 MB. It never denies a
 #: frequent phrase; the more there are, the more others it lets through to be counted.
 FILTER_BITS = 1 << 28
@@ -153,9 +155,9 @@ class Trie:
             if len(texts) else np.zeros(1, np.int64)
         data, lengths = np.frombuffer(texts.buffers()[2] or b"", np.uint8), np.diff(offsets)
         # Nodes in order of depth; phrases below one node stand side by side.
-        node = names.map({lang: i for i, lang in enumerate(self.langs)}).to_numpy(np.int64)
+        node = names.map({lang: i for i, lang in enumerate(self.langs)}).to_numpy(np.int32)
         n, rows = len(self.langs), np.arange(len(texts))
-        parents, letters, last = [], [], np.zeros(len(texts), np.int64)
+        parents, letters, last = [], [], np.zeros(len(texts), np.int32)
         for depth in range(int(lengths.max(initial=0))):
             alive = lengths[rows] > depth
             rows, node = rows[alive], node[alive]
@@ -164,11 +166,11 @@ class Trie:
             new[1:] = (node[1:] != node[:-1]) | (letter[1:] != letter[:-1])
             parents.append(node[new])
             letters.append(letter[new])
-            node = n + np.cumsum(new) - 1
+            node = n - 1 + np.cumsum(new, dtype=np.int32)
             n += int(new.sum())
             last[rows] = node
-        slot = self._place(n, np.concatenate([np.empty(0, np.int64), *parents]),
-                           np.concatenate([np.empty(0, np.uint8), *letters]).astype(np.int64))
+        slot = self._place(n, np.concatenate([np.empty(0, np.int32), *parents]),
+                           np.concatenate([np.empty(0, np.uint8), *letters]))
         self.size = len(texts)
         self.phrase = np.zeros(len(self.check), np.int32)
         self.phrase[slot[last]] = np.arange(1, self.size + 1)
@@ -176,33 +178,33 @@ class Trie:
     def _place(self, nodes: int, parents: np.ndarray, letters: np.ndarray) -> np.ndarray:
         """The state of every node. Finds each a base at which no child meets another node's child: try
         places at random, those with most children first."""
-        first = len(self.langs)
-        size = 2 * nodes + 512
-        base, slot = np.zeros(nodes, np.int64), np.arange(nodes)
-        check = np.full(size, -1, np.int64)
+        first, size = len(self.langs), 2 * nodes + 512
+        base, slot = np.zeros(nodes, np.int32), np.arange(nodes, dtype=np.int32)
+        check, claimed = np.full(size, -1, np.int32), np.empty(size, np.int32)
         check[:first] = -2
-        order = np.argsort(parents, kind="stable")
-        families, begin, members = np.unique(parents[order], return_index=True, return_counts=True)
-        rng, claimed = np.random.default_rng(1), np.empty(size, np.int64)
+        # Children of one node stand side by side, since nodes are numbered by depth.
+        begin = np.flatnonzero(np.diff(parents, prepend=-1)).astype(np.int32)
+        members = np.diff(begin, append=len(parents)).astype(np.int32)
+        rng = np.random.default_rng(1)
         for low, high in ((65, 256), (17, 64), (9, 16), (5, 8), (3, 4), (2, 2), (1, 1)):
-            left = np.flatnonzero((members >= low) & (members <= high))
-            while len(left):
-                tried = rng.integers(0, size - 256, len(left))
-                child = np.repeat(begin[left] - np.cumsum(members[left]) + members[left], members[left]) \
-                    + np.arange(members[left].sum())
-                family = np.repeat(np.arange(len(left)), members[left])
-                spot = tried[family] + letters[order[child]]
-                claimed[spot] = family
-                free = (claimed[spot] == family) & (check[spot] == -1)
-                fits = np.bincount(family, free, len(left)) == members[left]
-                good = fits[family]
-                base[families[left[fits]]] = tried[fits]
-                slot[first + order[child[good]]] = spot[good]
-                check[spot[good]] = families[left[family[good]]]
-                left = left[~fits]
+            waiting = np.flatnonzero((members >= low) & (members <= high)).astype(np.int32)
+            for left in np.split(waiting, range(PLACED, len(waiting), PLACED)):
+                while len(left):
+                    tried = rng.integers(0, size - 256, len(left), np.int32)
+                    family = np.repeat(np.arange(len(left), dtype=np.int32), members[left])
+                    child = (begin[left] - np.cumsum(members[left]) + members[left])[family] + np.arange(len(family))
+                    spot = tried[family] + letters[child]
+                    claimed[spot] = family
+                    free = (claimed[spot] == family) & (check[spot] == -1)
+                    fits = np.bincount(family, free, len(left)) == members[left]
+                    good = fits[family]
+                    base[parents[begin[left[fits]]]] = tried[fits]
+                    slot[first + child[good]] = spot[good]
+                    check[spot[good]] = parents[child[good]]
+                    left = left[~fits]
         taken = np.flatnonzero(check >= 0)
         check[taken] = slot[check[taken]]
-        self.base, self.check = np.zeros(size, np.int32), check.astype(np.int32)
+        self.check, self.base = check, np.zeros(size, np.int32)
         self.base[slot] = base
         return slot
 
@@ -306,7 +308,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most_words: int = MO
     Null and empty texts have no words; repeated rows count each.
     """
     found = frequent_phrases(docs, least, most_words)
-    counts = pinned(phrase_counts(docs, found.where("phrase != ''")))
+    # Of the single words, only those in longer phrases are needed.
+    longer = found.where(F.contains("phrase", F.lit(" ")))
+    parts = longer.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
+    counts = pinned(phrase_counts(docs, pinned(longer.select("lang", "phrase").unionByName(parts))))
     phrases = counts.select("lang", "phrase", F.split("phrase", " ").alias("words"), F.col("n").alias("a"))
     phrases = phrases.withColumn("size", F.size("words")).where("size > 1")
 
