@@ -33,7 +33,7 @@ PLACED = 500_000
 #: frequent phrase; the more there are, the more others it lets through to be counted.
 FILTER_BITS = 1 << 28
 #: Bytes of text that a task works on at once, but for longer texts.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 NO_LANGUAGE = "und"
 
 _SPACE, _BREAK = 32, 10
@@ -125,8 +125,8 @@ def split_words(langs: list[str | None], texts: list[str | None]) -> Words:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     """The words of a partition's texts, some megabytes at a time."""
     langs, texts, size = [], [], 0
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+    for part in (batch.slice(i, 100) for batch in batches for i in range(0, batch.num_rows, 100)):
+        for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
             langs.append(lang)
             texts.append(text)
             size += len(text or "")
@@ -243,7 +243,8 @@ def frequent_hashes(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
     """A table of bits in which those of all phrases found ``least`` times are set."""
     table = np.zeros(FILTER_BITS // 64, np.uint64)
     for sizes in [(1, 2), *((k,) for k in range(3, most_words + 1))]:
-        shared = docs.sparkSession.sparkContext.broadcast(table)
+        # The first pass takes all phrases and needs no table.
+        shared = docs.sparkSession.sparkContext.broadcast(table if sizes[0] > 2 else None)
 
         def hashed(words: Words, sizes: tuple = sizes, shared=shared) -> Iterator[pa.RecordBatch]:
             for k in sizes:
