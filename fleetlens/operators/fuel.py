@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.sequence import (
-    ARRIVAL_BUCKET_SEQ,
+    ARRIVAL_BUCKET_ROWS,
     EVENT_BUCKET_SECONDS,
+    arrival_buckets,
     event_bucket,
-    number_bucket,
     with_previous,
 )
 
@@ -29,15 +29,15 @@ THEFT_THRESHOLD = 10.0
 
 def arrival_fuel_diff(df: DataFrame, time_col: str = "timestamp", key: str = "id",
                       seq: str = "seq", fuel: str = "fuel_level",
-                      bucket_width: int = ARRIVAL_BUCKET_SEQ,
+                      bucket_rows: int = ARRIVAL_BUCKET_ROWS,
                       distinct: bool = False) -> DataFrame:
     """Add ``fuel_diff`` by the arrival-order rule (a loss is negative).
 
     NULL on a device's first arrival and when either level is NULL. With
     ``distinct`` exact duplicate rows count once.
     """
-    out = with_previous(df, [time_col, fuel], key=key, order=[seq],
-                        bucket=number_bucket(seq, bucket_width), prefix="__p_",
+    out = with_previous(arrival_buckets(df, key, seq, bucket_rows), [time_col, fuel], key=key,
+                        order=[seq], bucket=None, prefix="__p_",
                         has_prev="__has_prev", distinct=distinct)
     cur, prev = F.col(fuel), F.col("__p_" + fuel)
     diff = F.when(F.col(time_col) >= F.col("__p_" + time_col), cur - prev).otherwise(prev - cur)

@@ -14,8 +14,12 @@ device's previous non-empty bucket. A one-row-per-bucket summary, built by a
 map-side aggregate and small enough to order per device in one task, gives
 each bucket that row; it travels as a carrier row in the same shuffle and
 sorts in front of the bucket's rows, so one window pass serves every row and
-the rows are shuffled once. The result is exact for any bucket width; the
-width only sets the balance between task size and summary size.
+the rows are shuffled once. The result is exact for any buckets; they only set the
+balance between task size and summary size.
+
+Event time runs evenly enough for buckets of fixed width. Arrival numbers need not:
+they may count messages, or hold a broker's partition and offset. Their buckets take
+their bounds from the data (``arrival_buckets``).
 """
 
 from __future__ import annotations
@@ -32,9 +36,13 @@ from fleetlens.functions.timeutil import ntz_to_epoch
 # that sends a third of a large fleet's readings to a few hundred MB per
 # task, while a device reporting every 15 s adds one summary row per 40.
 EVENT_BUCKET_SECONDS = 600           # event-time buckets of ten minutes
-ARRIVAL_BUCKET_SEQ = 60_000_000_000   # arrival-number buckets of this many seq units
 STEP_BUCKET = 1024                    # dead-reckoning steps per bucket
 
+# Arrivals of one device that a task may sort. A device with more is cut into up to
+# 2 ** ARRIVAL_CUTS buckets of about equal size.
+ARRIVAL_BUCKET_ROWS = 500_000
+ARRIVAL_CUTS = 10
+
 _BK = "__bucket"
 
 
@@ -48,6 +56,26 @@ def number_bucket(col: str, width: int) -> Column:
     return F.floor(F.col(col) / F.lit(width))
 
 
+def arrival_buckets(df: DataFrame, key: str, seq: str, most_rows: int = ARRIVAL_BUCKET_ROWS,
+                    cuts: int = ARRIVAL_CUTS) -> DataFrame:
+    """Add the bucket column that ``with_previous`` takes for ``bucket=None``.
+
+    Keys with up to ``most_rows`` rows have one bucket. For the few others quantiles
+    of ``seq``, from one mergeable sketch a key, bound ``2 ** cuts`` buckets, so they
+    hold about equally many rows however the numbers are spread.
+    """
+    busy = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > most_rows).select(key)
+    shares = F.array(*[F.lit(i / 2 ** cuts) for i in range(1, 2 ** cuts)])
+    bounds = (df.select(key, seq).join(busy, key, "left_semi").groupBy(key)
+              .agg(F.percentile_approx(seq, shares, F.lit(2 ** (cuts + 2))).alias("__bounds")))
+    # Halve the steps to find how many bounds are at or below the number.
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range(cuts))])
+    below = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get("__bounds", found + step - 1) <= F.col(seq), found + step).otherwise(found))
+    return (df.join(bounds, key, "left")
+            .withColumn(_BK, F.when(F.col("__bounds").isNull(), 0).otherwise(below)).drop("__bounds"))
+
+
 def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str],
                   bucket: Column | None, prefix: str = "prev_",
                   has_prev: str = "has_prev", distinct: bool = False,
@@ -100,17 +128,21 @@ def with_previous(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[
         body = body.withColumn(n, packed(spec))
     body = body.withColumn("__carrier", F.lit(False))
     both = body.unionByName(carriers, allowMissingColumns=True).repartition(key, _BK)
-    if distinct:
-        both = both.distinct()
     within = (Window.partitionBy(key, _BK)
               .orderBy(F.col("__carrier").desc(), *[F.col(c) for c in order]))
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     out = both
+    if distinct:
+        # Copies stand side by side: all but the first have the same place as the row before.
+        place = F.struct("__carrier", *order)
+        out = out.withColumn("__copy", F.coalesce(F.lag(place).over(within) == place, F.lit(False)))
     for spec, n in zip(specs, names):
         prev = F.lag(n).over(within) if spec[0] is None \
             else F.last(n, ignorenulls=True).over(before)
         out = out.withColumn("__p" + n, prev)
     out = out.where(~F.col("__carrier"))
+    if distinct:
+        out = out.where(~F.col("__copy")).drop("__copy")
     for spec, n in zip(specs, names):
         _, spec_cols, spec_prefix, flag = spec
         if flag:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.messages import valid_readings
 from fleetlens.functions.timeutil import epoch_to_ntz
 from fleetlens.operators.segments import with_points
+from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import read_table
 
 
@@ -37,3 +38,10 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     return (valid_readings(msgs)
             .withColumn("timestamp", epoch_to_ntz(F.col("epoch_s")))
             .drop("value"))
+
+
+def decoded_readings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` of the valid deliveries, decoded once and kept in the cluster's
+    checkpoint folder, for reports that read them several times."""
+    checkpoint_root(spark)
+    return readings(spark, root).select(*columns).checkpoint()

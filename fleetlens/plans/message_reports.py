@@ -16,13 +16,13 @@ from fleetlens.functions.timeutil import (
 )
 from fleetlens.operators.fuel import THEFT_THRESHOLD, arrival_fuel_diff, is_theft
 from fleetlens.operators.sequence import (
-    ARRIVAL_BUCKET_SEQ,
+    ARRIVAL_BUCKET_ROWS,
     EVENT_BUCKET_SECONDS,
-    number_bucket,
+    arrival_buckets,
     with_previous,
 )
 from fleetlens.plans import sql_parts as sql
-from fleetlens.plans.common import readings
+from fleetlens.plans.common import decoded_readings, readings
 from fleetlens.sources.tables import read_table
 
 # The stream assigns event-time windows of this many seconds.
@@ -130,11 +130,10 @@ def message_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def out_of_order_arrivals(spark: SparkSession, root: str,
-                          bucket_width: int = ARRIVAL_BUCKET_SEQ) -> DataFrame:
+                          bucket_rows: int = ARRIVAL_BUCKET_ROWS) -> DataFrame:
     """Valid deliveries older than the device's delivery just before them."""
-    r = readings(spark, root).select("seq", "id", "epoch_s")
-    p = with_previous(r, ["seq", "epoch_s"], key="id", order=["seq"],
-                      bucket=number_bucket("seq", bucket_width))
+    r = arrival_buckets(decoded_readings(spark, root, "seq", "id", "epoch_s"), "id", "seq", bucket_rows)
+    p = with_previous(r, ["seq", "epoch_s"], key="id", order=["seq"], bucket=None)
     return (p.where(F.col("epoch_s") < F.col("prev_epoch_s"))
             .select("seq", "id", "epoch_s", "prev_seq", "prev_epoch_s",
                     (F.col("prev_epoch_s") - F.col("epoch_s")).alias("lag_s")))
@@ -172,7 +171,7 @@ def offline_theft_alerts(spark: SparkSession, root: str,
 def stateful_fuel_diff_batch(spark: SparkSession, root: str) -> DataFrame:
     """The arrival-order difference of every valid delivery, as a batch
     query over the stored deliveries (the stream's check)."""
-    r = readings(spark, root).select("seq", "id", "epoch_s", "fuel_level")
+    r = decoded_readings(spark, root, "seq", "id", "epoch_s", "fuel_level")
     return arrival_fuel_diff(r, time_col="epoch_s").select(
         "seq", "id", "epoch_s", "fuel_level", "fuel_diff")
 

@@ -12,7 +12,7 @@ from fleetlens.operators.enrich import (
 )
 from fleetlens.operators.fuel import THEFT_THRESHOLD, arrival_fuel_diff, is_theft
 from fleetlens.plans import sql_parts as sql
-from fleetlens.plans.common import readings
+from fleetlens.plans.common import decoded_readings, readings
 from fleetlens.sources.tables import read_table
 
 # The register is refreshed at every whole hour of this many seconds.
@@ -108,7 +108,7 @@ def theft_alerts_enriched(spark: SparkSession, root: str,
                           threshold: float = THEFT_THRESHOLD) -> DataFrame:
     """Arrival-order theft alerts on the raw stream with the machine's
     type, brand and model year."""
-    r = readings(spark, root).select("seq", "id", "epoch_s", "fuel_level")
+    r = decoded_readings(spark, root, "seq", "id", "epoch_s", "fuel_level")
     d = arrival_fuel_diff(r, time_col="epoch_s")
     alerts = d.where(is_theft(F.col("fuel_diff"), threshold))
     snap = snapshot_of(read_table(spark, root, "equipment"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens import schemas
 from fleetlens.operators.enrich import equipment_snapshot, first_match_join
 from fleetlens.operators.ordering import number_rows
-from fleetlens.operators.sequence import number_bucket, running_sum, with_previous
+from fleetlens.operators.sequence import arrival_buckets, number_bucket, running_sum, with_previous
 from fleetlens.streaming.jobs import RegisterSnapshot
 
 LOADED = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
@@ -189,3 +189,26 @@ def test_two_predecessors_in_one_pass(spark):
             prev = r[2]
             if r[3] is not None:
                 last = r[2]
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+@pytest.mark.parametrize("numbering", ["count", "partition and offset", "bursts"])
+def test_arrival_buckets_follow_the_numbers(spark, numbering, distinct):
+    # One device sends most messages; how they are numbered is made up for the test.
+    rng = random.Random(3)
+    number = {"count": lambda i: i, "partition and offset": lambda i: ((i % 3) << 40) + i // 3,
+              "bursts": lambda i: i // 500 * 10 ** 12 + i}[numbering]
+    rows = [(1 if i % 10 else 2, number(i), rng.random()) for i in range(4000)]
+    copies = rows + rows[::7] + rows[::7]
+    df = arrival_buckets(spark.createDataFrame(copies, "id long, seq long, v double"), "id", "seq", 500, 5)
+    sizes = {(r["id"], r["__bucket"]): r["count"] for r in df.groupBy("id", "__bucket").count().collect()}
+    assert len(sizes) > 25 and max(sizes.values()) < 500
+    out = with_previous(df, ["seq", "v"], "id", ["seq"], None, distinct=distinct).collect()
+    expected = []
+    for device in (1, 2):
+        before = None
+        for row in sorted(r for r in (rows if distinct else copies) if r[0] == device):
+            expected.append((row[1], before and before[1], before and before[2]))
+            before = row
+    key = lambda r: (r[0], r[1] or -1)
+    assert sorted(((r.seq, r.prev_seq, r.prev_v) for r in out), key=key) == sorted(expected, key=key)

@@ -38,10 +38,10 @@ def _log(spark):
     return spark.createDataFrame(rows, schemas.IOT_LOG)
 
 
-@pytest.mark.parametrize("width", [1, 2, 1000])
-def test_arrival_rule(spark, width):
+@pytest.mark.parametrize("rows", [1, 2, 1000])
+def test_arrival_rule(spark, rows):
     got = {r.seq: r.fuel_diff for r in
-           arrival_fuel_diff(_log(spark), bucket_width=width).collect()}
+           arrival_fuel_diff(_log(spark), bucket_rows=rows).collect()}
     for s, _, _, _, want, _ in CASES:
         assert got[s] == pytest.approx(want) if want is not None else got[s] is None
     alerts = {r.seq for r in arrival_fuel_diff(_log(spark))
