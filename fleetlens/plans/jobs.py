@@ -7,7 +7,9 @@ once: it keeps them in the shared checkpoint folder, writes them and returns the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
@@ -25,6 +27,7 @@ from fleetlens.sources.tables import (
     read_parquet,
     read_partitioned,
 )
+from fleetlens.sources.versions import replace_dates
 
 
 def _append(rows: DataFrame, path: str, batch_id: int | None = None) -> DataFrame:
@@ -34,21 +37,12 @@ def _append(rows: DataFrame, path: str, batch_id: int | None = None) -> DataFram
     return rows
 
 
-def _replace_dates(rows: DataFrame, path: str, covered: Column) -> DataFrame:
-    """Replace all that a ``fuel_drop`` table holds for the ``covered`` dates by
-    ``rows`` and return its rows of those dates."""
-    spark = rows.sparkSession
-    if path_exists(spark, path):
-        # A date that has lost all its readings is replaced by one row without
-        # an id, which readers leave out.
-        stored = read_partitioned(spark, path, schemas.FUEL_ROWS)
-        emptied = (stored.where(covered).select("event_date").distinct()
-                   .join(rows.select("event_date").distinct(), "event_date", "left_anti"))
-        rows = rows.unionByName(emptied, allowMissingColumns=True)
-    checkpoint_root(spark)
-    rows.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("event_date").parquet(path)
-    return read_partitioned(spark, path, schemas.FUEL_ROWS).where(covered & F.col("id").isNotNull())
+def _replace_dates(rows: DataFrame, path: str, first: date, last: date | None = None) -> DataFrame:
+    """Make ``rows`` all that a ``fuel_drop`` table holds from ``first`` to ``last``, and
+    return its rows of those dates. Until all is written, readers find the old ones."""
+    replace_dates(rows, path, lambda day: first <= day and (last is None or day <= last))
+    table = read_partitioned(rows.sparkSession, path, schemas.FUEL_ROWS).where(F.col("event_date") >= F.lit(first))
+    return table if last is None else table.where(F.col("event_date") <= F.lit(last))
 
 
 def current_bookmark(spark: SparkSession, speeding_path: str):
@@ -105,7 +99,7 @@ def daily_fuel_rerun_safe(spark: SparkSession, iot_log_path: str, fuel_drop_path
     rows = fuel_drop_since(read_parquet(spark, iot_log_path, schemas.IOT_LOG), day)
     out = rows.select("id", "timestamp", "location", "fuel_level", "fuel_diff") \
         .withColumn("event_date", utc_day("timestamp"))
-    return _replace_dates(out, fuel_drop_path, F.col("event_date") >= F.lit(lookback_start(day).date()))
+    return _replace_dates(out, fuel_drop_path, lookback_start(day).date())
 
 
 def daily_fuel_catch_up(spark: SparkSession, iot_log_path: str, fuel_drop_path: str) -> DataFrame:
@@ -122,8 +116,7 @@ def daily_fuel_catch_up(spark: SparkSession, iot_log_path: str, fuel_drop_path:
     out = rows.select("id", "timestamp", "location", "fuel_level", drop.alias("fuel_diff"), "event_date")
     if first is None:
         return out
-    return _replace_dates(out, fuel_drop_path,
-                          F.col("event_date").between(F.lit(first.date()), F.lit(last.date())))
+    return _replace_dates(out, fuel_drop_path, first.date(), last.date())
 
 
 def fuel_theft_backfill_job(spark: SparkSession, iot_log_path: str,
@@ -139,8 +132,7 @@ def dedup_log_job(spark: SparkSession, iot_log_path: str, out_path: str) -> Data
     and return the written table."""
     # Copies written by two micro-batches differ in the partition columns alone.
     rows = read_parquet(spark, iot_log_path, schemas.IOT_LOG).select(*schemas.IOT_LOG.fieldNames()).distinct()
-    rows.withColumn("event_date", utc_day("timestamp")).write.mode("overwrite") \
-        .partitionBy("event_date").parquet(out_path)
+    replace_dates(rows.withColumn("event_date", utc_day("timestamp")), out_path)
     cols = ["seq", "timestamp", "id", "fuel_level", "location", "type", "brand", "year"]
     return read_partitioned(spark, out_path, schemas.IOT_LOG).select(*cols)
 

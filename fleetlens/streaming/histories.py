@@ -56,9 +56,11 @@ def messages_to_speeding(spark: SparkSession, root: str, out_root: str | None =
     """
     out_root = out_root or new_work_dir(spark, "messages-to-speeding")
     log_path, speeding_path = f"{out_root}/iot_log", f"{out_root}/speeding"
-    if not path_exists(spark, speeding_path):
-        append_partitioned(with_points(log(spark, root)), log_path, BATCH_JOB)
-        append_partitioned(read_table(spark, root, "speeding"), speeding_path)
+    if not path_exists(spark, f"{out_root}/_copied"):
+        append_partitioned(with_points(log(spark, root)), log_path, BATCH_JOB, again=True)
+        append_partitioned(read_table(spark, root, "speeding"), speeding_path, again=True)
+        # Written last: a first run that stopped before this copies both again.
+        spark.range(1).write.parquet(f"{out_root}/_copied")
     runs.iot_log_stream(spark, root, out_root)
     rows = read_partitioned(spark, log_path, LOG_SCHEMA + ", batch_id long")
     bookmark = current_bookmark(spark, speeding_path)
