@@ -18,7 +18,7 @@ from fleetlens.operators.segments import SPEED_LIMIT_MPS, previous_in_event_orde
 from fleetlens.plans.fuel_reports import fuel_drop_since, theft_alerts_by_arrival
 from fleetlens.plans.message_reports import quarantined
 from fleetlens.plans.speed_reports import speed_violations
-from fleetlens.sources.messages import replay_messages, write_in_seq_ranges
+from fleetlens.sources.messages import replay_messages, write_in_order
 from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import (
     BATCH_JOB,
@@ -146,9 +146,9 @@ def quarantine_job(spark: SparkSession, messages_path: str, rejects_path: str) -
 
 
 def replay_offline_readings(spark: SparkSession, offline_path: str, out_path: str,
-                            ranges: int = 8) -> DataFrame:
+                            files: int | None = None) -> DataFrame:
     """Publish recovered readings as deliveries for a replay through the
-    streaming jobs, written in ``seq`` ranges; returns the written rows."""
+    streaming jobs, in files that arrive in ``seq`` order; returns the written rows."""
     readings = read_parquet(spark, offline_path, schemas.OFFLINE_READINGS)
-    write_in_seq_ranges(spark, replay_messages(readings), out_path, ranges)
+    write_in_order(replay_messages(readings), out_path, files)
     return spark.read.parquet(out_path).select("seq", "key", "value")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeutil import instant_to_epoch, year_to_date
+from fleetlens.functions.timeutil import instant_to_epoch
 from fleetlens.operators.enrich import (
+    enrich_as_published,
     equipment_snapshot as snapshot_of,
     first_match_join,
 )
@@ -46,42 +47,13 @@ def enrich_readings(spark: SparkSession, root: str) -> DataFrame:
     return first_match_join(r, snap).select("seq", "id", "epoch_s", "type", "brand", "year_date")
 
 
-def snapshot_versions(equipment: DataFrame) -> DataFrame:
-    """The register's winning row per device over time.
-
-    One row per device and distinct ``loaded_at``: from ``valid_from`` (that
-    load) until ``valid_to`` (the next load of the device, NULL for none),
-    an hourly refresh sees the row with the lowest ``row_ord`` among those
-    loaded so far. Groups are the register rows of one device.
-    """
-    by_load = Window.partitionBy("id").orderBy("loaded_at", "row_ord").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    best = F.min(F.struct("row_ord", "type", "brand", "year")).over(by_load)
-    rows = equipment.withColumn("best", best)
-    # Keep the state after the last row of each load time.
-    per_time = rows.groupBy("id", "loaded_at").agg(F.min("best").alias("best"))
-    nxt = Window.partitionBy("id").orderBy("loaded_at")
-    return per_time.select(
-        "id", F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(nxt).alias("valid_to"),
-        F.col("best.type").alias("type"), F.col("best.brand").alias("brand"),
-        year_to_date(F.col("best.year")).alias("year_date"))
-
-
 def enrich_at_refresh(spark: SparkSession, root: str,
                       refresh_seconds: int = REFRESH_SECONDS) -> DataFrame:
     """Enrich each valid delivery with the register snapshot of the last
     refresh (every whole hour) at or before its publish time."""
-    eq = read_table(spark, root, "equipment")
-    versions = (snapshot_versions(eq))
-    pub = instant_to_epoch("publish_time")
-    r = readings(spark, root).select(
-        "seq", "id",
-        F.timestamp_seconds(pub - F.pmod(pub, F.lit(refresh_seconds))).alias("snapshot_at"))
-    cond = ((r["id"] == versions["id"]) & (versions["valid_from"] <= r["snapshot_at"])
-            & (versions["valid_to"].isNull() | (r["snapshot_at"] < versions["valid_to"])))
-    out = r.join(versions, cond, "left")
-    return out.select("seq", r["id"], "snapshot_at", "type", "brand", "year_date")
+    r = readings(spark, root).select("seq", "id", "publish_time")
+    out = enrich_as_published(r, read_table(spark, root, "equipment"), refresh_seconds)
+    return out.select("seq", "id", "snapshot_at", "type", "brand", "year_date")
 
 
 def enrichment_misses(spark: SparkSession, root: str) -> DataFrame:

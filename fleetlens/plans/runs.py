@@ -93,8 +93,8 @@ def quarantine_job(spark: SparkSession, root: str, out_root: str | None = None)
 
 
 def replay_offline_readings(spark: SparkSession, root: str, out_root: str | None = None,
-                            ranges: int = 8) -> DataFrame:
+                            files: int | None = None) -> DataFrame:
     """Publish recovered readings to ``<out_root>/replay`` for a replay."""
     out_root = out_root or new_work_dir(spark, "replay")
     return jobs.replay_offline_readings(spark, table_path(root, "offline_readings"),
-                                        f"{out_root}/replay", ranges)
+                                        f"{out_root}/replay", files)

@@ -3,21 +3,23 @@ publish_time, value)``.
 
 Here the stream is a folder of parquet files read with Structured
 Streaming's file source; files are taken oldest first, so a replay written
-in ``seq`` ranges, one range after the other, arrives in ``seq`` order. On a
+by ``write_in_order`` arrives in ``seq`` order. On a
 cluster with a broker connector the same jobs read ``format("kafka")``
 normalised to this layout, with the device id as the message key.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.messages import encode_body
 from fleetlens.operators.ordering import number_rows
-from fleetlens.session import checkpoint_root
-from fleetlens.sources.tables import is_file
+from fleetlens.sources.tables import hadoop_path, is_file
 
 
 def read_message_stream(spark: SparkSession, path: str,
@@ -79,28 +81,28 @@ def replay_messages(readings: DataFrame, seq_base: int = 0) -> DataFrame:
                       .alias("message_id"), "key", "publish_time", "value")
 
 
-def write_in_seq_ranges(spark: SparkSession, messages: DataFrame, path: str,
-                        ranges: int = 8, relative_error: float = 0.001) -> None:
-    """Append ``messages`` to ``path`` one ``seq`` range after the other.
+def write_in_order(messages: DataFrame, path: str, files: int | None = None) -> None:
+    """Append ``messages`` to ``path`` in files that follow one another in ``seq``.
 
-    Range bounds are approximate quantiles of ``seq`` (``ranges - 1``
-    numbers to the driver). Each range is its own write of one sorted file,
-    newer than the files of every earlier range, so a file-source replay
-    reads them in ``seq`` order whatever its files per trigger. One task
-    writes a range: raise ``ranges`` with the size of the replay.
+    One write deals the rows by ranges of ``seq``, as many as their size asks for, or
+    ``files``, out of readers' sight. The finished files get times in their order, later
+    than any in ``path``, so a file-source replay reads them in ``seq`` order whatever its
+    files per trigger. Then they appear: a new folder at once, else one by one.
     """
-    # Encode and number once: a reliable checkpoint in the shared folder
-    # feeds the quantiles and every range write.
-    checkpoint_root(spark)
-    messages = messages.checkpoint(eager=True)
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = messages.approxQuantile("seq", probs, relative_error) if ranges > 1 else []
-    edges = [None, *sorted(set(bounds)), None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = messages
-        if lo is not None:
-            part = part.where(F.col("seq") >= F.lit(lo).cast("long"))
-        if hi is not None:
-            part = part.where(F.col("seq") < F.lit(hi).cast("long"))
-        # One sorted file per range: files of one write share no order.
-        part.coalesce(1).sortWithinPartitions("seq").write.mode("append").parquet(path)
+    spark = messages.sparkSession
+    fs, folder = hadoop_path(spark, path)
+    old = [entry.getModificationTime() for entry in fs.listStatus(folder)] if fs.exists(folder) else None
+    staged = f"{path}._staged-{uuid.uuid4().hex[:12]}" if old is None else f"{path}/_staged-{uuid.uuid4().hex[:12]}"
+    ranged = messages.repartitionByRange(files, "seq") if files else messages.repartitionByRange("seq")
+    ranged.sortWithinPartitions("seq").write.parquet(staged)
+    source = hadoop_path(spark, staged)[1]
+    written = [entry.getPath() for entry in fs.listStatus(source) if entry.getPath().getName().startswith("part-")]
+    written.sort(key=lambda file: int(file.getName().split("-")[1]))
+    begin = max(int(time.time() * 1000), *[t + 1 for t in old or [0]])
+    for i, file in enumerate(written):
+        fs.setTimes(file, begin + i, -1)
+    for file in [source] if old is None else written:
+        if not fs.rename(file, folder if old is None else hadoop_path(spark, f"{path}/{file.getName()}")[1]):
+            raise OSError(f"could not move {file} to {path}")
+    if old is not None:
+        fs.delete(source, True)

@@ -31,7 +31,7 @@ from fleetlens import schemas
 from fleetlens.functions.geo import wkt_point
 from fleetlens.functions.messages import decode_body, with_rejection_reason
 from fleetlens.functions.timeutil import epoch_to_ntz, floor_instant_to_seconds, utc_day
-from fleetlens.operators.enrich import equipment_snapshot
+from fleetlens.operators.enrich import enrich_as_published, equipment_snapshot
 from fleetlens.operators.fuel import THEFT_THRESHOLD, is_theft
 from fleetlens.session import checkpoint_root
 from fleetlens.sources.messages import read_message_stream
@@ -105,14 +105,34 @@ class RegisterSnapshot:
             self.loads += 1
         return self.frame
 
+    def enrich(self, readings: DataFrame) -> DataFrame:
+        return readings.join(self.current(), "id", "left")
 
-def _log_writer(snapshot: RegisterSnapshot, log_path: str, rejects_path: str | None):
+
+@dataclass
+class PublishedRegister:
+    """Enrichment from the register as of each reading's last hourly refresh.
+
+    Publish time is the clock. A micro-batch in which an hour begins is thus enriched
+    from both snapshots, and a batch run again gets the same values.
+    """
+
+    spark: SparkSession
+    equipment_path: str
+    refresh_seconds: int = REFRESH_SECONDS
+
+    def enrich(self, readings: DataFrame) -> DataFrame:
+        equipment = read_parquet(self.spark, self.equipment_path, schemas.EQUIPMENT)
+        return enrich_as_published(readings, equipment, self.refresh_seconds).withColumnRenamed("year_date", "year")
+
+
+def _log_writer(register: RegisterSnapshot | PublishedRegister, log_path: str, rejects_path: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         d = decoded(batch).persist()
         try:
             valid = d.where(F.col("reason").isNull())
-            enriched = valid.select(*[c for c in LOG_COLUMNS if c not in ("type", "brand", "year")]) \
-                .join(snapshot.current(), "id", "left").select(*LOG_COLUMNS)
+            enriched = register.enrich(valid.select(
+                "publish_time", *[c for c in LOG_COLUMNS if c not in ("type", "brand", "year")])).select(*LOG_COLUMNS)
             append_partitioned(enriched, log_path, batch_id)
             if rejects_path:
                 (d.where(F.col("reason").isNotNull()).select("seq", "reason", "value")
@@ -122,11 +142,11 @@ def _log_writer(snapshot: RegisterSnapshot, log_path: str, rejects_path: str | N
     return write
 
 
-def start_iot_log(messages: DataFrame, snapshot: RegisterSnapshot, log_path: str,
+def start_iot_log(messages: DataFrame, register: RegisterSnapshot | PublishedRegister, log_path: str,
                   checkpoint: str, rejects_path: str | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
     """Start the enriched-log stream from a delivery stream."""
-    return (messages.writeStream.foreachBatch(_log_writer(snapshot, log_path, rejects_path))
+    return (messages.writeStream.foreachBatch(_log_writer(register, log_path, rejects_path))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())

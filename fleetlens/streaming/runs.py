@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.plans import sql_parts as sql
 from fleetlens.session import new_work_dir
-from fleetlens.sources.tables import table_path
+from fleetlens.sources.tables import path_exists, read_table, table_path
+from fleetlens.sources.versions import file_counts, merge_files
 from fleetlens.streaming.jobs import (
+    LOG_SCHEMA,
     REFRESH_SECONDS,
+    PublishedRegister,
     RegisterSnapshot,
     read_fuel_diffs,
     read_log_output,
@@ -28,7 +32,7 @@ from fleetlens.streaming.jobs import (
     start_window_counts,
     window_counts,
 )
-from fleetlens.sources.messages import read_message_stream
+from fleetlens.sources.messages import read_message_stream, write_in_order
 
 LOG_OUTPUT = ["seq", "timestamp", "id", "fuel_level", "location", "lon", "lat", "type",
               "brand", "year"]
@@ -58,13 +62,42 @@ def iot_log_stream(spark: SparkSession, root: str, out_root: str | None = None,
     return read_log_output(spark, f"{out_root}/iot_log").select(*LOG_OUTPUT)
 
 
+def _replayed(spark: SparkSession, root: str, out_root: str, batches: int) -> DataFrame:
+    """The stored deliveries as a stream that takes ``batches`` micro-batches. They are copied
+    to files in order of arrival, once for each ``out_root``."""
+    path = f"{out_root}/messages"
+    if not path_exists(spark, path):
+        write_in_order(read_table(spark, root, "gps_messages"), path, batches)
+    return read_message_stream(spark, path, 1)
+
+
 def live_dimension_refresh(spark: SparkSession, root: str, out_root: str | None = None,
-                           refresh_seconds: float = REFRESH_SECONDS,
-                           max_files_per_trigger: int = 1) -> DataFrame:
-    """The enriched-log stream in small micro-batches, reloading the register
-    whenever the loaded snapshot is older than ``refresh_seconds``; a reload
-    changes only rows written after it."""
-    return iot_log_stream(spark, root, out_root, refresh_seconds, max_files_per_trigger)
+                           refresh_seconds: int = REFRESH_SECONDS, batches: int = 6) -> DataFrame:
+    """The enriched-log stream with the register as it stood at the last refresh before each
+    reading was published. A refresh changes only readings published after it."""
+    out_root = out_root or new_work_dir(spark, "live-refresh")
+    register = PublishedRegister(spark, table_path(root, "equipment"), refresh_seconds)
+    _await([start_iot_log(_replayed(spark, root, out_root, batches), register, f"{out_root}/iot_log",
+                          f"{out_root}/_checkpoints/iot_log", rejects_path=f"{out_root}/rejects")])
+    return read_log_output(spark, f"{out_root}/iot_log").select(*LOG_OUTPUT)
+
+
+def compact_iot_log(spark: SparkSession, root: str, out_root: str | None = None, batches: int = 6) -> DataFrame:
+    """Stream the deliveries into the enriched log and merge the small files this leaves.
+
+    Returns per date its ``readings`` and the ``files`` that hold them. Run again with the same
+    ``out_root``, it takes only new deliveries and merges only dates that got some.
+    """
+    out_root = out_root or new_work_dir(spark, "compact-log")
+    path = f"{out_root}/iot_log"
+    register = RegisterSnapshot(spark, table_path(root, "equipment"))
+    _await([start_iot_log(_replayed(spark, root, out_root, batches), register, path,
+                          f"{out_root}/_checkpoints/iot_log", rejects_path=f"{out_root}/rejects")])
+    merge_files(spark, path, StructType.fromDDL(LOG_SCHEMA + ", batch_id long"))
+    files = [(name.partition("=")[2], n) for name, n in file_counts(spark, path).items()]
+    counts = spark.createDataFrame(files, "day string, files long").select(F.to_date("day").alias("event_date"), "files")
+    readings = read_log_output(spark, path).groupBy("event_date").agg(F.count(F.lit(1)).alias("readings"))
+    return readings.join(counts, "event_date").select("event_date", "readings", "files")
 
 
 def fuel_theft_stream(spark: SparkSession, root: str, out_root: str | None = None,

@@ -113,13 +113,13 @@ def test_theft_stream_alerts_once(spark, workdir):
 
 def test_stream_equals_batch_on_the_message_table(spark, workdir):
     from fleetlens.plans.message_reports import stateful_fuel_diff_batch
-    from fleetlens.sources.messages import write_in_seq_ranges
+    from fleetlens.sources.messages import write_in_order
     from fleetlens.sources.tables import read_table
     from tests.conftest import data_root
 
     root = data_root("sf0.001")
     src = os.path.join(workdir, "ranges")
-    write_in_seq_ranges(spark, read_table(spark, root, "gps_messages"), src, ranges=4)
+    write_in_order(read_table(spark, root, "gps_messages"), src, files=4)
     out, ckpt = os.path.join(workdir, "diff"), os.path.join(workdir, "ckpt")
     q = start_fuel_diff(read_message_stream(spark, src, max_files_per_trigger=1), out, ckpt)
     q.awaitTermination()

@@ -94,7 +94,7 @@ def test_dead_reckoned_latlon_round_trip(spark):
 def test_replay_round_trip_and_arrival_order(spark, workdir):
     root = data_root("odd")
     out = os.path.join(workdir, "replay-run")
-    replay = runs.replay_offline_readings(spark, root, out, ranges=4).collect()
+    replay = runs.replay_offline_readings(spark, root, out, files=4).collect()
     offline = read_table(spark, root, "offline_readings").collect()
     assert len(replay) == len(offline)
     assert len({r.seq for r in replay}) == len(replay)
@@ -123,7 +123,7 @@ def test_replay_files_arrive_in_seq_order(spark, workdir):
     import pyarrow.parquet as pq
 
     out = os.path.join(workdir, "replay-files")
-    runs.replay_offline_readings(spark, data_root("sf0.01"), out, ranges=5).count()
+    runs.replay_offline_readings(spark, data_root("sf0.01"), out, files=5).count()
     folder = f"{out}/replay"
     files = sorted((f for f in os.listdir(folder) if f.endswith(".parquet")),
                    key=lambda f: os.path.getmtime(os.path.join(folder, f)))
