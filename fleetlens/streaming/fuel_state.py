@@ -4,10 +4,6 @@ The state is every device's last arrival. A batch is joined by those rows, the
 batch rule (``arrival_fuel_diff``) runs over both, and the new last arrivals
 become the next state. Rows of a busy device are thus spread over tasks by arrival
 bucket, as in the batch reports, and no reading is dropped as late.
-
-State lives beside the query's checkpoint in two folders used in turn: batch n
-reads what batch n - 1 wrote and writes the other, so a batch repeated after a
-failure finds the same state again.
 """
 
 from __future__ import annotations
@@ -16,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.fuel import arrival_fuel_diff
-from fleetlens.sources.tables import path_exists
+from fleetlens.streaming.state import store_state, stored_state
 
 STATE_COLUMNS = ["id", "seq", "epoch_s", "fuel_level"]
-STATE_SCHEMA = "id long, seq long, epoch_s long, fuel_level double, written_by long"
+STATE_SCHEMA = "id long, seq long, epoch_s long, fuel_level double"
 
 
 def fuel_diff_with_state(readings: DataFrame, batch_id: int, state_path: str) -> DataFrame:
@@ -29,14 +25,9 @@ def fuel_diff_with_state(readings: DataFrame, batch_id: int, state_path: str) ->
     ``readings`` needs ``STATE_COLUMNS``; all its columns are kept. A device's
     first reading ever gets NULL.
     """
-    spark = readings.sparkSession
-    before, after = (f"{state_path}/slot={n % 2}" for n in (batch_id - 1, batch_id))
-    known = spark.createDataFrame([], STATE_SCHEMA)
-    if batch_id and path_exists(spark, before):
-        known = spark.read.schema(STATE_SCHEMA).parquet(before).where(F.col("written_by") == batch_id - 1)
+    known = stored_state(readings.sparkSession, state_path, batch_id, STATE_SCHEMA)
     known = known.select(*STATE_COLUMNS, F.lit(True).alias("__known"))
     rows = readings.withColumn("__known", F.lit(False)).unionByName(known, allowMissingColumns=True)
     latest = rows.groupBy("id").agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), F.col("seq")).alias("last"))
-    (latest.select("id", "last.*", F.lit(batch_id).cast("long").alias("written_by"))
-     .write.mode("overwrite").parquet(after))
+    store_state(latest.select("id", "last.*"), state_path, batch_id)
     return arrival_fuel_diff(rows, "epoch_s").where(~F.col("__known")).drop("__known")

@@ -33,6 +33,7 @@ from fleetlens.streaming.jobs import (
     window_counts,
 )
 from fleetlens.sources.messages import read_message_stream, write_in_order
+from fleetlens.streaming.silence import SILENT_SECONDS, current_alarms, start_silence_alarm
 
 LOG_OUTPUT = ["seq", "timestamp", "id", "fuel_level", "location", "lon", "lat", "type",
               "brand", "year"]
@@ -123,6 +124,16 @@ def stateful_fuel_diff_stream(spark: SparkSession, root: str, out_root: str | No
     return read_fuel_diffs(spark, f"{out_root}/fuel_diff")
 
 
+def silent_machine_alarm(spark: SparkSession, root: str, out_root: str | None = None,
+                         silent_s: int = SILENT_SECONDS, batches: int = 3) -> DataFrame:
+    """Alarms for machines that sent nothing for ``silent_s`` seconds, raised while they
+    were still silent, up to the end of the stream."""
+    out_root = out_root or new_work_dir(spark, "silence-alarm")
+    alarms, checkpoint = f"{out_root}/alarms", f"{out_root}/_checkpoints/alarms"
+    _await([start_silence_alarm(_replayed(spark, root, out_root, batches), alarms, checkpoint, silent_s)])
+    return current_alarms(spark, alarms, checkpoint, silent_s)
+
+
 def telemetry_stream_app(spark: SparkSession, root: str, out_root: str | None = None,
                          refresh_seconds: float = REFRESH_SECONDS,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -181,3 +192,9 @@ SELECT to_timestamp(floor(epoch(m.publish_time) / 30) * 30) AS window_start,
        count(*) AS deliveries, count(*) FILTER (WHERE v.seq IS NULL) AS rejected
   FROM gps_messages m LEFT JOIN (SELECT seq FROM {_V}) v ON m.seq = v.seq
  GROUP BY 1, 2"""
+
+SILENT_MACHINE_ALARM_SQL = f"""
+WITH heard AS (SELECT DISTINCT r.id, m.publish_time AS t FROM {_V} r JOIN gps_messages m ON r.seq = m.seq),
+     next AS (SELECT id, t, coalesce(lead(t) OVER (PARTITION BY id ORDER BY t), (SELECT max(t) FROM heard)) AS until
+                FROM heard)
+SELECT id, t AS last_heard, t + INTERVAL 300 SECONDS AS alarm_at FROM next WHERE until - t >= INTERVAL 300 SECONDS"""

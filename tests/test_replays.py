@@ -1,16 +1,20 @@
 """Replays of stored deliveries: order of arrival, the register as of publish time, and
 the log they leave."""
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens import schemas
 from fleetlens.plans import register_reports
 from fleetlens.sources.messages import read_message_stream, write_in_order
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import runs
+from fleetlens.streaming.silence import current_alarms, start_silence_alarm
+from tests.compare import assert_same_rows, duckdb_frame
 from tests.conftest import data_root
 
 
@@ -59,3 +63,29 @@ def test_compacted_log_holds_every_reading_once(spark, workdir):
     log = runs.read_log_output(spark, f"{workdir}/iot_log").select(*runs.LOG_OUTPUT)
     assert log.exceptAll(expected).isEmpty() and expected.exceptAll(log).isEmpty()
     assert sorted(map(tuple, runs.compact_iot_log(spark, root, workdir).collect())) == sorted(map(tuple, found))
+
+
+@pytest.mark.parametrize("sf, batches", [("sf0.01", 1), ("sf0.01", 7), ("odd", 4)])
+def test_silence_alarms_equal_those_of_the_whole_stream(spark, workdir, sf, batches):
+    root = data_root(sf)
+    alarms = runs.silent_machine_alarm(spark, root, workdir, batches=batches)
+    assert_same_rows(alarms, duckdb_frame(root, runs.SILENT_MACHINE_ALARM_SQL))
+    if batches > 1:
+        # Most were raised before the stream ended.
+        assert spark.read.parquet(f"{workdir}/alarms").where("batch_id = 0").count() > 0
+
+
+def test_silence_alarms_survive_restarts_and_late_copies(spark, workdir):
+    # Deliveries made up for the test: (seq, device, seconds). Device 1 falls silent twice.
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    parts = [[(1, 1, 0), (2, 2, 10), (3, 1, 20), (4, 2, 300)], [(5, 2, 321), (6, 1, 20)], [(7, 1, 700), (8, 2, 699)],
+             [(9, 2, 1000), (10, 2, 1004)]]
+    wanted = [[], [(1, 20)], [(1, 20), (2, 321)], [(1, 20), (2, 321), (1, 700), (2, 699)]]
+    alarms, checkpoint = f"{workdir}/alarms", f"{workdir}/checkpoint"
+    for part, expected in zip(parts, wanted):
+        body = '{"timestamp": 1772409600, "id": %d, "x": 1, "y": 1, "fuel_level": 5}'
+        rows = [(seq, f"m{seq}", None, t0 + dt.timedelta(seconds=s), (body % i).encode()) for seq, i, s in part]
+        write_in_order(spark.createDataFrame(rows, schemas.GPS_MESSAGES), f"{workdir}/messages", 1)
+        start_silence_alarm(read_message_stream(spark, f"{workdir}/messages"), alarms, checkpoint).awaitTermination()
+        found = current_alarms(spark, alarms, checkpoint).withColumn("s", F.unix_seconds("last_heard") - int(t0.timestamp()))
+        assert sorted((r.id, r.s) for r in found.collect()) == sorted(expected)
