@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.geo import is_finite
 from fleetlens.functions.timeutil import lookback_start, ntz_literal, utc_day
 from fleetlens.operators.fuel import (
     THEFT_THRESHOLD,
@@ -21,6 +22,7 @@ from fleetlens.operators.fuel import (
     is_theft,
 )
 from fleetlens.operators.ordering import number_rows
+from fleetlens.operators.slow_loss import LOSS_THRESHOLD, NORMAL_USE, slow_losses
 from fleetlens.plans import sql_parts as sql
 from fleetlens.plans.common import located, log
 
@@ -180,6 +182,14 @@ def fuel_report_oldest_first(spark: SparkSession, root: str, as_of=None) -> Data
     return numbered.select("position", "id", "timestamp", "seq", "fuel_level", "fuel_diff")
 
 
+def slow_fuel_theft(spark: SparkSession, root: str, normal_use: float = NORMAL_USE,
+                    threshold: float = LOSS_THRESHOLD) -> DataFrame:
+    """Fuel taken little by little: losses over many readings, each too small for the
+    theft alert but above ``normal_use``, that add up to more than ``threshold``."""
+    rows = log(spark, root).where(is_finite("fuel_level")).select("id", "timestamp", "seq", "fuel_level")
+    return slow_losses(rows, normal_use, threshold).select("seq", "id", "loss_start", "timestamp", "excess")
+
+
 # Expected-result SQL (DuckDB) stating what the reports above return.
 _DISTINCT = "(SELECT DISTINCT * FROM iot_log)"
 

@@ -1,4 +1,5 @@
-"""How machines are used on site: their trips, and who was near a fuel theft."""
+"""How machines are used on site: their trips, where they work together, and who was
+near a fuel theft."""
 
 from __future__ import annotations
 
@@ -6,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import EARTH_RADIUS_M, haversine_m
-from fleetlens.functions.timeutil import ntz_to_epoch, seconds_between
+from fleetlens.functions.timeutil import ntz_to_epoch, seconds_between, utc_day
 from fleetlens.operators.fuel import event_fuel_drop, is_drop_theft
 from fleetlens.operators.segments import EVENT_ORDER, previous_in_event_order
 from fleetlens.operators.sequence import event_bucket, running_sum, with_previous
+from fleetlens.operators.sites import MIN_MACHINES, MIN_READINGS, site_summary, with_sites
 from fleetlens.plans.common import located, log
+from fleetlens.session import new_work_dir
+from fleetlens.sources.tables import read_parquet
+from fleetlens.sources.versions import replace_dates
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
@@ -87,3 +92,17 @@ def machines_near_thefts(spark: SparkSession, root: str, radius_m: float = 1000,
     return thefts.join(near, "seq", "left").select(
         "seq", "id", "timestamp", F.coalesce("machines", F.lit(0)).alias("machines"),
         F.col("nearest.other").alias("nearest_id"), F.col("nearest.metres").alias("nearest_m"))
+
+
+def work_sites(spark: SparkSession, root: str, out_root: str | None = None, min_readings: int = MIN_READINGS,
+               min_machines: int = MIN_MACHINES) -> DataFrame:
+    """The places where machines work side by side, found from their positions alone.
+
+    Every reading with its site is written to ``<out_root>/log_sites``; returns one
+    row per site.
+    """
+    out_root = out_root or new_work_dir(spark, "work-sites")
+    placed = with_sites(_readings(spark, root), min_readings, min_machines).withColumn("event_date", utc_day("timestamp"))
+    replace_dates(placed, f"{out_root}/log_sites")
+    written = read_parquet(spark, f"{out_root}/log_sites", placed.schema)
+    return site_summary(written).select("site_x", "site_y", "cells", "readings", "machines", "lon", "lat", "first_ts", "last_ts")
