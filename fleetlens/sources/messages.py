@@ -40,10 +40,6 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest") -> DataFrame:
     """Deliveries from a Kafka topic keyed by device id, in the layout the
     jobs read. Needs the Kafka connector on the cluster's classpath.
-
-    ``seq`` is the partition number in the top bits and the offset below,
-    so it rises with arrival within a partition, which holds every message
-    of a device; ``message_id`` names topic, partition and offset.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -51,7 +47,16 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load()
+    return broker_deliveries(reader.load())
+
+
+def broker_deliveries(raw: DataFrame) -> DataFrame:
+    """Messages with a broker's columns in the layout the jobs read.
+
+    ``seq`` is the partition number in the top bits and the offset below,
+    so it rises with arrival within a partition, which holds every message
+    of a device; ``message_id`` names topic, partition and offset.
+    """
     seq = F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")
     message_id = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"),
                              F.col("offset").cast("string"))
