@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geo import EARTH_RADIUS_M, haversine_m
 from fleetlens.functions.timeutil import ntz_to_epoch, seconds_between, utc_day
 from fleetlens.operators.fuel import event_fuel_drop, is_drop_theft
-from fleetlens.operators.segments import EVENT_ORDER, previous_in_event_order
+from fleetlens.operators.segments import EVENT_ORDER, previous_in_event_order, violations
 from fleetlens.operators.sequence import event_bucket, running_sum, with_previous
 from fleetlens.operators.sites import MIN_MACHINES, MIN_READINGS, site_summary, with_sites
+from fleetlens.operators.units import MAX_METRES, MAX_SECONDS, with_tracks
 from fleetlens.plans.common import located, log
 from fleetlens.session import new_work_dir
 from fleetlens.sources.tables import read_parquet
@@ -106,3 +107,20 @@ def work_sites(spark: SparkSession, root: str, out_root: str | None = None, min_
     replace_dates(placed, f"{out_root}/log_sites")
     written = read_parquet(spark, f"{out_root}/log_sites", placed.schema)
     return site_summary(written).select("site_x", "site_y", "cells", "readings", "machines", "lon", "lat", "first_ts", "last_ts")
+
+
+def split_shared_serials(spark: SparkSession, root: str, out_root: str | None = None, max_m: float = MAX_METRES,
+                         max_s: int = MAX_SECONDS) -> DataFrame:
+    """Every reading with the track of the one machine that sent it, and its speed and fuel
+    drop within that track.
+
+    Writes ``<out_root>/log_tracks``, and from it the readings that were speeding and those that
+    lost fuel to theft, to ``track_speeding`` and ``track_thefts``.
+    """
+    out_root = out_root or new_work_dir(spark, "log-tracks")
+    tracks = with_tracks(_readings(spark, root), max_m, max_s).withColumn("event_date", utc_day("timestamp"))
+    replace_dates(tracks, f"{out_root}/log_tracks")
+    written = read_parquet(spark, f"{out_root}/log_tracks", tracks.schema)
+    replace_dates(violations(written), f"{out_root}/track_speeding")
+    replace_dates(written.where(is_drop_theft(F.col("fuel_drop"))), f"{out_root}/track_thefts")
+    return written.select("seq", "id", "timestamp", "track", "speed", "fuel_drop")
