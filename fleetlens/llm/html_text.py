@@ -55,7 +55,9 @@ ARTICLE = {"article", "main"}
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*+>?"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+#: One attribute after the other, so that no value is taken for a name.
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>]++)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in RAW}
 _WORD_BREAK = re.compile(r"[^a-z]+")
 
@@ -68,7 +70,8 @@ def _furniture_names(tag: str, attributes: str) -> set[str]:
         return set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
+        if (name == "hidden" or name == "aria-hidden" and value == "true"
+                or name == "style" and _NOT_SHOWN.search(value)):
             return {"hidden"}
         if name == "role" and value in FURNITURE_ROLES:
             return {value}

@@ -250,6 +250,16 @@ def test_main_text_of_pages_with_furniture_names():
         assert main_text(page) == text.strip(), page
 
 
+@pytest.mark.parametrize("attributes, shown", [
+    ('style="overflow: hidden"', True), ('title="A hidden gem"', True), ('data-hidden="false"', True),
+    ('data-id="related"', True), ("data-class = 'ad' lang=en", True), ('alt="a > b" title=\'class="ad"\'', True),
+    ("hidden", False), ("HIDDEN=''", False), ('lang="en" aria-hidden=true', False), ('class="related"', False),
+    ('style="color: red; display : none"', False)])
+def test_attribute_values_are_not_taken_for_names(attributes, shown):
+    page = f"<article><p>{'First words. ' * 9}</p><div {attributes}><p>Second words.</p></div><p>Third words.</p></article>"
+    assert ("Second words." in main_text(page)) == shown and "Third words." in main_text(page)
+
+
 def test_main_text_goes_on_after_an_advert():
     text, last = "Text of the page. " * 60, "Last words of it. " * 12
     for page in (f"<div><p>{text}</p><div class=ad>Buy</div><p>{last}</p></div>",
