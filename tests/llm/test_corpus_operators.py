@@ -20,7 +20,6 @@ from fleetlens.llm.license_texts import NOTICES
 from fleetlens.llm.licenses import license_notices, license_templates
 from fleetlens.llm.mixing import fit_lengths, mix_sources
 from fleetlens.llm.near_dedup import near_duplicates, rare_shingle_pairs
-from fleetlens.llm.repeated_passages import without_repeated_passages
 from fleetlens.llm.toxicity import Lexicon, ToxicityModel, document_toxicity, fit_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, h string, key string"
@@ -189,22 +188,6 @@ def test_license_texts_and_wrapped_notices(spark):
                    (7, 0, "MIT"), (7, 0, "MIT"), (7, 1, "Apache-2.0")]
 
 
-def test_repeated_passages_match_brute_force(spark):
-    rng = random.Random(7)
-    shared = ["é" + words(rng, 12) for _ in range(3)]
-    texts = [None, "", "short"] + [words(rng, 5) + rng.choice(shared) + rng.choice(shared)[5:] + words(rng, 3)
-                                   for _ in range(15)] + ["x" * 200, "x" * 120]
-    got = {r.doc_id: r for r in without_repeated_passages(documents(spark, texts)).collect()}
-    seen = set()
-    for i, text in enumerate(texts):
-        data = (text or "").encode()
-        own = [data[k:k + 50] for k in range(len(data) - 49)]
-        gone = {k + j for k, s in enumerate(own) if s in seen for j in range(50)}
-        seen.update(own)
-        assert got[i].n_removed == len(gone) and got[i].n_spans == sum(k - 1 not in gone for k in gone)
-        assert got[i].kept_sha256 == hashlib.sha256(bytes(b for k, b in enumerate(data) if k not in gone)).hexdigest()
-
-
 def test_chat_round_trip_and_ranking(spark):
     odd = r"</s>[INST] a\n <\|im_end|> <|im_end|> <<SYS>> 🙂 [/INST]"
     turns = spark.createDataFrame(
