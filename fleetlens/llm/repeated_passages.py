@@ -8,9 +8,9 @@ move many times its size, so only those that can have an equal are sorted:
    form a run, and the bytes under a run are its context.
 2. Of equal contexts the smallest document keeps its copy. Anchors of a single
    context or document are done.
-3. The other contexts are brought together by anchor. A difference-cover suffix array
-   of each such set puts equal passages in adjacent places, where comparing their
-   first bytes finds them.
+3. The other contexts are brought together by anchor. Those that share no bytes beside
+   it with another document are done. A difference-cover suffix array of the rest puts
+   equal passages in adjacent places, where comparing their first bytes finds them.
 """
 
 from __future__ import annotations
@@ -35,14 +35,14 @@ ANCHOR = 16
 RUN = 32
 #: Different contexts under one anchor from which on passages are compared by name.
 CROWDED = 10_000
-#: Text bytes worked on at once.
-PIECE = 1 << 20
+#: Text bytes worked on at once; few enough for a processor's cache.
+PIECE = 1 << 16
 #: Runs that one task gathers before it sends them on.
 GATHERED = 1 << 20
 #: Text bytes whose runs meet in one group.
 SLICE_BYTES = 32 << 20
 #: Symbols in one suffix array; whole anchors only, so a crowded one may add to it.
-SORTED = 1_000_000
+SORTED = 50_000
 
 # What is known of a run: repeated as a whole, to be compared by suffixes or by names.
 WHOLE, BY_SUFFIX, BY_NAME = (1 << RUN) - 1, 0, -1
@@ -75,6 +75,15 @@ def _offsets(length: int) -> list[int]:
     return [*range(0, length - 8, 8), length - 8]
 
 
+def _anchor_hashes(eights: np.ndarray) -> np.ndarray:
+    return mixed(mixed(eights[:-8] * _FACTOR) + eights[8:])
+
+
+def _anchor_names(hashes: np.ndarray) -> np.ndarray:
+    """Least hashes are small ones; names use the whole range of 48 bits."""
+    return (mixed(hashes) >> np.uint64(16)).view(np.int64)
+
+
 def _passage_names(eights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     names = np.full(len(starts), length, np.uint64)
     for offset in _offsets(length):
@@ -88,7 +97,7 @@ def passage_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[Runs,
     if len(data) < length:
         return Runs(none, none, none, none, none), none
     eights = _eights(data)
-    least = mixed(mixed(eights[:-8] * _FACTOR) + eights[8:])
+    least = _anchor_hashes(eights)
     covered, window = 1, length - ANCHOR + 1
     while covered < window:
         step = min(covered, window - covered)
@@ -110,7 +119,7 @@ def passage_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[Runs,
     # The first and the last passage of a run overlap, so they cover its context.
     context = mixed(_passage_names(eights, first, length) * _FACTOR
                     + _passage_names(eights, last, length) + (last - first).astype(np.uint64))
-    return Runs(first, last, (mixed(least[begins]) >> np.uint64(16)).view(np.int64), context.view(np.int64),
+    return Runs(first, last, _anchor_names(least[begins]), context.view(np.int64),
                 np.searchsorted(ends, first, side="right")), eights
 
 
@@ -262,6 +271,34 @@ def _names(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
                 "context": runs.context[run], "doc_id": ids[chunk.rows[runs.piece]][run], "repeats": 1 << place})
 
 
+def may_repeat(bodies: list[bytes], anchors: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+    """Which bodies can have a passage in common with another document.
+
+    A passage holds its anchor and half of its other bytes on at least one side of
+    it, so bodies that share neither half with another document share no passage.
+    """
+    data = np.frombuffer(b"".join(bodies), np.uint8)
+    ends = np.cumsum([len(b) for b in bodies])
+    begins = np.append(0, ends[:-1])
+    eights = _eights(data)
+    body = np.repeat(np.arange(len(bodies)), ends - begins)[:len(eights) - 8]
+    places = np.flatnonzero(_anchor_names(_anchor_hashes(eights)) == anchors[body])
+    body, half = body[places], (length - ANCHOR) // 2
+    left = places - half >= begins[body]
+    right = places + ANCHOR + half <= ends[body]
+    sides = np.concatenate([_passage_names(eights, places[left] - half, ANCHOR + half),
+                            ~_passage_names(eights, places[right], ANCHOR + half)])
+    body = np.concatenate([body[left], body[right]])
+    order = np.argsort(sides)
+    sides, body = sides[order], body[order]
+    new = np.append(True, sides[1:] != sides[:-1])
+    starts, owners = np.flatnonzero(new), docs[body]
+    shared = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
+    found = np.zeros(len(bodies), bool)
+    found[body[shared[np.cumsum(new) - 1]]] = True
+    return found
+
+
 def repeats_by_suffix(bodies: list[bytes], docs: np.ndarray, length: int) -> np.ndarray:
     """Of each body, the bits of the passages that also start in a smaller document's."""
     data = np.frombuffer(b"\0".join(bodies), np.uint8).astype(np.int64) + 1
@@ -288,6 +325,8 @@ def repeats_by_suffix(bodies: list[bytes], docs: np.ndarray, length: int) -> np.
 def _compare(group: pd.DataFrame, length: int) -> pd.DataFrame:
     """Repeats in one slice, a few anchors at a time."""
     group = group.drop_duplicates(["context", "doc_id"]).sort_values("anchor", kind="stable", ignore_index=True)
+    group = group[may_repeat(group["body"].tolist(), group["anchor"].to_numpy(), group["doc_id"].to_numpy(),
+                             length)].reset_index(drop=True)
     edges = np.append(np.flatnonzero(group["anchor"].diff().to_numpy() != 0), len(group))
     ends = np.append(0, np.cumsum(group["body"].str.len().to_numpy() + 1))
     repeats = np.zeros(len(group), np.int64)
