@@ -113,7 +113,9 @@ def passage_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[Runs,
     new = np.ones(len(starts), bool)
     new[1:] = (least[1:] != least[:-1]) | (starts[1:] != starts[:-1] + 1)
     begins = np.flatnonzero(new)
-    new |= (np.arange(len(starts)) - begins[np.cumsum(new) - 1]) % RUN == 0
+    stops = np.append(begins[1:], len(starts))
+    for run in np.flatnonzero(stops - begins > RUN).tolist():
+        new[begins[run]:stops[run]:RUN] = True
     begins = np.flatnonzero(new)
     first, last = starts[begins], starts[np.append(begins[1:], len(starts)) - 1]
     # The first and the last passage of a run overlap, so they cover its context.
