@@ -9,13 +9,16 @@ the same ``out_root`` resumes from its checkpoints and adds only new input.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens import schemas
 from fleetlens.plans import sql_parts as sql
 from fleetlens.session import new_work_dir
-from fleetlens.sources.tables import path_exists, read_table, table_path
+from fleetlens.sources.tables import path_exists, read_parquet, read_table, table_path
 from fleetlens.sources.versions import file_counts, merge_files
 from fleetlens.streaming.jobs import (
     LOG_SCHEMA,
@@ -38,6 +41,8 @@ from fleetlens.streaming.silence import SILENT_SECONDS, current_alarms, start_si
 LOG_OUTPUT = ["seq", "timestamp", "id", "fuel_level", "location", "lon", "lat", "type",
               "brand", "year"]
 THEFT_OUTPUT = ["seq", "id", "timestamp", "location", "lon", "lat", "fuel_level", "fuel_diff"]
+#: Deliveries in one file of a replay, at most about so many.
+REPLAY_FILE_ROWS = 250_000
 
 
 def _await(queries) -> None:
@@ -65,11 +70,14 @@ def iot_log_stream(spark: SparkSession, root: str, out_root: str | None = None,
 
 def _replayed(spark: SparkSession, root: str, out_root: str, batches: int) -> DataFrame:
     """The stored deliveries as a stream that takes ``batches`` micro-batches. They are copied
-    to files in order of arrival, once for each ``out_root``."""
+    to files in order of arrival, once for each ``out_root``. A batch has as many files as its
+    deliveries ask for, since each file is sorted and written by one task."""
     path = f"{out_root}/messages"
     if not path_exists(spark, path):
-        write_in_order(read_table(spark, root, "gps_messages"), path, batches)
-    return read_message_stream(spark, path, 1)
+        messages = read_table(spark, root, "gps_messages")
+        write_in_order(messages, path, batches * max(1, math.ceil(messages.count() / batches / REPLAY_FILE_ROWS)))
+    files = len(read_parquet(spark, path, schemas.GPS_MESSAGES).inputFiles())
+    return read_message_stream(spark, path, max(1, math.ceil(files / batches)))
 
 
 def live_dimension_refresh(spark: SparkSession, root: str, out_root: str | None = None,

@@ -89,3 +89,14 @@ def test_silence_alarms_survive_restarts_and_late_copies(spark, workdir):
         start_silence_alarm(read_message_stream(spark, f"{workdir}/messages"), alarms, checkpoint).awaitTermination()
         found = current_alarms(spark, alarms, checkpoint).withColumn("s", F.unix_seconds("last_heard") - int(t0.timestamp()))
         assert sorted((r.id, r.s) for r in found.collect()) == sorted(expected)
+
+
+def test_large_replays_have_several_files_a_batch(spark, workdir, monkeypatch):
+    monkeypatch.setattr(runs, "REPLAY_FILE_ROWS", 100)
+    root, path = data_root("sf0.001"), f"{workdir}/messages"
+    expected = runs.silent_machine_alarm(spark, root)
+    alarms = runs.silent_machine_alarm(spark, root, workdir, batches=3)
+    assert alarms.exceptAll(expected).isEmpty() and expected.exceptAll(alarms).isEmpty()
+    sizes = [spark.read.parquet(file).count() for file in glob.glob(f"{path}/part-*")]
+    assert len(sizes) >= 9 and max(sizes) < 200 and sum(sizes) == read_table(spark, root, "gps_messages").count()
+    assert len(glob.glob(f"{workdir}/alarms/batch_id=*")) == 3
