@@ -62,17 +62,18 @@ def arrival_buckets(df: DataFrame, key: str, seq: str, most_rows: int = ARRIVAL_
 
     Keys with up to ``most_rows`` rows have one bucket. For the few others quantiles
     of ``seq``, from one mergeable sketch a key, bound ``2 ** cuts`` buckets, so they
-    hold about equally many rows however the numbers are spread.
+    hold about equally many rows however the numbers are spread. These keys and bounds are
+    sent to all tasks: a join that deals rows by key would put a busy one's in one task.
     """
     busy = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > most_rows).select(key)
     shares = F.array(*[F.lit(i / 2 ** cuts) for i in range(1, 2 ** cuts)])
-    bounds = (df.select(key, seq).join(busy, key, "left_semi").groupBy(key)
+    bounds = (df.select(key, seq).join(F.broadcast(busy), key, "left_semi").groupBy(key)
               .agg(F.percentile_approx(seq, shares, F.lit(2 ** (cuts + 2))).alias("__bounds")))
     # Halve the steps to find how many bounds are at or below the number.
     steps = F.array(*[F.lit(2 ** i) for i in reversed(range(cuts))])
     below = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
         F.get("__bounds", found + step - 1) <= F.col(seq), found + step).otherwise(found))
-    return (df.join(bounds, key, "left")
+    return (df.join(F.broadcast(bounds), key, "left")
             .withColumn(_BK, F.when(F.col("__bounds").isNull(), 0).otherwise(below)).drop("__bounds"))
 
 

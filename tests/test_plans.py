@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.timeutil import ntz_literal
+from fleetlens.operators.sequence import arrival_buckets
 from fleetlens.plans import fuel_reports, message_reports, register_reports, speed_reports
 from fleetlens.sources.tables import read_table
 from tests.conftest import data_root
@@ -81,3 +82,10 @@ def test_lookback_prunes_event_date_partitions(spark, workdir):
     df = fuel_reports.fuel_drop_since(rows, dt.date(2026, 3, 1))
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(df)
     assert ">= 2026-02-28)" in plan_of(df)
+
+
+def test_arrival_buckets_do_not_gather_a_device(spark):
+    # A join that deals rows by device would sort all of a busy one's in one task.
+    rows = spark.range(100).select((F.col("id") % 7).alias("device"), F.col("id").alias("seq"))
+    plan = plan_of(arrival_buckets(rows.repartition(4), "device", "seq", 10, 2))
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
