@@ -1,21 +1,21 @@
 """Phrases whose words belong together: collocations of each language.
 
 A phrase can be frequent only if its parts are. So phrases grow word by word from
-those whose parts passed. Hashes are counted first, and only phrases whose hash is
-frequent are written out; those are the candidates. They go into
-double-array tries of bounded size, which are sent to all executors. There numpy moves the
-states of all words' first letters through the trie at once, letter by letter, and
-counts those that end a phrase; Spark sums the counts of all texts.
+those whose parts passed. Hashes are counted first. Then one pass over the texts takes from
+every word on the longest phrase whose hash is frequent, and Spark sums equal ones. They hold
+all frequent phrases at their beginning. Each task puts its share of them into double-array
+tries of bounded size, where numpy moves the states of all at once, letter by letter,
+and counts the phrases that end on the way; Spark sums the counts of all tries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from fleetlens.llm.tables import pinned
 LEAST_COUNT, MOST_WORDS, MOST_PHRASES = 10, 3, 2000
 #: A phrase goes if a longer one around it is at least this often as frequent, in percent.
 COVERED = 50
-#: Phrases in one trie. More of them take another pass over the texts.
+#: Longest phrases that are counted in one trie.
 TRIE_PHRASES = 1_000_000
 #: Nodes of a trie that are given places at once.
 PLACED = 500_000
@@ -208,10 +208,13 @@ class Trie:
         self.base[slot] = base
         return slot
 
-    def count(self, words: Words) -> pa.RecordBatch:
-        """How often each phrase is in ``words``."""
+    def count(self, words: Words, times: np.ndarray | None = None) -> pa.RecordBatch:
+        """How often each phrase is in ``words``. With ``times``, one that starts at a word
+        counts as often as this says."""
         first = {lang: i for i, lang in enumerate(self.langs)}
         state = np.array([first.get(lang, -1) for lang in words.langs], np.int32)[words.lang]
+        if times is not None:
+            state[times == 0] = -1
         word = np.flatnonzero(state >= 0)
         state, at = state[word], words.starts[word]
         n, where, end = (np.zeros(self.size + 1, np.int64) for _ in range(3))
@@ -220,7 +223,7 @@ class Trie:
             found = np.where((letter == _SPACE) | (letter == _BREAK), self.phrase[state], 0)
             hit = np.flatnonzero(found)
             if len(hit):
-                n += np.bincount(found[hit], minlength=len(n))
+                n += np.bincount(found[hit], None if times is None else times[word[hit]], len(n)).astype(np.int64)
                 where[found[hit]], end[found[hit]] = word[hit], at[hit]
             step = self.base[state] + letter
             alive = np.flatnonzero(self.check[step] == state)
@@ -264,29 +267,48 @@ def frequent_hashes(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
     return table
 
 
+def _beginnings(phrases: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Counts, by a trie, of the phrases that begin those of a table; the empty one stays."""
+    empty = pc.equal(phrases["phrase"], "")
+    yield from phrases.filter(empty).to_batches()
+    phrases = phrases.filter(pc.invert(empty))
+    if phrases.num_rows:
+        words = split_words(phrases["lang"].to_pylist(), phrases["phrase"].to_pylist())
+        sizes = pc.count_substring(phrases["phrase"], " ").to_numpy() + 1
+        first, times = np.cumsum(sizes) - sizes, np.zeros(len(words.starts), np.int64)
+        times[first] = phrases["n"].to_numpy()
+        known = pa.Table.from_batches([words.counted(first[sizes >= k], k) for k in range(1, sizes.max() + 1)])
+        yield Trie(known.select(["lang", "phrase"])).count(words, times)
+
+
 def frequent_phrases(docs: DataFrame, least: int, most_words: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of phrases found ``least`` times or more. The
     empty phrase counts all words of its language."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, least, most_words))
+    trie_phrases = TRIE_PHRASES
 
-    def listed(words: Words) -> Iterator[pa.RecordBatch]:
+    def longest(words: Words) -> Iterator[pa.RecordBatch]:
         _, first, n = np.unique(words.lang, return_index=True, return_counts=True)
         yield words.batch(first, words.starts[first], n)
+        size = np.zeros(len(words.starts), np.int32)
         for k in range(1, most_words + 1):
-            yield words.counted(words.listed(words.following(k), k, shared.value), k)
-
-    return pinned(_summed(docs, listed).where((F.col("n") >= least) | (F.col("phrase") == "")))
+            size[words.listed(words.following(k), k, shared.value)] = k
+        for k in range(1, most_words + 1):
+            yield words.counted(np.flatnonzero(size == k), k)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in (batch.slice(i, trie_phrases) for batch in batches for i in range(0, batch.num_rows, trie_phrases)):
+            if rows + batch.num_rows > trie_phrases:
+                yield from _beginnings(pa.Table.from_batches(waiting))
+                waiting, rows = [], 0
+            waiting.append(batch)
+            rows += batch.num_rows
+        if waiting:
+            yield from _beginnings(pa.Table.from_batches(waiting))
 
-def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``lang``, ``phrase`` and its count ``n`` in ``docs``, one pass for each trie."""
-    tries = -(-phrases.count() // TRIE_PHRASES)
-    counts = []
-    for i in range(max(tries, 1)):
-        own = phrases.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(tries, 1))) == i)
-        shared = docs.sparkSession.sparkContext.broadcast(Trie(own.select("lang", "phrase").toArrow()))
-        counts.append(_summed(docs, lambda words, shared=shared: iter([shared.value.count(words)])))
-    return reduce(DataFrame.unionByName, counts)
+    counts = _summed(docs, longest).mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return pinned(counts.where((F.col("n") >= least) | (F.col("phrase") == "")))
 
 
 def _joined(words: Column | str, start, length) -> Column:
@@ -308,11 +330,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most_words: int = MO
     ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the language) and ``score``.
     Null and empty texts have no words; repeated rows count each.
     """
-    found = frequent_phrases(docs, least, most_words)
-    # Of the single words, only those in longer phrases are needed.
-    longer = found.where(F.contains("phrase", F.lit(" ")))
-    parts = longer.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
-    counts = pinned(phrase_counts(docs, pinned(longer.select("lang", "phrase").unionByName(parts))))
+    counts = frequent_phrases(docs, least, most_words)
     phrases = counts.select("lang", "phrase", F.split("phrase", " ").alias("words"), F.col("n").alias("a"))
     phrases = phrases.withColumn("size", F.size("words")).where("size > 1")
 
@@ -339,6 +357,6 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most_words: int = MO
     for keys in (["lang", part], ["lang"]):
         kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*best))) \
             .where(F.col("rank") <= most_phrases)
-    totals = found.where("phrase = ''").select("lang", F.col("n").alias("n"))
+    totals = counts.where("phrase = ''").select("lang", F.col("n").alias("n"))
     return kept.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
