@@ -144,27 +144,33 @@ def train(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
     words = np.array([runs[i][0] for i in chosen]).ravel()
     truth = np.repeat([runs[i][1] for i in chosen], RUN)
     lengths = np.full(len(words) // SEQUENCE, SEQUENCE)
+    # Only the chosen runs are needed from here on.
+    del split, runs, counts, common
 
-    pairs = [(w, features[f]) for word, w in vocabulary.items() for f in word_features(word) if f in features]
-    of_word, of_feature = np.array(pairs).T
+    # Numbers of word and feature in turn: as objects they would take many times the memory.
+    pairs = np.fromiter((number for word, w in vocabulary.items() for f in word_features(word) if f in features
+                         for number in (w, features[f])), np.int64)
+    of_word, of_feature = pairs.reshape(-1, 2).T.copy()
     weights, links = np.zeros((len(features), n_labels)), np.zeros((n_labels, n_labels))
     sums = [np.full_like(weights, 1e-6), np.full_like(links, 1e-6)]
     wanted = np.eye(n_labels)[truth]
     inside = np.arange(len(words)) % SEQUENCE > 0
     seen_links = wanted[np.flatnonzero(inside) - 1].T @ wanted[inside]
 
-    def add_up(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(rows, values[:, k], size) for k in range(n_labels)], 1)
+    def add_up(rows: np.ndarray, values: np.ndarray, size: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.stack([np.bincount(rows, values[at, k], size) for k in range(n_labels)], 1)
 
     for _ in range(STEPS):
-        total = add_up(of_word, weights[of_feature], len(vocabulary))
+        total = add_up(of_word, weights, len(vocabulary), of_feature)
         scores = np.exp(np.maximum(total - total.max(1, keepdims=True), -30))[words]
         transitions = np.exp(links)
         ahead, behind = forward_backward(scores, lengths, transitions)
         odds = _shares(ahead * behind)
-        pairs = ahead[np.flatnonzero(inside) - 1][:, :, None] * transitions * (scores * behind)[inside][:, None, :]
-        expected = (pairs / pairs.sum((1, 2), keepdims=True)).sum(0)
-        slopes = [add_up(of_feature, add_up(words, wanted - odds, len(vocabulary))[of_word], len(features))
+        # Shares of all pairs of labels of neighbouring words, summed without listing them.
+        before, after = ahead[np.flatnonzero(inside) - 1], (scores * behind)[inside]
+        weight = (before @ transitions * after).sum(1, keepdims=True)
+        expected = transitions * (before.T @ (after / weight))
+        slopes = [add_up(of_feature, add_up(words, wanted - odds, len(vocabulary)), len(features), of_word)
                   - 0.1 * weights, (seen_links - expected) - 0.1 * links]
         for value, slope, square in zip((weights, links), slopes, sums):
             square += slope ** 2

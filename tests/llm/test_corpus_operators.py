@@ -4,6 +4,7 @@ rows, odd ones among them. All texts are made up for these tests."""
 import hashlib
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -281,6 +282,17 @@ def test_languages_of_switching_and_odd_texts(spark):
     assert got[2][1] == pytest.approx(0.8, abs=0.05) and all(0 <= score <= 1 for _, score in got)
 
 
+def test_training_does_not_list_all_pairs_of_languages():
+    # Texts made up for the test: 30 languages, 14,400 words.
+    rng = random.Random(1)
+    texts = [" ".join(rng.choice("abcde") + chr(97 + i % 26) for _ in range(240)) for i in range(60)]
+    tracemalloc.start()
+    model = train(texts, [f"l{i % 30:02d}" for i in range(60)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.languages) == 30 and peak < 80e6
+
+
 def test_a_rare_language_is_learned(spark):
     rng = random.Random(9)
     texts = [" ".join("".join(rng.choices(["ka", "ko", "ki"] if i % 50 else ["sun", "sen", "sin"], k=3))
