@@ -61,6 +61,14 @@ def test_phrases_equal_a_count_of_every_phrase(spark, monkeypatch, most_words, l
     assert sorted(map(tuple, got)) == brute_force(rows, least, most_words, 40)
 
 
+def test_more_phrases_take_no_more_passes_over_the_texts(spark, monkeypatch):
+    passes, summed = [], phrases._summed
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 2)
+    monkeypatch.setattr(phrases, "_summed", lambda *given: passes.append(given) or summed(*given))
+    assert collocations(documents(spark, [("en", "a b c d e f. " * 20)])).count() > 0
+    assert len(passes) == 3
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations(documents(spark, [])).count() == 0
 
