@@ -185,7 +185,8 @@ def merge_files(spark: SparkSession, path: str, schema: StructType, file_bytes:
     plan = spark.createDataFrame([(name.partition("=")[2], first, needed[name]) for name, first in zip(due, starts)],
                                  "__day string, __first int, __files int")
     task = F.col("__first") + F.pmod(F.xxhash64(*schema.fieldNames()), F.col("__files"))
-    rows = (rows.join(plan, F.coalesce(F.col("event_date").cast("string"), F.lit(NO_DATE)) == F.col("__day"))
+    # The plan is sent to all tasks: a join that deals rows by date would sort a whole one in one task.
+    rows = (rows.join(F.broadcast(plan), F.coalesce(F.col("event_date").cast("string"), F.lit(NO_DATE)) == F.col("__day"))
             .repartitionById(sum(needed[name] for name in due), task.cast("int")).drop("__day", "__first", "__files"))
     version, written = _write_version(rows, path)
     dates = dict(before.dates)

@@ -11,6 +11,7 @@ from fleetlens.plans import jobs
 from fleetlens.sources import versions
 from fleetlens.sources.tables import BATCH_JOB, append_partitioned, read_partitioned
 from fleetlens.streaming import histories
+from tests.test_plans import plan_of
 
 SCHEMA = StructType().add("timestamp", "timestamp_ntz").add("id", "long").add("batch_id", "long")
 DAY = dt.datetime(2026, 1, 1)
@@ -62,6 +63,23 @@ def test_large_dates_keep_several_files(spark, workdir):
     assert ids(spark, path) == sorted([*range(10)] * 6)
 
 
+def test_merging_does_not_gather_a_date(spark, workdir, monkeypatch):
+    path, plans, write = f"{workdir}/log", [], versions._write_version
+    for batch in range(2):
+        append_partitioned(rows(spark, *range(20)), path, batch)
+    monkeypatch.setattr(versions, "_write_version", lambda merged, to: plans.append(plan_of(merged)) or write(merged, to))
+    # The rows are few here; those of a real log are too many to be sent to all tasks.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        versions.merge_files(spark, path, SCHEMA)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # A join that deals rows by date would sort a whole one in one task, however many files it gets.
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert ids(spark, path) == sorted([*range(20)] * 2)
+
+
 def test_a_failed_run_changes_nothing(spark, workdir, monkeypatch):
     path = f"{workdir}/log"
     for batch in range(2):
